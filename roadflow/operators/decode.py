@@ -28,7 +28,9 @@ def route_topic(envelope: DataFrame, topic: str) -> DataFrame:
 
 
 def _payload(schema) -> Column:
-    return F.from_json(F.col("value"), schema, {"mode": "PERMISSIVE"})
+    """Parsed payload; anything but one complete JSON object decodes to all-null fields."""
+    return F.when(F.json_object_keys(F.col("value")).isNotNull(),
+                  F.from_json(F.col("value"), schema, {"mode": "PERMISSIVE"}))
 
 
 def stamp_ingest(df: DataFrame, at: str = "arrived_at") -> DataFrame:

@@ -39,10 +39,20 @@ def read_feed(spark: SparkSession, source: str = "parquet", path: str | None = N
         if path is None:
             raise ValueError("path is required for a parquet feed")
         reader = (spark.readStream if stream else spark.read).schema(ENVELOPE).options(**options)
-        return reader.parquet(path)
+        return reader.parquet(_stream_path(spark, path) if stream else path)
     raise ValueError(f"unknown feed source {source!r}")
 
 
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """File stream sources watch folders; a single stored file is addressed by a one-file glob."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_archive(spark: SparkSession, path: str, payload_schema: T.StructType,
                  layout: str = "payload") -> DataFrame:
     """Scan one topic's JSON-lines archive with an explicit schema.
