@@ -305,8 +305,11 @@ def jam_onsets_per_link(log: DataFrame, below: int = 3, tz: str = DEFAULT_TZ) ->
                         F.lag("ts").over(w).alias("prev_ts"), F.lag("speed_band").over(w).alias("prev_band"))
     edges = rows.groupBy("link_id", "day").agg(F.max(F.struct("ts", "speed_band")).alias("last"))
     wd = Window.partitionBy("link_id").orderBy("day")
-    prev_last = edges.select("link_id", "day", F.lag("last").over(wd).alias("prev_last"))
-    joined = inday.join(prev_last, ["link_id", "day"], "left")
+    prev_last = edges.select(F.col("link_id").alias("_lid"), F.col("day").alias("_day"),
+                             F.lag("last").over(wd).alias("prev_last"))
+    # Null link ids form one group, so the join key must match nulls too.
+    joined = inday.join(prev_last, inday["link_id"].eqNullSafe(prev_last["_lid"])
+                        & (inday["day"] == prev_last["_day"]), "left")
     prev_ts = F.coalesce(F.col("prev_ts"), F.col("prev_last.ts"))
     prev_band = F.coalesce(F.col("prev_band"), F.col("prev_last.speed_band"))
     jammed = F.col("speed_band") < below

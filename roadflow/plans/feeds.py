@@ -16,7 +16,7 @@ from roadflow.operators import quality as qa
 from roadflow.plans.sqlparts import occurred
 from roadflow.session import ensure_utc, fresh_work_dir
 from roadflow.sources.feeds import read_feed
-from roadflow.sources.sinks import publish_records
+from roadflow.sources.sinks import publish_records, write_records
 from roadflow.sources.snapshots import flatten_cameras
 from roadflow.sources.tables import read_table, table_path
 from roadflow.streaming import aggregates as agg
@@ -192,12 +192,6 @@ UNION ALL SELECT 'signs', (SELECT count(*) FROM ({INGEST_SIGN_FEED_SQL}))
 
 # ---- quarantine, health and archive
 
-def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed records whose payload cannot be decoded for their topic, with the reason."""
-    bad, _ = dec.quarantine_records(_envelope(spark, data_dir, False))
-    return bad
-
-
 def quarantine_job(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
     """Write bad records to `quarantine_path` and return the good records unchanged."""
     bad, good = dec.quarantine_records(_envelope(spark, data_dir, False))
@@ -205,6 +199,13 @@ def quarantine_job(spark: SparkSession, data_dir: str, quarantine_path: str) ->
     return good
 
 
+def quarantine_malformed_records(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Set aside feed records that cannot be decoded for their topic; returns the quarantine table."""
+    path = quarantine_path or fresh_work_dir(spark, "quarantine")
+    quarantine_job(spark, data_dir, path)
+    return spark.read.parquet(path).select("seq", "topic", "value", "reason")
+
+
 _TOPIC_KEYS = {
     "traffic_incidents": ["Type", "Latitude", "Longitude", "Message"],
     "traffic_speedbands": ["LinkID", "RoadName", "RoadCategory", "SpeedBand", "MinimumSpeed", "MaximumSpeed",
@@ -262,16 +263,23 @@ FROM feed_envelope WHERE topic IN ('traffic_incidents', 'traffic_speedbands', 't
 
 # ---- camera documents and provider responses
 
-def flatten_camera_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
-    return flatten_cameras(read_table(spark, data_dir, "camera_snapshots"))
-
+def publish_camera_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Serialise flattened camera frames as JSON records for the image topic and write them.
 
-def publish_camera_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flattened camera frames serialised as JSON records for the image topic."""
-    frames = flatten_camera_snapshots(spark, data_dir).select(
+    `target` is 'kafka' (with options set on the session's Kafka writer) or a
+    folder for a JSON file sink; by default a fresh folder.  Returns the
+    records as written.
+    """
+    ensure_utc(spark)
+    frames = flatten_cameras(read_table(spark, data_dir, "camera_snapshots")).select(
         "fetched_at", "camera_id", "image_url", "latitude", "longitude", "img_timestamp")
-    return publish_records(frames, "traffic_images").select("fetched_at", "topic", "value")
+    records = publish_records(frames, "traffic_images")
+    path = target or fresh_work_dir(spark, "camera_records")
+    write_records(records, path)
+    if path == "kafka":
+        return records.select("fetched_at", "topic", "value")
+    return (spark.read.schema("fetched_at TIMESTAMP, key STRING, value STRING, topic STRING").json(path)
+            .select("fetched_at", "topic", "value"))
 
 
 # ---- live aggregates

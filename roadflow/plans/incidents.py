@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from roadflow import DEFAULT_TZ
 from roadflow.operators import incidents as ops
 from roadflow.plans.sqlparts import INCIDENTS_CTE, incident_body, local, occurred, readable
-from roadflow.session import ensure_utc
+from roadflow.session import ensure_utc, fresh_work_dir
+from roadflow.sources.sinks import publish_report
 from roadflow.sources.tables import read_table
 
 # Moments used when a caller gives none: the dashboard view and the nightly report run.
@@ -163,9 +164,20 @@ FROM incidents_t WHERE occurred_at IS NOT NULL GROUP BY 1, 2
 
 
 def daily_incident_report(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, distinct: bool = False,
-                          tz: str = DEFAULT_TZ) -> DataFrame:
-    """The nightly report row: incident records archived on the report day up to `as_of`."""
-    return ops.daily_incident_report(_log(spark, data_dir), as_of, distinct, tz)
+                          tz: str = DEFAULT_TZ, report_table: str | None = None,
+                          report_archive: str | None = None) -> DataFrame:
+    """Nightly job: count incident records archived on the report day up to `as_of` and publish the row.
+
+    The row is inserted into the report table (created on first write;
+    partitioned by date, so a rerun replaces that date's row) and appended to
+    a stamped JSON archive.  Returns the row as stored.
+    """
+    root = None if report_table and report_archive else fresh_work_dir(spark, "incident_report")
+    table = report_table or f"{root}/table"
+    report = ops.daily_incident_report(_log(spark, data_dir), as_of, distinct, tz)
+    publish_report(report, table, report_archive or f"{root}/archive")
+    day = ops.local_day_of(as_of, tz)
+    return spark.read.parquet(table).where(F.col("date") == F.lit(day)).select("id", "name", "result", "date")
 
 
 DAILY_INCIDENT_REPORT_SQL = f"""
@@ -176,8 +188,8 @@ WHERE ts >= TIMESTAMP '2025-01-05 16:00:00' AND ts <= TIMESTAMP '2025-01-06 15:0
 """
 
 
-def incident_report_backfill(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The daily report for every local date the incident archive covers."""
+def incident_report_rows(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The daily report for every local date the incident archive covers (not written)."""
     log = _log(spark, data_dir)
     local_day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz),
                                              ops.parse_stamp(F.col("logged_at")).cast("timestamp_ntz")))
@@ -187,6 +199,15 @@ def incident_report_backfill(spark: SparkSession, data_dir: str, tz: str = DEFAU
     return ops.incident_report_backfill(log, span["a"], span["b"], tz)
 
 
+def incident_report_backfill(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ,
+                             report_table: str | None = None) -> DataFrame:
+    """Write the daily report row of every archive date; a rerun replaces rows of the same dates."""
+    table = report_table or f"{fresh_work_dir(spark, 'incident_report')}/table"
+    (incident_report_rows(spark, data_dir, tz).withColumn("report_date", F.col("date"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(table))
+    return spark.read.parquet(table).select("id", "name", "result", "date")
+
+
 INCIDENT_REPORT_BACKFILL_SQL = f"""
 WITH r AS (SELECT {readable('logged_at')} AS ts FROM incident_log),
 rr AS (SELECT {local('ts')} AS l FROM r WHERE ts IS NOT NULL),
@@ -203,7 +224,7 @@ FROM days LEFT JOIN c USING (d)
 
 def reports_this_month(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Daily report results of the local calendar month of `as_of`."""
-    return ops.reports_this_month(incident_report_backfill(spark, data_dir, tz), as_of, tz)
+    return ops.reports_this_month(incident_report_rows(spark, data_dir, tz), as_of, tz)
 
 
 REPORTS_THIS_MONTH_SQL = f"""

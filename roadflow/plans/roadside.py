@@ -9,7 +9,7 @@ from roadflow import DEFAULT_TZ
 from roadflow.operators import cameras as cam
 from roadflow.operators import signs as sg
 from roadflow.plans.sqlparts import readable
-from roadflow.session import ensure_utc
+from roadflow.session import ensure_utc, fresh_work_dir
 from roadflow.sources.snapshots import flatten_cameras
 from roadflow.sources.tables import read_table
 
@@ -113,9 +113,11 @@ FROM l LEFT JOIN (SELECT camera_id, min(place) AS place FROM camera_places GROUP
 """
 
 
-def retain_latest_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each camera's newest frames, every tie kept."""
-    return cam.retain_latest_frames(_frames(spark, data_dir))
+def retain_latest_frames(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep each camera's newest frames (every tie kept); survivors are written to a new location."""
+    path = target or fresh_work_dir(spark, "latest_frames")
+    cam.retain_latest_frames(_frames(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 RETAIN_LATEST_FRAMES_SQL = f"""

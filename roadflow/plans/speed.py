@@ -8,11 +8,14 @@ same results in DuckDB SQL over the stored tables; the test-suite compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow import DEFAULT_TZ
+from roadflow.functions.timefns import as_instant, ts_lit
 from roadflow.operators import speed as ops
 from roadflow.plans.sqlparts import LATEST_ORDER, READINGS, deg, label, local, readable, readings_cte
-from roadflow.session import ensure_utc
+from roadflow.session import ensure_utc, fresh_work_dir
+from roadflow.sources.sinks import append_snapshot
 from roadflow.sources.tables import read_table
 
 # Moments used when a caller gives none: the nightly run and the dashboard view.
@@ -27,9 +30,23 @@ def _log(spark: SparkSession, data_dir: str, required: tuple[str, ...] = ()) ->
 
 
 def nightly_congestion_profile(spark: SparkSession, data_dir: str, as_of=NIGHTLY_AS_OF,
-                               tz: str = DEFAULT_TZ) -> DataFrame:
-    """Mean band per road and local hour over the archive up to `as_of` (one profile version)."""
-    return ops.congestion_profile(_log(spark, data_dir, required=("logged_at",)), as_of, tz)
+                               tz: str = DEFAULT_TZ, profile_table: str | None = None) -> DataFrame:
+    """Nightly job: mean band per road and local hour over the archive up to `as_of`.
+
+    The archive is read with an explicit schema and must have its stamp
+    column.  The result is appended to `profile_table` as the version
+    recorded at `as_of` (earlier versions stay; a rerun replaces only its own)
+    and returned as read back from the table.
+    """
+    profile = ops.congestion_profile(_log(spark, data_dir, required=("logged_at",)), as_of, tz)
+    table = profile_table or fresh_work_dir(spark, "congestion_profile")
+    append_snapshot(profile, table, as_of)
+    return (spark.read.parquet(table).where(F.col("recorded_at") == ts_lit(as_instant(as_of)))
+            .select(*PROFILE_COLUMNS))
+
+
+PROFILE_COLUMNS = ["road_name", "hour_of_day", "average_speedband", "rounded_speedband", "speedband_description",
+                   "recorded_at"]
 
 
 NIGHTLY_CONGESTION_PROFILE_SQL = f"""
@@ -43,8 +60,8 @@ FROM a
 """
 
 
-def congestion_profile_backfill(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Every nightly profile version, as if the job had run at 23:00 local each day of the archive."""
+def profile_versions(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Every nightly profile version (not written), as if run at 23:00 local each day of the archive."""
     log = _log(spark, data_dir, required=("logged_at",))
     first, last = ops.archive_day_span(log, tz)
     if first is None:
@@ -52,6 +69,20 @@ def congestion_profile_backfill(spark: SparkSession, data_dir: str, tz: str = DE
     return ops.profile_versions(log, first, last, tz)
 
 
+def congestion_profile_backfill(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ,
+                                profile_table: str | None = None) -> DataFrame:
+    """Rebuild the versioned profile table as if the nightly job had run every day of the archive.
+
+    Versions are partitions of the table; rerunning replaces exactly the
+    versions it computes.
+    """
+    table = profile_table or fresh_work_dir(spark, "congestion_profile")
+    versions = profile_versions(spark, data_dir, tz)
+    (versions.withColumn("version", F.date_format("recorded_at", "yyyyMMddHHmmss"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(table))
+    return spark.read.parquet(table).select("recorded_at", *PROFILE_COLUMNS[:-1])
+
+
 CONGESTION_PROFILE_BACKFILL_SQL = f"""
 WITH r AS (SELECT road_name, speed_band, {readable('logged_at')} AS ts FROM speedband_log),
 rr AS (SELECT * FROM r WHERE ts IS NOT NULL),
@@ -70,7 +101,7 @@ FROM a
 def profile_as_of(spark: SparkSession, data_dir: str, as_of=PROFILE_LOOKUP_AS_OF, road: str | None = None,
                   tz: str = DEFAULT_TZ) -> DataFrame:
     """The profile per road and hour as it stood at `as_of` (newest version not after it)."""
-    versions = congestion_profile_backfill(spark, data_dir, tz)
+    versions = profile_versions(spark, data_dir, tz)
     out = ops.profile_as_of(versions, as_of, road)
     return out.select("road_name", "hour_of_day", "average_speedband", "rounded_speedband",
                       "speedband_description", "recorded_at")
@@ -78,7 +109,7 @@ def profile_as_of(spark: SparkSession, data_dir: str, as_of=PROFILE_LOOKUP_AS_OF
 
 def order_by_severity(spark: SparkSession, data_dir: str, as_of=NIGHTLY_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """The nightly profile sorted by severity with a marker colour per level."""
-    return ops.order_by_severity(nightly_congestion_profile(spark, data_dir, as_of, tz))
+    return ops.order_by_severity(ops.congestion_profile(_log(spark, data_dir, required=("logged_at",)), as_of, tz))
 
 
 ORDER_BY_SEVERITY_SQL = f"""
