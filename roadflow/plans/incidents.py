@@ -231,3 +231,24 @@ REPORTS_THIS_MONTH_SQL = f"""
 WITH b AS ({INCIDENT_REPORT_BACKFILL_SQL})
 SELECT date, result FROM b WHERE date >= DATE '2025-01-01' AND date < DATE '2025-02-01' ORDER BY date
 """
+
+
+# Incidents first seen on or after this local day are held out when judging the clearance model.
+CLEARANCE_SPLIT_DAY = "2025-01-03"
+
+
+def incident_clearance_model(spark: SparkSession, data_dir: str, split_day: str = CLEARANCE_SPLIT_DAY,
+                             tz: str = DEFAULT_TZ) -> DataFrame:
+    """Predicted minutes on feed for held-out incidents from their type, place and reported hour.
+
+    The lookup model is fitted on incidents first seen before `split_day`;
+    each held-out incident gets the median of the most specific level with
+    enough history (type and place, type and hour, type, all incidents).
+    """
+    from roadflow.operators import models
+    data = models.clearance_training_set(_log(spark, data_dir), tz)
+    split = ops.ts_lit(models.local_midnight(split_day, tz))
+    model = models.fit_clearance_model(data.where(F.col("first_seen") < split))
+    held_out = data.where(F.col("first_seen") >= split)
+    return models.predict_clearance(model, held_out).select(
+        "type", "latitude", "longitude", "message", "first_seen", "minutes_on_feed", "predicted_minutes", "basis")

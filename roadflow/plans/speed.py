@@ -320,3 +320,27 @@ APPROX_LINKS_PER_ROAD_SQL = "SELECT road_name, count(DISTINCT link_id) AS approx
 def approx_band_quantiles(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Approximate median and 90th percentile band per road and local hour."""
     return ops.approx_band_quantiles(_log(spark, data_dir), tz)
+
+
+# First local day held out from training when judging the forecast.
+FORECAST_SPLIT_DAY = "2025-01-03"
+
+
+def speed_band_forecast(spark: SparkSession, data_dir: str, split_day: str = FORECAST_SPLIT_DAY,
+                        tz: str = DEFAULT_TZ) -> DataFrame:
+    """Expected band per road, local hour and weekday/weekend learnt from days before `split_day`."""
+    from roadflow.operators.models import speed_band_forecast as fit
+    predictions, _ = fit(_log(spark, data_dir), split_day, tz=tz)
+    return predictions
+
+
+def speed_band_forecast_evaluation(spark: SparkSession, data_dir: str, split_day: str = FORECAST_SPLIT_DAY,
+                                   tz: str = DEFAULT_TZ) -> DataFrame:
+    """Held-out error of the forecast beside the training mean per road and hour."""
+    from roadflow.operators.models import forecast_errors
+    from roadflow.operators.models import speed_band_forecast as fit
+    log = _log(spark, data_dir)
+    predictions, chosen = fit(log, split_day, tz=tz)
+    model_mae, baseline_mae, n = forecast_errors(log, predictions.persist(), split_day, tz)
+    return spark.createDataFrame([(chosen, model_mae, baseline_mae, n)],
+                                 "model string, test_mae double, baseline_mae double, test_readings bigint")
