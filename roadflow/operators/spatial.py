@@ -134,7 +134,7 @@ def road_network_components(log: DataFrame, decimals: int = 4) -> DataFrame:
     point are linked to that point's smallest link (a star, never all pairs),
     which preserves connectivity with edges linear in the number of links.
     """
-    latest = first_per_group(speed_readings(log), ["link_id"], latest_order())
+    latest = first_per_group(speed_readings(log, distinct=False), ["link_id"], latest_order())
     ok = F.col("link_id").isNotNull()
     for c in ("slat", "slon", "elat", "elon"):
         ok = ok & F.col(c).isNotNull() & (F.col(c) != 0)

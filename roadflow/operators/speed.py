@@ -200,7 +200,8 @@ def latest_order() -> list[Column]:
 
 def latest_per_road(log: DataFrame) -> DataFrame:
     """The newest whole reading of each road, raw texts with the stamp as an instant."""
-    top = first_per_group(speed_readings(log), ["road_name"], latest_order())
+    # Replayed lines are identical rows, so they cannot change a group's first row: no dedup shuffle needed.
+    top = first_per_group(speed_readings(log, distinct=False), ["road_name"], latest_order())
     return top.select("road_name", F.col("ts").alias("logged_at"), "link_id", "road_category", "speed_band",
                       "minimum_speed", "maximum_speed", "start_lon", "start_lat", "end_lon", "end_lat")
 
@@ -221,7 +222,7 @@ def _road_rows(readings: DataFrame, log: DataFrame, road: str | None) -> DataFra
 
 def latest_per_link(log: DataFrame, road: str | None = None) -> DataFrame:
     """For one road (default: the busiest), the newest reading of each link, typed."""
-    rows = _road_rows(speed_readings(log), log, road)
+    rows = _road_rows(speed_readings(log, distinct=False), log, road)
     top = first_per_group(rows, ["link_id"], latest_order())
     return top.select("link_id", "road_name", F.col("ts").alias("logged_at"), "speed_band", "min_speed",
                       "max_speed", F.col("slon").alias("start_lon"), F.col("slat").alias("start_lat"),
@@ -243,7 +244,7 @@ def road_centre(segments: DataFrame) -> DataFrame:
 
 def latest_per_link_all_roads(log: DataFrame) -> DataFrame:
     """The newest reading of every link over all roads (typed)."""
-    return first_per_group(speed_readings(log), ["link_id"], latest_order())
+    return first_per_group(speed_readings(log, distinct=False), ["link_id"], latest_order())
 
 
 def band_colors(log: DataFrame) -> DataFrame:
