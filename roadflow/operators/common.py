@@ -40,3 +40,22 @@ def ranked(df: DataFrame, order: Sequence[Column], limit: int | None = None,
         df = df.orderBy(*order).limit(limit)
     w = Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w))
+
+
+def filter_by_age(df: DataFrame, time_col: str, as_of, side: str, age="1 day", limit: int | None = 500,
+                  order: Sequence[Column] | None = None) -> DataFrame:
+    """Rows at or before (`older`) or at or after (`newer`) the cutoff `as_of - age`, newest first.
+
+    Works for any table with an instant column (incidents, speed bands, signs,
+    camera frames); `order` adds tie-breaks after the time.  With a limit only
+    the first `limit` rows are kept and `rank` gives their position.
+    """
+    from roadflow.functions.timefns import as_instant, as_interval, ts_lit
+    cutoff = ts_lit(as_instant(as_of) - as_interval(age))
+    if side == "older":
+        rows = df.where(F.col(time_col) <= cutoff)
+    elif side == "newer":
+        rows = df.where(F.col(time_col) >= cutoff)
+    else:
+        raise ValueError("side must be 'older' or 'newer'")
+    return ranked(rows, [F.col(time_col).desc(), *(order or [])], limit=limit)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow import DEFAULT_TZ
-from roadflow.functions.timefns import as_instant, as_interval, parse_stamp, to_local, ts_lit
-from roadflow.operators.common import asc_last, ranked
+from roadflow.functions.timefns import parse_stamp, to_local
+from roadflow.operators.common import asc_last, filter_by_age, ranked
 
 
 def sign_rows(log: DataFrame, distinct: bool = False) -> DataFrame:
@@ -33,17 +33,8 @@ def recent_sign_messages(log: DataFrame, k: int = 10, tz: str = DEFAULT_TZ) -> D
 
 def signs_by_age(log: DataFrame, as_of, side: str, age="1 day", limit: int = 500) -> DataFrame:
     """Sign records at or before (`older`) or at or after (`newer`) `as_of - age`, newest first."""
-    cutoff = ts_lit(as_instant(as_of) - as_interval(age))
-    rows = sign_rows(log)
-    if side == "older":
-        rows = rows.where(F.col("ts") <= cutoff)
-    elif side == "newer":
-        rows = rows.where(F.col("ts") >= cutoff)
-    else:
-        raise ValueError("side must be 'older' or 'newer'")
-    order = [F.col("ts").desc(), *asc_last("equipment_id", "message")]
-    return ranked(rows, order, limit=limit).select(
-        "rank", F.col("ts").alias("logged_at"), "equipment_id", "latitude", "longitude", "message")
+    out = filter_by_age(sign_rows(log), "ts", as_of, side, age, limit, asc_last("equipment_id", "message"))
+    return out.select("rank", F.col("ts").alias("logged_at"), "equipment_id", "latitude", "longitude", "message")
 
 
 def sign_message_periods(log: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -56,6 +56,21 @@ def speed_readings(log: DataFrame, distinct: bool = True, since=None, until=None
     )
 
 
+def prepare_speed_history(raw: DataFrame, stamp_col: str = "logged_at") -> DataFrame:
+    """Archived speed band lines ready for profiling: speeds typed, geometry dropped.
+
+    Raises when the stamp column is missing, instead of producing an empty
+    profile; speeds become whole km/h (decimal text truncated), other texts stay.
+    """
+    if stamp_col not in raw.columns:
+        raise ValueError(f"speed history has no {stamp_col!r} column")
+    out = raw.drop(*[c for c in ("start_lon", "start_lat", "end_lon", "end_lat") if c in raw.columns])
+    for c in ("minimum_speed", "maximum_speed"):
+        if c in out.columns:
+            out = out.withColumn(c, speed_from_text(F.col(c).cast("string")))
+    return out
+
+
 def readings_on_local_day(log: DataFrame, as_of, tz: str = DEFAULT_TZ) -> DataFrame:
     """Distinct readings logged on the local calendar date of `as_of`."""
     start, end = local_day_bounds(local_day_of(as_of, tz), tz)

@@ -56,13 +56,16 @@ def first_sighting(stream: DataFrame, keys: list[str], bucket_seconds: int | Non
 
 
 def _high_water(spark, progress: str, epoch: int):
+    """Highest offset committed by epochs before `epoch` (each epoch stores the running maximum)."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(progress)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return None
-    row = (spark.read.parquet(progress).where(F.col("epoch") < epoch)
-           .agg(F.max("max_seq").alias("m")).first())
-    return row["m"]
+    earlier = [s.getPath().getName() for s in fs.listStatus(jvm_path)]
+    earlier = sorted(n for n in earlier if n.startswith("e=") and int(n[2:]) < epoch)
+    if not earlier:
+        return None
+    return spark.read.parquet(f"{progress}/{earlier[-1]}").first()["max_seq"]
 
 
 def write_first_sightings(dedup: FirstSighting, target: str, checkpoint: str,
@@ -74,12 +77,16 @@ def write_first_sightings(dedup: FirstSighting, target: str, checkpoint: str,
         spark = batch.sparkSession
         batch = batch.persist()
         try:
+            top = batch.agg(F.max("_max_seq").alias("m")).first()["m"]
+            if top is None:
+                return
             prev = _high_water(spark, progress, epoch)
             fresh = batch if prev is None else batch.where(F.col("_min_seq") > F.lit(prev))
             (fresh.select("_first.*").select(*dedup.columns)
              .write.mode("overwrite").parquet(f"{target}/epoch={epoch:012d}"))
-            (batch.agg(F.max("_max_seq").alias("max_seq")).withColumn("epoch", F.lit(epoch))
-             .write.mode("overwrite").parquet(f"{progress}/e={epoch:012d}"))
+            mark = top if prev is None else max(top, prev)
+            (spark.createDataFrame([(mark, epoch)], "max_seq bigint, epoch bigint")
+             .coalesce(1).write.mode("overwrite").parquet(f"{progress}/e={epoch:012d}"))
         finally:
             batch.unpersist()
 
@@ -163,6 +170,12 @@ def read_serving_table(spark, path: str, columns: list[str] | None = None) -> Da
     return df.select(*columns) if columns else df
 
 
+def preview_stream(stream: DataFrame, rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch to the console without truncating values (for inspection)."""
+    return (stream.writeStream.format("console").outputMode("append").option("truncate", "false")
+            .option("numRows", rows).trigger(**(trigger or {"availableNow": True})).start())
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for bounded (availableNow) queries to finish; re-raise the first failure."""
     for q in queries:
