@@ -33,17 +33,20 @@ def incident_body(message: Column) -> Column:
     return F.trim(F.regexp_replace(message, STAMP_PATTERN, ""))
 
 
-def reported_wall_time(date_text: Column, time_text: Column, reference_local: Column) -> Column:
+def reported_wall_time(date_text: Column, time_text: Column, reference_local: Column,
+                       year: int | None = None) -> Column:
     """Local report time (TIMESTAMP_NTZ) from `d/M` and `H:mm` texts.
 
     The year is whichever of the reference's local year minus one, itself and
-    plus one puts the result nearest `reference_local`.  Empty texts or an
-    impossible date (31/2) give null.
+    plus one puts the result nearest `reference_local`, or `year` when given.
+    Empty texts or an impossible date (31/2) give null.
     """
     day = F.regexp_extract(date_text, r"^(\d+)/", 1).try_cast("int")
     month = F.regexp_extract(date_text, r"/(\d+)$", 1).try_cast("int")
     hour = F.regexp_extract(time_text, r"^(\d+):", 1).try_cast("int")
     minute = F.regexp_extract(time_text, r":(\d+)$", 1).try_cast("int")
+    if year is not None:
+        return F.try_make_timestamp_ntz(F.lit(year), month, day, hour, minute, F.lit(0))
     year = F.year(reference_local)
     ref_us = F.unix_micros(reference_local.cast("timestamp"))
     options = []
@@ -54,6 +57,18 @@ def reported_wall_time(date_text: Column, time_text: Column, reference_local: Co
     return F.array_min(F.array(*options)).getField("t")
 
 
-def occurred_at(message: Column, reference: Column, tz: str = DEFAULT_TZ) -> Column:
-    """Reported local time of an incident message, relative to instant `reference`."""
-    return reported_wall_time(incident_date(message), incident_time(message), to_local(reference, tz))
+def occurred_at(message: Column, reference: Column, tz: str = DEFAULT_TZ, year: int | None = None) -> Column:
+    """Reported local time of an incident message, relative to instant `reference` (or in `year`)."""
+    return reported_wall_time(incident_date(message), incident_time(message), to_local(reference, tz), year)
+
+
+def split_incident_message(message: Column) -> Column:
+    """Struct of (incident_date, incident_time, incident_message); '' when a part is absent, null for null."""
+    return F.struct(incident_date(message).alias("incident_date"), incident_time(message).alias("incident_time"),
+                    incident_body(message).alias("incident_message"))
+
+
+def incident_timestamp(date_text: Column, time_text: Column, anchor: Column, year: int | None = None,
+                       tz: str = DEFAULT_TZ) -> Column:
+    """Report time from split texts, with the year nearest instant `anchor` unless `year` is given."""
+    return reported_wall_time(date_text, time_text, to_local(anchor, tz), year)

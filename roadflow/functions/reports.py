@@ -17,3 +17,10 @@ def report_id(as_of) -> str:
 def report_name(day: date) -> str:
     """'Incident Report ' followed by the date as ddMMyy."""
     return "Incident Report " + day.strftime("%d%m%y")
+
+
+def report_identity(as_of, tz: str = "Asia/Singapore") -> tuple[str, str, date]:
+    """(id, name, date) of the report run at `as_of`; the date is the local date of the run."""
+    from roadflow.functions.timefns import local_day_of
+    day = local_day_of(as_of, tz)
+    return report_id(as_of), report_name(day), day

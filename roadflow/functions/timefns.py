@@ -32,6 +32,11 @@ def to_local(ts: Column, tz: str = DEFAULT_TZ) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), ts.cast("timestamp_ntz"))
 
 
+def local_time(ts: Column, tz: str = DEFAULT_TZ) -> Column:
+    """A UTC instant shown as the city's wall time (same as `to_local`)."""
+    return to_local(ts, tz)
+
+
 def local_to_instant(wall: Column, tz: str = DEFAULT_TZ) -> Column:
     """Local wall time (TIMESTAMP_NTZ) in `tz` -> instant."""
     return F.convert_timezone(F.lit(tz), F.lit("UTC"), wall).cast("timestamp")

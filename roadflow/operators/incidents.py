@@ -30,16 +30,17 @@ def incident_rows(log: DataFrame) -> DataFrame:
     return log.where(ts.isNotNull()).withColumn("ts", ts)
 
 
-def distinct_incidents(log: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+def distinct_incidents(log: DataFrame, tz: str = DEFAULT_TZ, year: int | None = None) -> DataFrame:
     """One row per incident with its first sighting and reported local time.
 
     Grouping on the four key columns treats nulls as equal; map-side partial
-    aggregation collapses the re-polled copies before the shuffle.
+    aggregation collapses the re-polled copies before the shuffle.  `year`
+    fixes the report year instead of choosing the one nearest the sighting.
     """
     first = incident_rows(log).groupBy(*INCIDENT_KEY).agg(F.min("ts").alias("first_ts"))
     ingested = trunc_seconds(F.col("first_ts"))
     return first.select(*INCIDENT_KEY, ingested.alias("ingested_at"),
-                        occurred_at(F.col("message"), ingested, tz).alias("occurred_at"))
+                        occurred_at(F.col("message"), ingested, tz, year).alias("occurred_at"))
 
 
 def with_message_parts(incidents: DataFrame) -> DataFrame:
@@ -154,9 +155,9 @@ def daily_incident_report(log: DataFrame, as_of, distinct: bool = False, tz: str
     Always exactly one row (result 0 when nothing matches).  The id is the
     epoch milliseconds of `as_of`; the name carries the date as ddMMyy.
     """
-    from roadflow.functions.reports import report_id, report_name
+    from roadflow.functions.reports import report_identity
     instant = as_instant(as_of)
-    day = local_day_of(instant, tz)
+    rid, name, day = report_identity(instant, tz)
     start, _ = local_day_bounds(day, tz)
     rows = log.where(stamp_text_range(F.col("logged_at"), start, instant, hi_inclusive=True))
     ts = parse_stamp(F.col("logged_at"))
@@ -165,7 +166,7 @@ def daily_incident_report(log: DataFrame, as_of, distinct: bool = False, tz: str
         counted = rows.select(*INCIDENT_KEY).distinct().agg(F.count("*").alias("n"))
     else:
         counted = rows.agg(F.count("*").alias("n"))
-    return counted.select(F.lit(report_id(instant)).alias("id"), F.lit(report_name(day)).alias("name"),
+    return counted.select(F.lit(rid).alias("id"), F.lit(name).alias("name"),
                           F.col("n").cast("int").alias("result"), F.lit(day).alias("date"))
 
 

@@ -19,7 +19,7 @@ ARCHIVES = ("incident_log", "speedband_log", "sign_log")
 PURGE_AS_OF = "2025-01-06T16:00:00Z"
 
 
-def purge_table(df: DataFrame, as_of, keep="2 days", stamp_col: str = "logged_at") -> tuple[DataFrame, DataFrame]:
+def apply_retention(df: DataFrame, as_of, keep="2 days", stamp_col: str = "logged_at") -> tuple[DataFrame, DataFrame]:
     """(survivors, removed): rows stamped strictly before `as_of - keep` are removed.
 
     Rows on the cutoff and rows whose stamp is null or unreadable stay.
@@ -41,7 +41,7 @@ def serving_retention_purge(spark: SparkSession, data_dir: str, as_of=PURGE_AS_O
     report = []
     for name in ARCHIVES:
         df = read_table(spark, data_dir, name)
-        survivors, _ = purge_table(df, as_of, keep)
+        survivors, _ = apply_retention(df, as_of, keep)
         survivors.write.mode("overwrite").parquet(f"{target_dir}/{name}")
         kept = spark.read.parquet(f"{target_dir}/{name}").count()
         report.append((name, kept, df.count() - kept))

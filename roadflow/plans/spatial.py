@@ -17,11 +17,16 @@ DASHBOARD_AS_OF = "2025-01-06T15:59:59Z"
 
 
 def sign_incident_counts(spark: SparkSession, data_dir: str, degrees: float = 0.1, seconds: int = 3600,
-                         tz: str = DEFAULT_TZ) -> DataFrame:
-    """Per sign message text, incidents nearby in space and time."""
+                         tz: str = DEFAULT_TZ, year: int | None = None) -> DataFrame:
+    """Per sign message text, incidents nearby in space and time.
+
+    `tz` is the zone of the report times in incident messages and `year`
+    optionally fixes their year (both matter only for comparing with systems
+    that read the messages differently).
+    """
     ensure_utc(spark)
     signs = shown_messages(read_table(spark, data_dir, "sign_log"))
-    incidents = distinct_incidents(read_table(spark, data_dir, "incident_log"), tz)
+    incidents = distinct_incidents(read_table(spark, data_dir, "incident_log"), tz, year)
     return ops.sign_incident_counts(signs, incidents, degrees, seconds, tz)
 
 

@@ -77,3 +77,11 @@ def test_label_scales(spark):
 def test_half_up_rounding(spark):
     out = _one(spark, [(2.5,), (3.5,), (-2.5,), (None,)], "x double", numeric.round_half_up(F.col("x")).alias("r"))
     assert [r.r for r in out] == [3.0, 4.0, -3.0, None]
+
+
+def test_fixed_report_year(spark):
+    out = _one(spark, [("31/12", "23:50", datetime(2025, 1, 1, 0, 5))], "d string, t string, ref timestamp_ntz",
+               messages.reported_wall_time(F.col("d"), F.col("t"), F.col("ref"), year=2025).alias("o"),
+               messages.split_incident_message(F.lit("(1/2)3:04 text")).alias("s"))
+    assert out[0].o == datetime(2025, 12, 31, 23, 50)
+    assert tuple(out[0].s) == ("1/2", "3:04", "text")

@@ -15,7 +15,7 @@ def test_retention_purge_is_idempotent(spark, scratch):
     log = read_table(spark, data_dir("odd"), "sign_log")
     assert sum(first["sign_log"]) == log.count()
     survivors = spark.read.parquet(os.path.join(scratch, "sign_log"))
-    kept, removed = maintenance.purge_table(survivors, maintenance.PURGE_AS_OF)
+    kept, removed = maintenance.apply_retention(survivors, maintenance.PURGE_AS_OF)
     assert removed.count() == 0 and kept.count() == first["sign_log"][0]
 
 
