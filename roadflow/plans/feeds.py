@@ -331,6 +331,20 @@ FROM a
 
 def incident_counts_hourly_stream(spark: SparkSession, data_dir: str, lateness_hours: int = 3,
                                   tz: str = DEFAULT_TZ) -> DataFrame:
+    """Stream the stored feed through the hourly new-incident count; returns every window.
+
+    Windows are emitted once final while the stream runs; at the end of the
+    stored (bounded) feed the windows still open are added, which gives the
+    same result as `incident_counts_hourly`.
+    """
+    root = fresh_work_dir(spark, "hourly_incidents")
+    q = agg.start_new_incident_windows(_envelope(spark, data_dir, True), root, lateness_hours, tz)
+    ingest.await_all([q])
+    return agg.emitted_windows(spark, root, include_open=True)
+
+
+def incident_counts_hourly(spark: SparkSession, data_dir: str, lateness_hours: int = 3,
+                           tz: str = DEFAULT_TZ) -> DataFrame:
     """First-seen incidents per type and UTC hour of arrival, ignoring records later than the bound.
 
     A record is late when its arrival is more than `lateness_hours` before the

@@ -8,6 +8,8 @@ a complete result.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +18,6 @@ from roadflow import DEFAULT_TZ
 from roadflow.functions.labels import congestion_label
 from roadflow.functions.numeric import midpoint_speed, round_half_up
 from roadflow.functions.timefns import local_date, local_hour
-from roadflow.operators.decode import INCIDENT_KEY, decode_incidents
-from roadflow.streaming.ingest import LATENESS, first_sighting
 
 
 def jam_summary_by_day(bands: DataFrame, below: int = 3, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -66,15 +66,101 @@ def read_result_table(spark: SparkSession, target: str, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(f"{target}/{epochs[-1]}")
 
 
-def new_incidents_hourly(envelope: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Streaming count of first-seen incidents per type in hourly windows of arrival time.
+def _fs(spark: SparkSession, path: str):
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
 
-    The 3 hour event-time watermark bounds lateness: records later than the
-    watermark are dropped, and a window is emitted once, when the watermark
-    passes its end.
+def _epoch_folders(spark: SparkSession, path: str, prefix: str, before: int) -> list[str]:
+    jvm_path, fs = _fs(spark, path)
+    if not fs.exists(jvm_path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(jvm_path)]
+    return sorted(f"{path}/{n}" for n in names if n.startswith(prefix) and int(n[len(prefix):]) < before)
+
+
+def new_incident_windows(root: str, lateness_hours: int = 3, tz: str = DEFAULT_TZ):
+    """foreachBatch function counting first-seen incidents per type and UTC hour of arrival.
+
+    Per micro-batch (raw feed records in offset order):
+    1. a record is late when it arrived more than `lateness_hours` before the
+       latest arrival among lower offsets - the running maximum carried from
+       earlier epochs combined with a prefix maximum inside the batch;
+    2. first sightings are the lowest-offset on-time record of incident keys
+       never seen in earlier epochs (those epochs' first sightings are the
+       dedup state);
+    3. the watermark is the latest arrival so far minus the lateness bound;
+       windows that end at or before it can gain no more sightings, and those
+       that became final in this epoch are emitted, each exactly once.
+    Every output goes to an epoch folder written with overwrite, so a replay
+    after a failure rewrites only its own epoch.
     """
-    incidents = decode_incidents(envelope.withWatermark("arrived_at", LATENESS), tz)
-    firsts = first_sighting(incidents.withWatermark("ingested_at", LATENESS), INCIDENT_KEY)
-    return (firsts.withWatermark("ingested_at", LATENESS)
-            .groupBy(F.window("ingested_at", "1 hour"), "type").agg(F.count("*").alias("new_incidents"))
-            .select(F.col("window.start").alias("window_start"), "type", "new_incidents"))
+    from roadflow.operators.decode import decode_incidents, dedup_incidents
+    from roadflow.operators.quality import prior_max
+
+    firsts_dir, windows_dir, marks_dir = f"{root}/first_sightings", f"{root}/windows", f"{root}/marks"
+    lateness = F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        marks = _epoch_folders(spark, marks_dir, "e=", epoch)
+        prev = spark.read.parquet(marks[-1]).first() if marks else None
+        prev_max = prev["max_arrival"] if prev else None
+        prev_wm = prev["watermark"] if prev else None
+        batch = batch.persist()
+        try:
+            top = batch.agg(F.max("arrived_at").alias("m")).first()["m"]
+            if top is None:
+                return
+            marked = prior_max(batch, "seq", "arrived_at")
+            prior = F.greatest(F.col("prior_max"), F.lit(prev_max).cast("timestamp")) if prev_max else F.col("prior_max")
+            on_time = marked.where(prior.isNull() | (F.col("arrived_at") >= prior - lateness)).drop("prior_max")
+            firsts = dedup_incidents(decode_incidents(on_time, tz)).select(
+                "seq", "type", "latitude", "longitude", "message", "ingested_at")
+            earlier = _epoch_folders(spark, firsts_dir, "epoch=", epoch)
+            if earlier:
+                seen = spark.read.parquet(*earlier).select("type", "latitude", "longitude", "message")
+                cond = [firsts[c].eqNullSafe(seen[c]) for c in ("type", "latitude", "longitude", "message")]
+                firsts = firsts.join(seen, cond, "left_anti")
+            firsts.write.mode("overwrite").parquet(f"{firsts_dir}/epoch={epoch:012d}")
+            max_arrival = top if prev_max is None else max(top, prev_max)
+            wm = max_arrival - timedelta(hours=lateness_hours)
+            everything = spark.read.parquet(*_epoch_folders(spark, firsts_dir, "epoch=", epoch + 1))
+            start = F.date_trunc("hour", "ingested_at")
+            done = everything.where(start + F.make_dt_interval(F.lit(0), F.lit(1)) <= F.lit(wm).cast("timestamp"))
+            if prev_wm is not None:
+                done = done.where(start + F.make_dt_interval(F.lit(0), F.lit(1)) > F.lit(prev_wm).cast("timestamp"))
+            (done.groupBy(start.alias("window_start"), "type").agg(F.count("*").alias("new_incidents"))
+             .write.mode("overwrite").parquet(f"{windows_dir}/epoch={epoch:012d}"))
+            (spark.createDataFrame([(max_arrival, wm)], "max_arrival timestamp, watermark timestamp")
+             .coalesce(1).write.mode("overwrite").parquet(f"{marks_dir}/e={epoch:012d}"))
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def start_new_incident_windows(envelope: DataFrame, root: str, lateness_hours: int = 3, tz: str = DEFAULT_TZ,
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Start the hourly new-incident count over a feed stream (all topics, offset order)."""
+    return (envelope.writeStream.foreachBatch(new_incident_windows(root, lateness_hours, tz))
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def emitted_windows(spark: SparkSession, root: str, include_open: bool = False) -> DataFrame:
+    """Windows emitted so far; with `include_open`, also the windows still open at the end of a bounded input."""
+    schema = "window_start timestamp, type string, new_incidents bigint"
+    done = _epoch_folders(spark, f"{root}/windows", "epoch=", 1 << 62)
+    out = spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
+    if include_open:
+        marks = _epoch_folders(spark, f"{root}/marks", "e=", 1 << 62)
+        firsts = _epoch_folders(spark, f"{root}/first_sightings", "epoch=", 1 << 62)
+        if marks and firsts:
+            wm = spark.read.parquet(marks[-1]).first()["watermark"]
+            start = F.date_trunc("hour", "ingested_at")
+            rest = (spark.read.parquet(*firsts)
+                    .where(start + F.make_dt_interval(F.lit(0), F.lit(1)) > F.lit(wm).cast("timestamp"))
+                    .groupBy(start.alias("window_start"), "type").agg(F.count("*").alias("new_incidents")))
+            out = out.unionByName(rest)
+    return out

@@ -81,3 +81,23 @@ def test_archive_keeps_every_record_once_across_restart(spark, scratch):
     got = spark.read.schema("seq BIGINT, payload STRING, topic STRING, ingest_date DATE").json(out)
     env = read_table(spark, data_dir("sf0.001"), "feed_envelope").where(F.col("topic").isin(*archive.ARCHIVED_TOPICS))
     assert _rows(got, ["seq", "topic", "payload"]) == _rows(env, ["seq", "topic", "value"])
+
+
+def test_hourly_windows_are_final_and_exact_across_restart(spark, scratch):
+    from roadflow.streaming import aggregates
+
+    parts = _split_feed(spark, os.path.join(scratch, "parts"), 4)
+    src = os.path.join(scratch, "source")
+    os.makedirs(src)
+    root = os.path.join(scratch, "hourly")
+    for chunk in (parts[:2], parts[2:]):
+        _stage(src, chunk)
+        env = read_feed(spark, "parquet", src, options={"maxFilesPerTrigger": 1})
+        ingest.await_all([aggregates.start_new_incident_windows(env, root)])
+    want = _rows(feeds.incident_counts_hourly_stream(spark, data_dir("sf0.001")),
+                 ["window_start", "type", "new_incidents"])
+    got_all = _rows(aggregates.emitted_windows(spark, root, include_open=True), ["window_start", "type", "new_incidents"])
+    assert got_all == want
+    final = aggregates.emitted_windows(spark, root).collect()
+    keys = [(r.window_start, r.type) for r in final]
+    assert len(keys) == len(set(keys)) and len(final) > 0
