@@ -284,15 +284,20 @@ def publish_camera_records(spark: SparkSession, data_dir: str, target: str | Non
 
 # ---- live aggregates
 
+def _speed_band_totals(spark: SparkSession, data_dir: str, totals_for) -> tuple:
+    root = fresh_work_dir(spark, "speed_band_totals")
+    totals = totals_for(f"{root}/totals")
+    dedup = ingest.speed_band_stream(_envelope(spark, data_dir, True))
+    q = ingest.write_first_sightings(dedup, f"{root}/speed_bands", f"{root}/checkpoint", on_fresh=totals.update)
+    ingest.await_all([q])
+    return totals
+
+
 def live_jam_summary_stream(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Running jam count and mean jammed speed per local day over the live speed band stream."""
-    targets = run_feed_ingest(spark, data_dir, only=("speed_bands",))
-    root = fresh_work_dir(spark, "jam_summary")
-    bands = spark.readStream.schema(spark.read.parquet(targets.table("speed_bands")).schema).parquet(
-        targets.table("speed_bands"))
-    q = agg.write_result_table(agg.jam_summary_by_day(bands, 3, tz), f"{root}/table", f"{root}/checkpoint")
-    ingest.await_all([q])
-    return agg.read_result_table(spark, f"{root}/table", "local_date date, jam_count bigint, avg_speed double")
+    totals = _speed_band_totals(spark, data_dir, lambda root: agg.jam_totals(root, 3, tz))
+    state = totals.latest(spark, "local_date date, jam_count bigint, speed_sum double, speed_n bigint")
+    return agg.jam_summary_result(state)
 
 
 LIVE_JAM_SUMMARY_STREAM_SQL = f"""
@@ -305,15 +310,9 @@ FROM b GROUP BY 1
 
 def congestion_profile_stream(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Congestion profile per road and local hour maintained from the live speed band stream."""
-    targets = run_feed_ingest(spark, data_dir, only=("speed_bands",))
-    root = fresh_work_dir(spark, "profile_stream")
-    bands = spark.readStream.schema(spark.read.parquet(targets.table("speed_bands")).schema).parquet(
-        targets.table("speed_bands"))
-    q = agg.write_result_table(agg.profile_by_hour(bands, tz), f"{root}/table", f"{root}/checkpoint")
-    ingest.await_all([q])
-    return agg.read_result_table(
-        spark, f"{root}/table", "road_name string, hour_of_day int, average_speedband double, "
-        "rounded_speedband double, speedband_description string")
+    totals = _speed_band_totals(spark, data_dir, lambda root: agg.profile_totals(root, tz))
+    state = totals.latest(spark, "road_name string, hour_of_day int, band_sum bigint, band_n bigint")
+    return agg.profile_result(state)
 
 
 CONGESTION_PROFILE_STREAM_SQL = f"""

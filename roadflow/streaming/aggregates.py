@@ -1,9 +1,10 @@
 """Live aggregates maintained over the ingested streams.
 
-Running aggregates keep sums and counts per key in the checkpointed state
-store; each micro-batch rewrites the (small) result table as a new epoch
-folder, so a replayed batch overwrites its own epoch and readers always see
-a complete result.
+Running aggregates keep sums and counts per key: `RunningTotals` folds each
+epoch's newly ingested rows into an epoch-versioned state table next to the
+stream's checkpoint, so a replayed epoch rewrites its own state; the stateless
+helpers (`jam_summary_by_day`, `profile_by_hour`) state the same results for
+a batch or a plain streaming aggregation.
 """
 
 from __future__ import annotations
@@ -20,6 +21,60 @@ from roadflow.functions.numeric import midpoint_speed, round_half_up
 from roadflow.functions.timefns import local_date, local_hour
 
 
+class RunningTotals:
+    """Sums and counts per key, kept as one state table per epoch.
+
+    State of epoch N is the state of the latest earlier epoch plus the
+    epoch's new rows, written with overwrite, so replaying an epoch after a
+    failure recomputes the same state instead of adding twice.
+    """
+
+    def __init__(self, root: str, keys: dict, measures: dict):
+        self.root, self.keys, self.measures = root, dict(keys), dict(measures)
+
+    def update(self, rows: DataFrame, epoch: int) -> None:
+        spark = rows.sparkSession
+        delta = (rows.groupBy(*[expr.alias(name) for name, expr in self.keys.items()])
+                 .agg(*[expr.alias(name) for name, expr in self.measures.items()]))
+        earlier = _epoch_folders(spark, f"{self.root}/state", "e=", epoch)
+        if earlier:
+            delta = delta.unionByName(spark.read.parquet(earlier[-1]))
+        state = delta.groupBy(*self.keys).agg(*[F.sum(n).alias(n) for n in self.measures])
+        state.write.mode("overwrite").parquet(f"{self.root}/state/e={epoch:012d}")
+
+    def latest(self, spark: SparkSession, schema: str) -> DataFrame:
+        folders = _epoch_folders(spark, f"{self.root}/state", "e=", 1 << 62)
+        return spark.read.parquet(folders[-1]) if folders else spark.createDataFrame([], schema)
+
+
+def jam_totals(root: str, below: int = 3, tz: str = DEFAULT_TZ) -> RunningTotals:
+    """Running jam count and jammed-speed sums per local date of ingest."""
+    jammed = F.col("speed_band") < below
+    mid = midpoint_speed(F.col("min_speed"), F.col("max_speed"))
+    return RunningTotals(root, {"local_date": local_date(F.col("ingested_at"), tz)}, {
+        "jam_count": F.count_if(jammed), "speed_sum": F.sum(F.when(jammed, mid)),
+        "speed_n": F.count(F.when(jammed, mid))})
+
+
+def jam_summary_result(state: DataFrame) -> DataFrame:
+    return state.select("local_date", F.col("jam_count").cast("long").alias("jam_count"),
+                        F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n")).alias("avg_speed"))
+
+
+def profile_totals(root: str, tz: str = DEFAULT_TZ) -> RunningTotals:
+    """Running band sums and counts per road and local hour of ingest."""
+    return RunningTotals(root, {"road_name": F.col("road_name"),
+                                "hour_of_day": local_hour(F.col("ingested_at"), tz)}, {
+        "band_sum": F.sum("speed_band").cast("long"), "band_n": F.count("speed_band")})
+
+
+def profile_result(state: DataFrame) -> DataFrame:
+    avg = F.when(F.col("band_n") > 0, F.col("band_sum") / F.col("band_n")).cast("double")
+    rounded = round_half_up(avg)
+    return state.select("road_name", "hour_of_day", avg.alias("average_speedband"),
+                        rounded.alias("rounded_speedband"), congestion_label(rounded).alias("speedband_description"))
+
+
 def jam_summary_by_day(bands: DataFrame, below: int = 3, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per local date of ingest: jammed readings and the mean midpoint speed of jammed readings.
 
@@ -44,28 +99,6 @@ def profile_by_hour(bands: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
                       rounded.alias("rounded_speedband"), congestion_label(rounded).alias("speedband_description"))
 
 
-def write_result_table(agg: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep a complete result table of a streaming aggregate, one epoch folder per micro-batch."""
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/epoch={epoch:012d}")
-
-    return (agg.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def read_result_table(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """The latest complete epoch of a result table (empty when none was written yet)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return spark.createDataFrame([], schema)
-    epochs = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path) if s.getPath().getName().startswith("epoch="))
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target}/{epochs[-1]}")
-
-
 def _fs(spark: SparkSession, path: str):
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

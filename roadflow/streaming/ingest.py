@@ -69,8 +69,12 @@ def _high_water(spark, progress: str, epoch: int):
 
 
 def write_first_sightings(dedup: FirstSighting, target: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Append each key's first sighting to `target` (one folder per epoch, replay-safe)."""
+                          trigger: dict | None = None, on_fresh=None) -> StreamingQuery:
+    """Append each key's first sighting to `target` (one folder per epoch, replay-safe).
+
+    `on_fresh(rows, epoch)`, when given, receives each epoch's new rows (read
+    back from their epoch folder) to maintain downstream results.
+    """
     progress = f"{checkpoint}/high_water"
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -84,6 +88,8 @@ def write_first_sightings(dedup: FirstSighting, target: str, checkpoint: str,
             fresh = batch if prev is None else batch.where(F.col("_min_seq") > F.lit(prev))
             (fresh.select("_first.*").select(*dedup.columns)
              .write.mode("overwrite").parquet(f"{target}/epoch={epoch:012d}"))
+            if on_fresh is not None:
+                on_fresh(spark.read.parquet(f"{target}/epoch={epoch:012d}"), epoch)
             mark = top if prev is None else max(top, prev)
             (spark.createDataFrame([(mark, epoch)], "max_seq bigint, epoch bigint")
              .coalesce(1).write.mode("overwrite").parquet(f"{progress}/e={epoch:012d}"))

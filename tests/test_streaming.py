@@ -27,7 +27,8 @@ def _split_feed(spark, folder, parts):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()),
+                  key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def _stage(src, paths):
@@ -101,3 +102,32 @@ def test_hourly_windows_are_final_and_exact_across_restart(spark, scratch):
     final = aggregates.emitted_windows(spark, root).collect()
     keys = [(r.window_start, r.type) for r in final]
     assert len(keys) == len(set(keys)) and len(final) > 0
+
+
+def test_running_totals_survive_splits_and_restarts(spark, scratch):
+    from roadflow.streaming import aggregates
+
+    parts = _split_feed(spark, os.path.join(scratch, "parts"), 3)
+    src = os.path.join(scratch, "source")
+    os.makedirs(src)
+    jam = aggregates.jam_totals(os.path.join(scratch, "jam"))
+    prof = aggregates.profile_totals(os.path.join(scratch, "prof"))
+
+    def both(rows, epoch):
+        jam.update(rows, epoch)
+        prof.update(rows, epoch)
+
+    for chunk in (parts[:1], parts[1:]):
+        _stage(src, chunk)
+        env = read_feed(spark, "parquet", src, options={"maxFilesPerTrigger": 1})
+        dedup = ingest.speed_band_stream(env)
+        ingest.await_all([ingest.write_first_sightings(dedup, os.path.join(scratch, "t"),
+                                                       os.path.join(scratch, "c"), on_fresh=both)])
+    bands = feeds.decoded_batch(spark, data_dir("sf0.001"), "speed_bands")
+    cols = ["local_date", "jam_count", "avg_speed"]
+    got = _rows(aggregates.jam_summary_result(jam.latest(spark, "")), cols)
+    want = _rows(aggregates.jam_summary_by_day(bands), cols)
+    assert [(a, b, round(c or 0, 9)) for a, b, c in got] == [(a, b, round(c or 0, 9)) for a, b, c in want]
+    pcols = ["road_name", "hour_of_day", "rounded_speedband", "speedband_description"]
+    assert _rows(aggregates.profile_result(prof.latest(spark, "")), pcols) == \
+        _rows(aggregates.profile_by_hour(bands), pcols)
