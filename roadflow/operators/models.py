@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow import DEFAULT_TZ
@@ -40,77 +40,91 @@ FORECASTS = [
     ("mean_road_hour_weekend", ["road_name", "hour_of_day", "is_weekend"], "mean"),
     ("median_road_hour_weekend", ["road_name", "hour_of_day", "is_weekend"], "median"),
 ]
+GROUP = ["road_name", "hour_of_day", "is_weekend"]
 
 
-def _fit(train: DataFrame, keys: list[str], stat: str) -> DataFrame:
-    value = F.avg("speed_band") if stat == "mean" else _median("speed_band")
-    return train.groupBy(*keys).agg(value.alias("predicted_band"), F.count("*").alias("support"))
+def local_midnight(day: str, tz: str = DEFAULT_TZ):
+    from datetime import date
 
+    from roadflow.functions.timefns import local_day_bounds
+    return local_day_bounds(date.fromisoformat(day), tz)[0]
 
-def _predict(groups: DataFrame, train: DataFrame, name: str) -> DataFrame:
-    """Predictions for every (road, hour, weekend) group of `groups` with candidate `name`."""
-    _, keys, stat = next(c for c in FORECASTS if c[0] == name)
-    fitted = _fit(train, keys, stat)
-    return groups.join(fitted.drop("support"), keys, "left")
 
+def band_histograms(log: DataFrame, split, validation_days: int, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Reading counts per (road, hour, weekend, part, band); part is 'fit', 'val' or 'test'.
 
-def _mae(pred: DataFrame, test: DataFrame) -> DataFrame:
-    """Mean absolute error of `pred` over the test readings of its groups (null-safe keys)."""
-    keys = ["road_name", "hour_of_day", "is_weekend"]
+    One pass over the archive; every later step works on this small table
+    (roads x 24 x 2 x 3 x 8 rows at most), so model choice and scoring never
+    rescan the readings.
+    """
+    readings = band_readings(log, tz)
+    val_start = split - timedelta(days=validation_days)
+    part = (F.when(F.col("ts") < ts_lit(val_start), F.lit("fit"))
+            .when(F.col("ts") < ts_lit(split), F.lit("val")).otherwise(F.lit("test")))
+    return readings.groupBy(*GROUP, part.alias("part"), "speed_band").agg(F.count("*").alias("c"))
+
+
+def _fit(hist: DataFrame, keys: list[str], stat: str) -> DataFrame:
+    """Per `keys`: the mean band, or the median (smallest band whose cumulative count reaches half)."""
+    per_band = hist.groupBy(*keys, "speed_band").agg(F.sum("c").alias("c"))
+    if stat == "mean":
+        return per_band.groupBy(*keys).agg((F.sum(F.col("speed_band") * F.col("c")) / F.sum("c"))
+                                           .alias("predicted_band"))
+    w = Window.partitionBy(*keys)
+    cum = Window.partitionBy(*keys).orderBy("speed_band").rowsBetween(Window.unboundedPreceding, 0)
+    ranked_bands = per_band.select(*keys, "speed_band", F.sum("c").over(cum).alias("cum"),
+                                   F.sum("c").over(w).alias("n"))
+    return (ranked_bands.where(F.col("cum") * 2 >= F.col("n")).groupBy(*keys)
+            .agg(F.min("speed_band").cast("double").alias("predicted_band")))
+
+
+def _score(pred: DataFrame, hist: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean absolute error of per-`keys` predictions over a histogram (null-safe keys)."""
     p = pred.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "predicted_band")
-    joined = test.join(p, [test[k].eqNullSafe(p[f"_p_{k}"]) for k in keys])
-    return joined.agg(F.avg(F.abs(F.col("speed_band") - F.col("predicted_band"))).alias("mae"),
-                      F.count("*").alias("n"))
+    joined = hist.join(p, [hist[k].eqNullSafe(p[f"_p_{k}"]) for k in keys])
+    return joined.agg((F.sum(F.col("c") * F.abs(F.col("speed_band") - F.col("predicted_band"))) / F.sum("c"))
+                      .alias("mae"), F.sum("c").alias("n"))
 
 
 def speed_band_forecast(log: DataFrame, split_local_day: str, validation_days: int = 3,
-                        tz: str = DEFAULT_TZ) -> tuple[DataFrame, str]:
+                        tz: str = DEFAULT_TZ) -> tuple[DataFrame, str, DataFrame]:
     """Expected band per road, local hour and weekday/weekend, fitted on readings before `split_local_day`.
 
-    The candidate with the lowest absolute error on the last `validation_days`
-    training days (fitted on the days before them) is refitted on all
-    training days.  Returns (predictions, chosen candidate name).
+    The candidate with the lowest absolute error on the last
+    `validation_days` training days (fitted on the days before them) is
+    refitted on all training days.  Returns (predictions, chosen candidate,
+    histogram table) - the histograms let callers score without a rescan.
     """
-    readings = band_readings(log, tz)
-    split = local_midnight(split_local_day, tz)
-    train = readings.where(F.col("ts") < ts_lit(split))
-    val_start = split - timedelta(days=validation_days)
-    fit_part = train.where(F.col("ts") < ts_lit(val_start))
-    val_part = train.where(F.col("ts") >= ts_lit(val_start))
-    keys = ["road_name", "hour_of_day", "is_weekend"]
-    val_groups = val_part.select(*keys).distinct()
+    hist = band_histograms(log, local_midnight(split_local_day, tz), validation_days, tz).persist()
+    fit_part = hist.where(F.col("part") == "fit")
+    val_part = hist.where(F.col("part") == "val")
     scores = {}
-    for name, _, _ in FORECASTS:
-        pred = _predict(val_groups, fit_part, name).where(F.col("predicted_band").isNotNull())
-        row = _mae(pred, val_part).first()
+    for name, keys, stat in FORECASTS:
+        row = _score(_fit(fit_part, keys, stat), val_part, keys).first()
         scores[name] = row["mae"] if row["mae"] is not None else float("inf")
     chosen = min(scores, key=lambda n: (scores[n], n))
-    groups = train.select(*keys).distinct()
-    pred = _predict(groups, train, chosen)
-    return pred.select(*keys, F.least(F.greatest("predicted_band", F.lit(1.0)), F.lit(8.0))
-                       .alias("predicted_band")), chosen
-
-
-def local_midnight(day: str, tz: str = DEFAULT_TZ):
-    from datetime import date
-
-    from roadflow.functions.timefns import local_day_bounds
-    return local_day_bounds(date.fromisoformat(day), tz)[0]
+    _, keys, stat = next(c for c in FORECASTS if c[0] == chosen)
+    train = hist.where(F.col("part") != "test")
+    fitted = _fit(train, keys, stat)
+    groups = train.select(*GROUP).distinct()
+    f = fitted.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "predicted_band")
+    pred = groups.join(f, [groups[k].eqNullSafe(f[f"_f_{k}"]) for k in keys], "left")
+    return (pred.select(*GROUP, F.least(F.greatest("predicted_band", F.lit(1.0)), F.lit(8.0))
+                        .alias("predicted_band")), chosen, hist)
 
 
-def forecast_errors(log: DataFrame, predictions: DataFrame, split_local_day: str,
-                    tz: str = DEFAULT_TZ) -> tuple[float, float, int]:
+def forecast_errors(predictions: DataFrame, hist: DataFrame) -> tuple[float, float, int]:
     """(model MAE, baseline MAE, test readings) on held-out readings of covered groups.
 
     The baseline is the training mean per road and hour.
     """
-    readings = band_readings(log, tz)
-    split = local_midnight(split_local_day, tz)
-    train = readings.where(F.col("ts") < ts_lit(split))
-    test = readings.where(F.col("ts") >= ts_lit(split))
-    base = _predict(predictions.select("road_name", "hour_of_day", "is_weekend"), train, "mean_road_hour")
-    m = _mae(predictions, test).first()
-    b = _mae(base, test).first()
+    test = hist.where(F.col("part") == "test")
+    train = hist.where(F.col("part") != "test")
+    base = _fit(train, ["road_name", "hour_of_day"], "mean")
+    covered = test.join(predictions.select(*[F.col(k).alias(f"_c_{k}") for k in GROUP]),
+                        [test[k].eqNullSafe(F.col(f"_c_{k}")) for k in GROUP], "left_semi")
+    m = _score(predictions, covered, GROUP).first()
+    b = _score(base, covered, ["road_name", "hour_of_day"]).first()
     return m["mae"], b["mae"], m["n"]
 
 

@@ -330,7 +330,7 @@ def speed_band_forecast(spark: SparkSession, data_dir: str, split_day: str = FOR
                         tz: str = DEFAULT_TZ) -> DataFrame:
     """Expected band per road, local hour and weekday/weekend learnt from days before `split_day`."""
     from roadflow.operators.models import speed_band_forecast as fit
-    predictions, _ = fit(_log(spark, data_dir), split_day, tz=tz)
+    predictions, _, _ = fit(_log(spark, data_dir), split_day, tz=tz)
     return predictions
 
 
@@ -339,8 +339,7 @@ def speed_band_forecast_evaluation(spark: SparkSession, data_dir: str, split_day
     """Held-out error of the forecast beside the training mean per road and hour."""
     from roadflow.operators.models import forecast_errors
     from roadflow.operators.models import speed_band_forecast as fit
-    log = _log(spark, data_dir)
-    predictions, chosen = fit(log, split_day, tz=tz)
-    model_mae, baseline_mae, n = forecast_errors(log, predictions.persist(), split_day, tz)
+    predictions, chosen, hist = fit(_log(spark, data_dir), split_day, tz=tz)
+    model_mae, baseline_mae, n = forecast_errors(predictions, hist)
     return spark.createDataFrame([(chosen, model_mae, baseline_mae, n)],
                                  "model string, test_mae double, baseline_mae double, test_readings bigint")
