@@ -15,7 +15,7 @@ from roadflow import DEFAULT_TZ
 from roadflow.functions.labels import band_color, congestion_label, traffic_level
 from roadflow.functions.numeric import degrees_from_text, midpoint_speed, round_half_up, speed_from_text
 from roadflow.functions.timefns import (as_instant, local_date, local_day_bounds, local_day_of, local_hour,
-                                        parse_stamp, stamp_text_range, trunc_seconds, ts_lit)
+                                        parse_stamp, stamp_text_range, to_local, trunc_seconds, ts_lit)
 from roadflow.operators.common import asc_last, first_per_group, ranked
 
 RAW_COLUMNS = ["logged_at", "link_id", "road_name", "road_category", "speed_band", "minimum_speed",
@@ -363,3 +363,30 @@ def approx_band_quantiles(log: DataFrame, tz: str = DEFAULT_TZ, accuracy: int =
             .agg(F.count("*").alias("readings"), q.alias("_q"))
             .select("road_name", "hour_of_day", "readings",
                     F.col("_q")[0].cast("int").alias("median_band"), F.col("_q")[1].cast("int").alias("p90_band")))
+
+
+# ---------------------------------------------------------------- anomalies
+
+def link_speed_anomalies(log: DataFrame, min_deviation: float = 2.0, min_support: int = 5,
+                         tz: str = DEFAULT_TZ) -> DataFrame:
+    """Readings whose band departs from the link's usual band for that local hour and day type.
+
+    The usual band is the mean over all distinct readings (band 1-8) of the
+    same link, local hour and weekday/weekend; groups with fewer than
+    `min_support` readings are not judged.  The per-group profile is a small
+    partial aggregate joined back on its key, so a busy link never gathers its
+    readings in one place.
+    """
+    rows = (speed_readings(log).where(F.col("speed_band").between(1, 8))
+            .select("link_id", "road_name", F.col("ts").alias("logged_at"), "speed_band",
+                    local_hour(F.col("ts"), tz).alias("hour_of_day"),
+                    F.dayofweek(to_local(F.col("ts"), tz)).isin(1, 7).alias("is_weekend")))
+    keys = ["link_id", "hour_of_day", "is_weekend"]
+    profile = (rows.groupBy(*keys).agg(F.avg("speed_band").alias("expected_band"), F.count("*").alias("_n"))
+               .where(F.col("_n") >= min_support)
+               .select(*[F.col(k).alias(f"_{k}") for k in keys], "expected_band"))
+    joined = rows.join(profile, [rows[k].eqNullSafe(profile[f"_{k}"]) for k in keys])
+    dev = F.col("speed_band") - F.col("expected_band")
+    return joined.where(F.abs(dev) >= min_deviation).select(
+        "link_id", "road_name", "logged_at", "hour_of_day", "is_weekend", "speed_band", "expected_band",
+        dev.alias("deviation"))

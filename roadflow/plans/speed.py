@@ -343,3 +343,22 @@ def speed_band_forecast_evaluation(spark: SparkSession, data_dir: str, split_day
     model_mae, baseline_mae, n = forecast_errors(predictions, hist)
     return spark.createDataFrame([(chosen, model_mae, baseline_mae, n)],
                                  "model string, test_mae double, baseline_mae double, test_readings bigint")
+
+
+def link_speed_anomalies(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Readings two or more bands away from their link's usual band for that hour and day type."""
+    return ops.link_speed_anomalies(_log(spark, data_dir), tz=tz)
+
+
+LINK_SPEED_ANOMALIES_SQL = f"""
+WITH r AS (SELECT link_id, road_name, ts AS logged_at, speed_band, CAST(hour({local('ts')}) AS INTEGER) AS hour_of_day,
+                  dayofweek({local('ts')}) IN (0, 6) AS is_weekend
+           FROM ({READINGS}) WHERE speed_band BETWEEN 1 AND 8),
+p AS (SELECT link_id, hour_of_day, is_weekend, avg(speed_band) AS expected_band FROM r GROUP BY ALL
+      HAVING count(*) >= 5)
+SELECT r.link_id, road_name, logged_at, r.hour_of_day, r.is_weekend, speed_band, expected_band,
+       speed_band - expected_band AS deviation
+FROM r JOIN p ON r.link_id IS NOT DISTINCT FROM p.link_id AND r.hour_of_day = p.hour_of_day
+     AND r.is_weekend = p.is_weekend
+WHERE abs(speed_band - expected_band) >= 2
+"""
