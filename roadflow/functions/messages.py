@@ -2,7 +2,7 @@
 
 Incident messages usually start with the local report stamp `(d/M)H:mm`
 (for example `(14/12)9:48 Roadworks on ...`).  The stamp carries no year; the
-year is chosen to put the reported time nearest a reference instant.
+year is chosen to put the reported time nearest an anchor instant.
 """
 
 from __future__ import annotations
@@ -33,12 +33,12 @@ def incident_body(message: Column) -> Column:
     return F.trim(F.regexp_replace(message, STAMP_PATTERN, ""))
 
 
-def reported_wall_time(date_text: Column, time_text: Column, reference_local: Column,
+def reported_wall_time(date_text: Column, time_text: Column, anchor_local: Column,
                        year: int | None = None) -> Column:
     """Local report time (TIMESTAMP_NTZ) from `d/M` and `H:mm` texts.
 
-    The year is whichever of the reference's local year minus one, itself and
-    plus one puts the result nearest `reference_local`, or `year` when given.
+    The year is whichever of the anchor's local year minus one, itself and
+    plus one puts the result nearest `anchor_local`, or `year` when given.
     Empty texts or an impossible date (31/2) give null.
     """
     day = F.regexp_extract(date_text, r"^(\d+)/", 1).try_cast("int")
@@ -47,8 +47,8 @@ def reported_wall_time(date_text: Column, time_text: Column, reference_local: Co
     minute = F.regexp_extract(time_text, r":(\d+)$", 1).try_cast("int")
     if year is not None:
         return F.try_make_timestamp_ntz(F.lit(year), month, day, hour, minute, F.lit(0))
-    year = F.year(reference_local)
-    ref_us = F.unix_micros(reference_local.cast("timestamp"))
+    year = F.year(anchor_local)
+    ref_us = F.unix_micros(anchor_local.cast("timestamp"))
     options = []
     for shift in (-1, 0, 1):
         cand = F.try_make_timestamp_ntz(year + F.lit(shift), month, day, hour, minute, F.lit(0))
@@ -57,9 +57,9 @@ def reported_wall_time(date_text: Column, time_text: Column, reference_local: Co
     return F.array_min(F.array(*options)).getField("t")
 
 
-def occurred_at(message: Column, reference: Column, tz: str = DEFAULT_TZ, year: int | None = None) -> Column:
-    """Reported local time of an incident message, relative to instant `reference` (or in `year`)."""
-    return reported_wall_time(incident_date(message), incident_time(message), to_local(reference, tz), year)
+def occurred_at(message: Column, anchor: Column, tz: str = DEFAULT_TZ, year: int | None = None) -> Column:
+    """Reported local time of an incident message, relative to instant `anchor` (or in `year`)."""
+    return reported_wall_time(incident_date(message), incident_time(message), to_local(anchor, tz), year)
 
 
 def split_incident_message(message: Column) -> Column:
