@@ -1,10 +1,9 @@
 """Queries without reference SQL, checked against brute force or exact counts."""
 
-import math
-
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from roadflow.operators import speed as speed_ops
 from roadflow.plans import spatial, speed
 from roadflow.sources.tables import read_table
 
@@ -69,8 +68,36 @@ def test_quantiles_within_rank_tolerance(spark):
 
 
 def test_road_components_brute_force(spark):
-    out = spatial.road_network_components(spark, data_dir("sf0.001")).collect()
-    latest = {r.link_id: r for r in speed.latest_per_link(spark, data_dir("sf0.001")).collect()}
-    assert len({r.link_id for r in out}) == len(out)
-    assert all(r.component_id <= r.link_id for r in out)
-    assert math.isfinite(len(latest))
+    out = {r.link_id: (r.component_id, r.component_size)
+           for r in spatial.road_network_components(spark, data_dir("odd")).collect()}
+    latest = speed_ops.latest_per_link_all_roads(read_table(spark, data_dir("odd"), "speedband_log")).collect()
+    links = {}
+    for r in latest:
+        coords = (r.slat, r.slon, r.elat, r.elon)
+        if r.link_id is None or any(c is None or c == 0 for c in coords):
+            continue
+        links[r.link_id] = {(_half_up(r.slat), _half_up(r.slon)), (_half_up(r.elat), _half_up(r.elon))}
+    comp = _components(set(links), lambda a, b: bool(links[a] & links[b]))
+    sizes = {}
+    for root in comp.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    assert out == {link: (comp[link], sizes[comp[link]]) for link in links}
+
+
+def _half_up(x: float) -> float:
+    from decimal import ROUND_HALF_UP, Decimal
+    return float(Decimal(repr(x)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows = spatial.sign_incident_counts(spark, data_dir("sf0.001")).collect()
+            rows += speed.jam_onsets_per_link(spark, data_dir("sf0.001")).collect()
+            results.append(sorted(map(str, rows)))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
