@@ -135,6 +135,20 @@ def incident_durations(log: DataFrame, tz: str = DEFAULT_TZ, poll_seconds: int =
         minutes(F.col("first_seen"), occ_instant).alias("report_delay_minutes"))
 
 
+def approx_daily_distinct_incidents(log: DataFrame, tz: str = DEFAULT_TZ, lg_nom_entries: int = 14) -> DataFrame:
+    """Per local date of archiving: exact row count and a Theta-sketch estimate of distinct incidents.
+
+    The incident key is hashed with explicit null markers (so a null field is
+    a value of its own); the sketch is exact up to 2**lg_nom_entries distinct
+    keys per day and merges map-side, so the shuffle carries one sketch per
+    day and partition.
+    """
+    key = F.xxhash64(*[x for c in INCIDENT_KEY for x in (F.col(c), F.col(c).isNull())])
+    return (incident_rows(log).groupBy(F.to_date(to_local(F.col("ts"), tz)).alias("local_date"))
+            .agg(F.count("*").alias("records"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg(key, lg_nom_entries)).alias("approx_incidents")))
+
+
 def minutes(a, b):
     """(a - b) in minutes as double, for two instants."""
     return (F.unix_micros(a) - F.unix_micros(b)) / F.lit(60_000_000.0)

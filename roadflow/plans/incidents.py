@@ -252,3 +252,15 @@ def incident_clearance_model(spark: SparkSession, data_dir: str, split_day: str
     held_out = data.where(F.col("first_seen") >= split)
     return models.predict_clearance(model, held_out).select(
         "type", "latitude", "longitude", "message", "first_seen", "minutes_on_feed", "predicted_minutes", "basis")
+
+
+def approx_daily_distinct_incidents(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Approximate number of distinct incidents archived per local day."""
+    return ops.approx_daily_distinct_incidents(_log(spark, data_dir), tz)
+
+
+APPROX_DAILY_DISTINCT_INCIDENTS_SQL = f"""
+SELECT CAST({local('ts')} AS DATE) AS local_date, count(*) AS records,
+       count(DISTINCT row(type, latitude, longitude, message)) AS approx_incidents
+FROM (SELECT *, {readable('logged_at')} AS ts FROM incident_log) WHERE ts IS NOT NULL GROUP BY 1
+"""

@@ -72,6 +72,29 @@ def map_markers(spark: SparkSession, data_dir: str, as_of=DASHBOARD_AS_OF,
     return ops.map_markers(incidents, frames, signs, as_of, layers, limit)
 
 
+_FRAMES = """(
+  SELECT c.image AS image_url, c.location.latitude AS latitude, c.location.longitude AS longitude,
+         timezone('UTC', try_cast(i.timestamp AS TIMESTAMPTZ)) AS captured_at
+  FROM (SELECT unnest(items) AS i FROM camera_snapshots) s, unnest(s.i.cameras) AS t(c))"""
+
+
+def _layer(name: str, source: str, t: str, label: str, color: str) -> str:
+    return f"""(SELECT '{name}' AS layer, latitude, longitude, {label} AS label, '{color}' AS color FROM {source}
+  WHERE {t} >= TIMESTAMP '2025-01-05 15:59:59' AND {t} <= TIMESTAMP '2025-01-06 15:59:59'
+    AND latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0 AND longitude <> 0
+  ORDER BY {t} DESC, latitude NULLS LAST, longitude NULLS LAST, label NULLS LAST LIMIT 500)"""
+
+
+MAP_MARKERS_SQL = f"""
+WITH {INCIDENTS_CTE},
+s AS (SELECT DISTINCT * FROM (SELECT *, {readable('logged_at')} AS ts FROM sign_log)
+      WHERE ts IS NOT NULL AND message IS NOT NULL AND message <> '')
+{_layer('incidents', 'incidents', 'ingested_at', 'message', 'red')}
+UNION ALL {_layer('images', _FRAMES, 'captured_at', 'image_url', 'purple')}
+UNION ALL {_layer('vms', 's', 'ts', 'message', 'orange')}
+"""
+
+
 def incident_location_clusters(spark: SparkSession, data_dir: str, degrees: float = 0.0005) -> DataFrame:
     """Incident locations grouped into clusters of chained nearby points."""
     ensure_utc(spark)

@@ -107,6 +107,14 @@ def profile_as_of(spark: SparkSession, data_dir: str, as_of=PROFILE_LOOKUP_AS_OF
                       "speedband_description", "recorded_at")
 
 
+PROFILE_AS_OF_SQL = f"""
+WITH v AS ({CONGESTION_PROFILE_BACKFILL_SQL})
+SELECT road_name, hour_of_day, average_speedband, rounded_speedband, speedband_description, recorded_at
+FROM v WHERE recorded_at <= TIMESTAMP '2025-01-01 12:00:00'
+QUALIFY row_number() OVER (PARTITION BY road_name, hour_of_day ORDER BY recorded_at DESC) = 1
+"""
+
+
 def order_by_severity(spark: SparkSession, data_dir: str, as_of=NIGHTLY_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """The nightly profile sorted by severity with a marker colour per level."""
     return ops.order_by_severity(ops.congestion_profile(_log(spark, data_dir, required=("logged_at",)), as_of, tz))
