@@ -49,8 +49,11 @@ def sign_message_periods(log: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     day's first and last run unless the day has a single run.  A running sum
     of breaks numbers the merged runs.
     """
-    rows = (sign_rows(log, distinct=True)
-            .select("equipment_id", "ts", "message", F.to_date(to_local(F.col("ts"), tz)).alias("day")))
+    # One shuffle by (sign, day) serves both the dedup of replayed lines and the windows.
+    raw = sign_rows(log)
+    rows = (raw.withColumn("day", F.to_date(to_local(F.col("ts"), tz)))
+            .repartition("equipment_id", "day").distinct()
+            .select("equipment_id", "ts", "message", "day"))
     w = Window.partitionBy("equipment_id", "day").orderBy(F.col("ts"), F.col("message").asc_nulls_first())
     prev_exists = F.lag(F.lit(1)).over(w).isNotNull()
     starts = rows.withColumn(

@@ -314,8 +314,12 @@ def jam_onsets_per_link(log: DataFrame, below: int = 3, tz: str = DEFAULT_TZ) ->
     reading of each day is then paired with the last reading of the link's
     previous day through a small per-(link, day) edge table.
     """
-    rows = (speed_readings(log).where(F.col("speed_band").isNotNull())
-            .select("link_id", "ts", "speed_band", local_date(F.col("ts"), tz).alias("day")))
+    # One shuffle by (link, day) serves the dedup of replayed lines and the window below:
+    # hash partitioning on a subset of the distinct keys already clusters equal rows.
+    raw = speed_readings(log, distinct=False).where(F.col("speed_band").isNotNull())
+    rows = (raw.select(*RAW_COLUMNS, "ts", local_date(F.col("ts"), tz).alias("day"))
+            .repartition("link_id", "day").distinct()
+            .select("link_id", "ts", "speed_band", "day"))
     w = Window.partitionBy("link_id", "day").orderBy("ts", "speed_band")
     inday = rows.select("link_id", "day", "ts", "speed_band",
                         F.lag("ts").over(w).alias("prev_ts"), F.lag("speed_band").over(w).alias("prev_band"))
