@@ -8,12 +8,6 @@ from roadflow.session import build_session
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def spark():

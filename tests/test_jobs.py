@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from testdata import data_dir
 from roadflow.plans import history, incidents, maintenance, speed
 from roadflow.sources.tables import read_table
 

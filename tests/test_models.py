@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from testdata import data_dir
 from roadflow.plans import incidents, speed
 
 

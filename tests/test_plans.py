@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from testdata import data_dir
 from roadflow.plans import history, incidents, maintenance, roadside, spatial, speed
 
 QUERIES = [speed.jam_summary, speed.latest_per_road, speed.heat_points, speed.jam_onsets_per_link,

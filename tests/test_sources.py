@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from testdata import data_dir
 from roadflow.operators.common import filter_by_age
 from roadflow.operators.speed import prepare_speed_history
 from roadflow.schemas import INCIDENT_WIRE, VEHICLE_ENGINES

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from testdata import data_dir
 from roadflow.operators import speed as speed_ops
 from roadflow.plans import spatial, speed
 from roadflow.sources.tables import read_table
