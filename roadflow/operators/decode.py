@@ -27,6 +27,11 @@ def route_topic(envelope: DataFrame, topic: str) -> DataFrame:
     return envelope.where(F.col("topic") == F.lit(topic))
 
 
+def _carried(envelope: DataFrame) -> list[str]:
+    """Envelope columns carried through decoding: the offset and, from Kafka, its partition."""
+    return ["seq"] + [c for c in ("partition",) if c in envelope.columns]
+
+
 def _payload(schema) -> Column:
     """Parsed payload; anything but one complete JSON object decodes to all-null fields."""
     return F.when(F.json_object_keys(F.col("value")).isNotNull(),
@@ -42,11 +47,11 @@ def decode_incidents(envelope: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Incident records with the message split into report date, time and body."""
     p = _payload(INCIDENT_WIRE)
     rows = route_topic(envelope, TOPIC_INCIDENTS).select(
-        "seq", p.getField("Type").alias("type"), p.getField("Latitude").alias("latitude"),
+        *_carried(envelope), p.getField("Type").alias("type"), p.getField("Latitude").alias("latitude"),
         p.getField("Longitude").alias("longitude"), p.getField("Message").alias("message"),
         trunc_seconds(F.col("arrived_at")).alias("ingested_at"))
     return rows.select(
-        "seq", "type", "latitude", "longitude", "message",
+        *_carried(envelope), "type", "latitude", "longitude", "message",
         incident_date(F.col("message")).alias("incident_date"),
         incident_time(F.col("message")).alias("incident_time"),
         incident_body(F.col("message")).alias("incident_message"),
@@ -59,7 +64,7 @@ def decode_speed_bands(envelope: DataFrame) -> DataFrame:
     """Speed band records with speeds as whole km/h and coordinates as degrees."""
     p = _payload(SPEED_BAND_WIRE)
     return route_topic(envelope, TOPIC_SPEED_BANDS).select(
-        "seq",
+        *_carried(envelope),
         p.getField("LinkID").alias("link_id"),
         p.getField("RoadName").alias("road_name"),
         p.getField("RoadCategory").alias("road_category"),
@@ -77,7 +82,7 @@ def decode_cameras(envelope: DataFrame) -> DataFrame:
     """Camera frame records; only complete ones (all five fields present) are kept."""
     p = _payload(IMAGE_WIRE)
     fields = ["camera_id", "image_url", "latitude", "longitude", "img_timestamp"]
-    rows = route_topic(envelope, TOPIC_IMAGES).select("seq", *[p.getField(f).alias(f) for f in fields])
+    rows = route_topic(envelope, TOPIC_IMAGES).select(*_carried(envelope), *[p.getField(f).alias(f) for f in fields])
     return (rows.na.drop(how="any", subset=fields)
             .withColumn("captured_at", F.col("img_timestamp").try_cast("timestamp")))
 
@@ -86,7 +91,7 @@ def decode_signs(envelope: DataFrame) -> DataFrame:
     """Sign messages; null and empty messages are dropped, whitespace-only ones kept."""
     p = _payload(SIGN_WIRE)
     rows = route_topic(envelope, TOPIC_SIGNS).select(
-        "seq", p.getField("EquipmentID").alias("equipment_id"), p.getField("Latitude").alias("latitude"),
+        *_carried(envelope), p.getField("EquipmentID").alias("equipment_id"), p.getField("Latitude").alias("latitude"),
         p.getField("Longitude").alias("longitude"), p.getField("Message").alias("message"),
         trunc_seconds(F.col("arrived_at")).alias("ingested_at"))
     return rows.where(F.col("message").isNotNull() & (F.col("message") != F.lit("")))

@@ -22,6 +22,9 @@ def read_feed(spark: SparkSession, source: str = "parquet", path: str | None = N
 
     source='kafka' subscribes to `topics` (options carry
     `kafka.bootstrap.servers`, and `startingOffsets` defaults to 'latest');
+    Kafka offsets order one partition only, so its `partition` is kept and
+    deduplication compares offsets within a partition (records are published
+    keyed by entity, see `publish_records`);
     source='parquet' reads a stored envelope at `path`.  With stream=True the
     result is a streaming DataFrame; `maxFilesPerTrigger` etc. pass through
     `options`.
@@ -34,7 +37,7 @@ def read_feed(spark: SparkSession, source: str = "parquet", path: str | None = N
         raw = reader.format("kafka").options(**options).load()
         return raw.select(F.col("offset").alias("seq"), "topic",
                           F.col("value").cast("string").alias("value"),
-                          F.col("timestamp").alias("arrived_at"))
+                          F.col("timestamp").alias("arrived_at"), "partition")
     if source == "parquet":
         if path is None:
             raise ValueError("path is required for a parquet feed")

@@ -50,13 +50,15 @@ def first_sighting(stream: DataFrame, keys: list[str], bucket_seconds: int | Non
     if bucket_seconds is not None:
         stream = stream.withWatermark(time_col, LATENESS)
         group.append(F.window(time_col, f"{bucket_seconds} seconds").alias("_bucket"))
+    # Offsets are comparable within one source partition; a stored feed is one partition.
+    part = F.min("partition") if "partition" in cols else F.lit(0)
     agg = stream.groupBy(*group).agg(F.min("seq").alias("_min_seq"), F.max("seq").alias("_max_seq"),
-                                     F.min_by(record, F.col("seq")).alias("_first"))
+                                     part.alias("_part"), F.min_by(record, F.col("seq")).alias("_first"))
     return FirstSighting(agg, cols)
 
 
-def _high_water(spark, progress: str, epoch: int):
-    """Highest offset committed by epochs before `epoch` (each epoch stores the running maximum)."""
+def _high_water(spark, progress: str, epoch: int) -> DataFrame | None:
+    """Highest offset per source partition committed by epochs before `epoch` (running maxima)."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(progress)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
@@ -65,15 +67,17 @@ def _high_water(spark, progress: str, epoch: int):
     earlier = sorted(n for n in earlier if n.startswith("e=") and int(n[2:]) < epoch)
     if not earlier:
         return None
-    return spark.read.parquet(f"{progress}/{earlier[-1]}").first()["max_seq"]
+    return spark.read.parquet(f"{progress}/{earlier[-1]}")
 
 
 def write_first_sightings(dedup: FirstSighting, target: str, checkpoint: str,
                           trigger: dict | None = None, on_fresh=None) -> StreamingQuery:
     """Append each key's first sighting to `target` (one folder per epoch, replay-safe).
 
-    `on_fresh(rows, epoch)`, when given, receives each epoch's new rows (read
-    back from their epoch folder) to maintain downstream results.
+    A key is new when its lowest offset lies above the highest offset of its
+    source partition in all earlier epochs.  `on_fresh(rows, epoch)`, when
+    given, receives each epoch's new rows (read back from their folder) to
+    maintain downstream results.
     """
     progress = f"{checkpoint}/high_water"
 
@@ -81,17 +85,27 @@ def write_first_sightings(dedup: FirstSighting, target: str, checkpoint: str,
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            top = batch.agg(F.max("_max_seq").alias("m")).first()["m"]
-            if top is None:
+            tops = batch.groupBy("_part").agg(F.max("_max_seq").alias("max_seq")).collect()
+            if not tops:
                 return
             prev = _high_water(spark, progress, epoch)
-            fresh = batch if prev is None else batch.where(F.col("_min_seq") > F.lit(prev))
+            if prev is None:
+                fresh = batch
+                marks = tops
+            else:
+                # one row per source partition: a small, bounded side
+                hw = F.broadcast(prev.select(F.col("part").alias("_hw_part"), F.col("max_seq").alias("_hw")))
+                fresh = (batch.join(hw, batch["_part"] == hw["_hw_part"], "left")
+                         .where(F.col("_hw").isNull() | (F.col("_min_seq") > F.col("_hw"))))
+                merged = {r["part"]: r["max_seq"] for r in prev.collect()}
+                for r in tops:
+                    merged[r["_part"]] = max(r["max_seq"], merged.get(r["_part"], r["max_seq"]))
+                marks = [(k, v) for k, v in merged.items()]
             (fresh.select("_first.*").select(*dedup.columns)
              .write.mode("overwrite").parquet(f"{target}/epoch={epoch:012d}"))
             if on_fresh is not None:
                 on_fresh(spark.read.parquet(f"{target}/epoch={epoch:012d}"), epoch)
-            mark = top if prev is None else max(top, prev)
-            (spark.createDataFrame([(mark, epoch)], "max_seq bigint, epoch bigint")
+            (spark.createDataFrame([tuple(m) for m in marks], "part bigint, max_seq bigint")
              .coalesce(1).write.mode("overwrite").parquet(f"{progress}/e={epoch:012d}"))
         finally:
             batch.unpersist()

@@ -131,3 +131,27 @@ def test_running_totals_survive_splits_and_restarts(spark, scratch):
     pcols = ["road_name", "hour_of_day", "rounded_speedband", "speedband_description"]
     assert _rows(aggregates.profile_result(prof.latest(spark, "")), pcols) == \
         _rows(aggregates.profile_by_hour(bands), pcols)
+
+
+def test_offsets_compare_within_their_partition(spark, scratch):
+    # a made-up two-partition feed: offsets restart in each partition, keys stay in one partition
+    base = "2025-01-01 00:00:{:02d}"
+    rows = []
+    for part, link in ((0, "L0"), (1, "L1")):
+        for off in range(3):
+            value = ('{"LinkID": "%s", "RoadName": "R", "SpeedBand": %d, "MinimumSpeed": "10", '
+                     '"MaximumSpeed": "19"}' % (link, off + 1))
+            rows.append((off, "traffic_speedbands", value, base.format(off), part))
+    first = [r for r in rows if r[0] < 2]
+    later = [r for r in rows if r[0] >= 2]
+    schema = "seq bigint, topic string, value string, arrived_at string, partition int"
+    src = os.path.join(scratch, "src")
+    targets = ingest.IngestTargets(os.path.join(scratch, "out"))
+    for i, chunk in enumerate((first, later)):
+        (spark.createDataFrame(chunk, schema).withColumn("arrived_at", F.col("arrived_at").cast("timestamp"))
+         .coalesce(1).write.parquet(os.path.join(src, f"b{i}")))
+        env = spark.readStream.schema("seq bigint, topic string, value string, arrived_at timestamp, partition int") \
+            .parquet(os.path.join(src, "*"))
+        ingest.await_all(ingest.run_ingest(env, targets, only=("speed_bands",), period_seconds=None))
+    got = sorted((r.link_id, r.seq, r.speed_band) for r in ingest.read_serving_table(spark, targets.table("speed_bands")).collect())
+    assert got == [("L0", 0, 1), ("L1", 0, 1)]
