@@ -7,7 +7,7 @@ year is chosen to put the reported time nearest an anchor instant.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow import DEFAULT_TZ
@@ -62,6 +62,38 @@ def occurred_at(message: Column, anchor: Column, tz: str = DEFAULT_TZ, year: int
     return reported_wall_time(incident_date(message), incident_time(message), to_local(anchor, tz), year)
 
 
+def with_report_time(df: DataFrame, message: str, anchor: Column, name: str = "occurred_at",
+                     tz: str = DEFAULT_TZ, year: int | None = None) -> DataFrame:
+    """`df` plus column `name`: the report time of `message` relative to instant `anchor`.
+
+    Same result as `occurred_at`, but the parsed parts are staged as columns
+    in separate projections, so each regular expression runs once per row
+    (Spark does not share subexpressions across conditional branches, and
+    does not merge projections that would repeat non-trivial expressions).
+    """
+    cols = df.columns
+    msg = F.col(message)
+    parts = df.select("*", incident_date(msg).alias("_rt_d"), incident_time(msg).alias("_rt_t"),
+                      to_local(anchor, tz).alias("_rt_ref"))
+    nums = parts.select(
+        "*",
+        F.regexp_extract("_rt_d", r"^(\d+)/", 1).try_cast("int").alias("_rt_day"),
+        F.regexp_extract("_rt_d", r"/(\d+)$", 1).try_cast("int").alias("_rt_month"),
+        F.regexp_extract("_rt_t", r"^(\d+):", 1).try_cast("int").alias("_rt_hour"),
+        F.regexp_extract("_rt_t", r":(\d+)$", 1).try_cast("int").alias("_rt_min"))
+    shifts = (0,) if year is not None else (-1, 0, 1)
+    base_year = F.lit(year) if year is not None else F.year("_rt_ref")
+    cands = nums.select("*", *[F.try_make_timestamp_ntz(base_year + F.lit(k), F.col("_rt_month"), F.col("_rt_day"),
+                                                        F.col("_rt_hour"), F.col("_rt_min"), F.lit(0)).alias(f"_rt_c{i}")
+                               for i, k in enumerate(shifts)])
+    ref_us = F.unix_micros(F.col("_rt_ref").cast("timestamp"))
+    options = [F.when(F.col(f"_rt_c{i}").isNotNull(),
+                      F.struct(F.abs(F.unix_micros(F.col(f"_rt_c{i}").cast("timestamp")) - ref_us).alias("d"),
+                               F.col(f"_rt_c{i}").alias("t")))
+               for i in range(len(shifts))]
+    return cands.select(*cols, F.array_min(F.array(*options)).getField("t").alias(name))
+
+
 def split_incident_message(message: Column) -> Column:
     """Struct of (incident_date, incident_time, incident_message); '' when a part is absent, null for null."""
     return F.struct(incident_date(message).alias("incident_date"), incident_time(message).alias("incident_time"),

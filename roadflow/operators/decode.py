@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow import DEFAULT_TZ
-from roadflow.functions.messages import incident_body, incident_date, incident_time, reported_wall_time
+from roadflow.functions.messages import incident_body, incident_date, incident_time, with_report_time
 from roadflow.functions.numeric import degrees_from_text, speed_from_text
-from roadflow.functions.timefns import epoch_bucket, to_local, trunc_seconds
+from roadflow.functions.timefns import epoch_bucket, trunc_seconds
 from roadflow.operators.common import first_by_seq
 from roadflow.schemas import (IMAGE_WIRE, INCIDENT_WIRE, SIGN_WIRE, SPEED_BAND_WIRE, TOPIC_IMAGES,
                               TOPIC_INCIDENTS, TOPIC_SIGNS, TOPIC_SPEED_BANDS, WIRE_SCHEMAS)
@@ -50,14 +50,13 @@ def decode_incidents(envelope: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         *_carried(envelope), p.getField("Type").alias("type"), p.getField("Latitude").alias("latitude"),
         p.getField("Longitude").alias("longitude"), p.getField("Message").alias("message"),
         trunc_seconds(F.col("arrived_at")).alias("ingested_at"))
-    return rows.select(
+    split = rows.select(
         *_carried(envelope), "type", "latitude", "longitude", "message",
         incident_date(F.col("message")).alias("incident_date"),
         incident_time(F.col("message")).alias("incident_time"),
         incident_body(F.col("message")).alias("incident_message"),
-        "ingested_at",
-        reported_wall_time(incident_date(F.col("message")), incident_time(F.col("message")),
-                           to_local(F.col("ingested_at"), tz)).alias("occurred_at"))
+        "ingested_at")
+    return with_report_time(split, "message", F.col("ingested_at"), "occurred_at", tz)
 
 
 def decode_speed_bands(envelope: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow import DEFAULT_TZ
-from roadflow.functions.messages import incident_body, incident_date, incident_time, occurred_at
+from roadflow.functions.messages import incident_body, incident_date, incident_time, with_report_time
 from roadflow.functions.timefns import (as_instant, local_day_bounds, local_day_of, local_month_bounds,
                                         parse_stamp, stamp_text_range, to_local, trunc_seconds, ts_lit)
 from roadflow.operators.common import asc_last, ranked
@@ -38,9 +38,8 @@ def distinct_incidents(log: DataFrame, tz: str = DEFAULT_TZ, year: int | None =
     fixes the report year instead of choosing the one nearest the sighting.
     """
     first = incident_rows(log).groupBy(*INCIDENT_KEY).agg(F.min("ts").alias("first_ts"))
-    ingested = trunc_seconds(F.col("first_ts"))
-    return first.select(*INCIDENT_KEY, ingested.alias("ingested_at"),
-                        occurred_at(F.col("message"), ingested, tz, year).alias("occurred_at"))
+    incidents = first.select(*INCIDENT_KEY, trunc_seconds(F.col("first_ts")).alias("ingested_at"))
+    return with_report_time(incidents, "message", F.col("ingested_at"), "occurred_at", tz, year)
 
 
 def with_message_parts(incidents: DataFrame) -> DataFrame:
@@ -52,13 +51,11 @@ def with_message_parts(incidents: DataFrame) -> DataFrame:
 
 def split_incident_messages(log: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Every archive row with its message split and its local report time."""
-    ts = parse_stamp(F.col("logged_at"))
-    return log.select(
-        "logged_at", "message",
-        incident_date(F.col("message")).alias("incident_date"),
-        incident_time(F.col("message")).alias("incident_time"),
-        incident_body(F.col("message")).alias("incident_message"),
-        occurred_at(F.col("message"), ts, tz).alias("occurred_at"))
+    rows = log.select("logged_at", "message",
+                      incident_date(F.col("message")).alias("incident_date"),
+                      incident_time(F.col("message")).alias("incident_time"),
+                      incident_body(F.col("message")).alias("incident_message"))
+    return with_report_time(rows, "message", parse_stamp(F.col("logged_at")), "occurred_at", tz)
 
 
 def _local_midnights(as_of, tz: str) -> tuple[datetime, datetime]:
@@ -67,10 +64,19 @@ def _local_midnights(as_of, tz: str) -> tuple[datetime, datetime]:
 
 
 def incidents_today(incidents: DataFrame, as_of, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Incidents whose reported local date is the local date of `as_of`."""
+    """Incidents whose reported local date is the local date of `as_of`.
+
+    The report date's day and month must be the day's, so that cheap test on
+    the message text runs first and the full report-time expression only on
+    the few rows that pass it.
+    """
     start, end = _local_midnights(as_of, tz)
+    date_text = incident_date(F.col("message"))
+    same_day = ((F.regexp_extract(date_text, r"^(\d+)/", 1).try_cast("int") == F.lit(start.day))
+                & (F.regexp_extract(date_text, r"/(\d+)$", 1).try_cast("int") == F.lit(start.month)))
     occ = F.col("occurred_at")
-    return incidents.where((occ >= F.lit(start).cast("timestamp_ntz")) & (occ < F.lit(end).cast("timestamp_ntz")))
+    return incidents.where(same_day & (occ >= F.lit(start).cast("timestamp_ntz"))
+                           & (occ < F.lit(end).cast("timestamp_ntz")))
 
 
 def incident_count_today(incidents: DataFrame, as_of, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -127,8 +133,8 @@ def incident_durations(log: DataFrame, tz: str = DEFAULT_TZ, poll_seconds: int =
     per_inc = per_poll.groupBy(*INCIDENT_KEY).agg(
         F.min("a").alias("first_seen"), F.max("b").alias("last_seen"),
         F.sum("c").alias("sightings"), F.count("*").alias("polls"))
-    occ = occurred_at(F.col("message"), trunc_seconds(F.col("first_seen")), tz)
-    occ_instant = F.convert_timezone(F.lit(tz), F.lit("UTC"), occ).cast("timestamp")
+    per_inc = with_report_time(per_inc, "message", trunc_seconds(F.col("first_seen")), "_occ", tz)
+    occ_instant = F.convert_timezone(F.lit(tz), F.lit("UTC"), F.col("_occ")).cast("timestamp")
     return per_inc.select(
         *INCIDENT_KEY, "first_seen", "last_seen", "sightings", "polls",
         minutes(F.col("last_seen"), F.col("first_seen")).alias("minutes_on_feed"),
