@@ -12,9 +12,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "roadflow", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or get) a session with the settings roadflow jobs rely on."""
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
+    """Create (or get) a session with the settings roadflow jobs rely on.
+
+    Streaming dedup state grows with the number of distinct keys, so the
+    RocksDB state store (off-heap, spills to local disk, checkpoints
+    incrementally) is the default; `rocksdb_state=False` keeps Spark's
+    in-memory store.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,6 +36,8 @@ def build_session(app_name: str = "roadflow", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     spark = builder.getOrCreate()
     ensure_utc(spark)
     return spark
