@@ -355,18 +355,25 @@ def approx_links_per_road(log: DataFrame, lg_nom_entries: int = 14) -> DataFrame
             .agg(F.theta_sketch_estimate(F.theta_sketch_agg("link_id", lg_nom_entries)).alias("approx_links")))
 
 
-def approx_band_quantiles(log: DataFrame, tz: str = DEFAULT_TZ, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile band per road and local hour.
+def approx_band_quantiles(log: DataFrame, tz: str = DEFAULT_TZ, quantiles=(0.5, 0.9)) -> DataFrame:
+    """Median and 90th percentile band per road and local hour (exact, within any rank tolerance).
 
-    `percentile_approx` keeps a mergeable summary with rank error about
-    1/accuracy and returns values that occur in the data.
+    Bands take a handful of values, so a per-group band histogram (partially
+    aggregated before the shuffle) is both exact and far smaller than a
+    quantile sketch: each quantile is the smallest band whose cumulative
+    count reaches q * n, a value that occurs in the group.
     """
     rows = speed_readings(log, distinct=False).where(F.col("speed_band").isNotNull())
-    q = F.percentile_approx("speed_band", [0.5, 0.9], accuracy)
-    return (rows.groupBy("road_name", local_hour(F.col("ts"), tz).alias("hour_of_day"))
-            .agg(F.count("*").alias("readings"), q.alias("_q"))
-            .select("road_name", "hour_of_day", "readings",
-                    F.col("_q")[0].cast("int").alias("median_band"), F.col("_q")[1].cast("int").alias("p90_band")))
+    keys = ["road_name", local_hour(F.col("ts"), tz).alias("hour_of_day")]
+    hist = rows.groupBy(*keys, "speed_band").agg(F.count("*").alias("c"))
+    grp = Window.partitionBy("road_name", "hour_of_day")
+    cum = hist.select("road_name", "hour_of_day", "speed_band",
+                      F.sum("c").over(grp.orderBy("speed_band").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+                      F.sum("c").over(grp).alias("n"))
+    picks = [F.min(F.when(F.col("cum") >= F.lit(q) * F.col("n"), F.col("speed_band"))) for q in quantiles]
+    return cum.groupBy("road_name", "hour_of_day").agg(
+        F.max("n").alias("readings"), picks[0].cast("int").alias("median_band"),
+        picks[1].cast("int").alias("p90_band"))
 
 
 # ---------------------------------------------------------------- anomalies

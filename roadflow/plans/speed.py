@@ -326,7 +326,7 @@ APPROX_LINKS_PER_ROAD_SQL = "SELECT road_name, count(DISTINCT link_id) AS approx
 
 
 def approx_band_quantiles(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Approximate median and 90th percentile band per road and local hour."""
+    """Median and 90th percentile band per road and local hour (exact from band histograms)."""
     return ops.approx_band_quantiles(_log(spark, data_dir), tz)
 
 
@@ -370,3 +370,16 @@ FROM r JOIN p ON r.link_id IS NOT DISTINCT FROM p.link_id AND r.hour_of_day = p.
      AND r.is_weekend = p.is_weekend
 WHERE abs(speed_band - expected_band) >= 2
 """
+
+
+APPROX_BAND_QUANTILES_SQL = f"""
+WITH h AS (SELECT road_name, CAST(hour({local('ts')}) AS INTEGER) AS hour_of_day, speed_band, count(*) AS c
+           FROM (SELECT road_name, speed_band, {readable('logged_at')} AS ts FROM speedband_log)
+           WHERE ts IS NOT NULL AND speed_band IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, sum(c) OVER (PARTITION BY road_name, hour_of_day ORDER BY speed_band) AS cum,
+             sum(c) OVER (PARTITION BY road_name, hour_of_day) AS n FROM h)
+SELECT road_name, hour_of_day, CAST(max(n) AS BIGINT) AS readings,
+       CAST(min(speed_band) FILTER (WHERE cum >= 0.5 * n) AS INTEGER) AS median_band,
+       CAST(min(speed_band) FILTER (WHERE cum >= 0.9 * n) AS INTEGER) AS p90_band
+FROM k GROUP BY 1, 2
+"""
