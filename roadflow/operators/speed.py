@@ -291,19 +291,23 @@ def heat_points(log: DataFrame, n: int = 10) -> DataFrame:
 def link_geometry_conflicts(log: DataFrame) -> DataFrame:
     """Links whose road, category or geometry texts vary between readings.
 
-    Distinct values per column are gathered with `collect_set` after a
-    map-side partial aggregation, so a busy link contributes only its few
-    distinct values to the shuffle; a null counts as one more value.
+    Exact distinct counts without per-key collections: every reading is
+    unfolded into (link, column, value) triples, distinct triples are counted
+    per (link, column) - both steps aggregate map-side - and the six counts are
+    pivoted back.  A null is one more value.
     """
     cols = [("road_name", "road_names"), ("road_category", "road_categories"), ("start_lon", "start_lons"),
             ("start_lat", "start_lats"), ("end_lon", "end_lons"), ("end_lat", "end_lats")]
-    aggs = [(F.size(F.collect_set(c)) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).cast("long").alias(a)
-            for c, a in cols]
-    per_link = log.where(F.col("link_id").isNotNull()).groupBy("link_id").agg(*aggs)
+    triples = log.where(F.col("link_id").isNotNull()).select(
+        "link_id", F.explode(F.array(*[F.struct(F.lit(out).alias("col"), F.col(c).alias("val"))
+                                       for c, out in cols])).alias("t"))
+    distinct_vals = triples.select("link_id", "t.col", "t.val").distinct()
+    counts = (distinct_vals.groupBy("link_id").pivot("col", [out for _, out in cols])
+              .agg(F.count(F.lit(1))))
     cond = None
-    for _, a in cols:
-        cond = (F.col(a) > 1) if cond is None else (cond | (F.col(a) > 1))
-    return per_link.where(cond)
+    for _, out in cols:
+        cond = (F.col(out) > 1) if cond is None else (cond | (F.col(out) > 1))
+    return counts.where(cond).select("link_id", *[F.col(out).cast("long").alias(out) for _, out in cols])
 
 
 def jam_onsets_per_link(log: DataFrame, below: int = 3, tz: str = DEFAULT_TZ) -> DataFrame:
