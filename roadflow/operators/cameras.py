@@ -56,16 +56,24 @@ def retain_latest_frames(frames: DataFrame) -> DataFrame:
 def camera_outages(snapshots: DataFrame, frames: DataFrame, polls: int) -> DataFrame:
     """Per camera: polls with and without a usable frame and the longest gap between usable ones.
 
-    `polls` is the number of distinct poll times of the snapshot table.
+    `polls` is the number of distinct poll times of the snapshot table.  Gaps
+    are taken inside (camera, day) windows, plus one gap per day boundary from
+    a small per-(camera, day) table of first and last polls, so no task holds
+    a camera's whole history.
     """
     usable = (frames.where(F.col("camera_id").isNotNull() & F.col("image_url").isNotNull()
                            & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-              .select("camera_id", "fetched_at").distinct())
-    w = Window.partitionBy("camera_id").orderBy("fetched_at")
-    gaps = usable.withColumn(
-        "_gap", (F.unix_micros("fetched_at") - F.unix_micros(F.lag("fetched_at").over(w))) / F.lit(60_000_000.0))
-    per_cam = gaps.groupBy("camera_id").agg(F.count("fetched_at").alias("polls_usable"),
-                                            F.max("_gap").alias("longest_gap_minutes"))
+              .select("camera_id", "fetched_at", F.to_date("fetched_at").alias("day")).distinct())
+    minutes = (F.unix_micros("fetched_at") - F.unix_micros(F.lag("fetched_at").over(
+        Window.partitionBy("camera_id", "day").orderBy("fetched_at")))) / F.lit(60_000_000.0)
+    in_day = (usable.withColumn("_gap", minutes).groupBy("camera_id", "day")
+              .agg(F.count("*").alias("_n"), F.max("_gap").alias("_gap"),
+                   F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last")))
+    by_day = Window.partitionBy("camera_id").orderBy("day")
+    across = (F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_day))) / F.lit(60_000_000.0)
+    per_cam = (in_day.withColumn("_cross", across).groupBy("camera_id")
+               .agg(F.sum("_n").alias("polls_usable"),
+                    F.greatest(F.max("_gap"), F.max("_cross")).alias("longest_gap_minutes")))
     seen = frames.where(F.col("camera_id").isNotNull()).select("camera_id").distinct()
     out = seen.join(per_cam, "camera_id", "left")
     usable_polls = F.coalesce(F.col("polls_usable"), F.lit(0)).cast("long")
