@@ -149,3 +149,23 @@ def road_network_components(log: DataFrame, decimals: int = 4) -> DataFrame:
     sizes = comp.groupBy("component").agg(F.count("*").alias("component_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("link_id"),
                                                 F.col("component").alias("component_id"), "component_size")
+
+
+def sign_road_reach(sign_log: DataFrame, log: DataFrame, degrees: float = 0.01) -> DataFrame:
+    """Per sign position, the roads with a link starting within `degrees` of it, and how many links.
+
+    Links take their latest geometry; links with a null or zero start point
+    are left out.  Sign positions and link start points meet through the
+    bucketed box join, never a nested loop.
+    """
+    signs = (sign_log.where(F.col("equipment_id").isNotNull() & F.col("latitude").isNotNull()
+                            & F.col("longitude").isNotNull())
+             .select("equipment_id", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon")).distinct())
+    latest = first_per_group(speed_readings(log, distinct=False), ["link_id"], latest_order())
+    links = (latest.where(F.col("link_id").isNotNull() & F.col("slat").isNotNull() & F.col("slon").isNotNull()
+                          & (F.col("slat") != 0) & (F.col("slon") != 0))
+             .select("link_id", "road_name", F.col("slat").alias("b_lat"), F.col("slon").alias("b_lon")))
+    pairs = box_pairs(signs, links, degrees)
+    return (pairs.groupBy("equipment_id", F.col("a_lat").alias("latitude"), F.col("a_lon").alias("longitude"),
+                          "road_name")
+            .agg(F.count("*").alias("links")))

@@ -8,7 +8,7 @@ from roadflow import DEFAULT_TZ
 from roadflow.operators import spatial as ops
 from roadflow.operators.incidents import distinct_incidents
 from roadflow.operators.signs import shown_messages
-from roadflow.plans.sqlparts import INCIDENTS_CTE, readable, readings_cte
+from roadflow.plans.sqlparts import INCIDENTS_CTE, LATEST_ORDER, readable, readings_cte
 from roadflow.session import ensure_utc
 from roadflow.sources.snapshots import flatten_cameras
 from roadflow.sources.tables import read_table
@@ -105,3 +105,22 @@ def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected pieces of the road network formed by links sharing end points."""
     ensure_utc(spark)
     return ops.road_network_components(read_table(spark, data_dir, "speedband_log"))
+
+
+def sign_road_reach(spark: SparkSession, data_dir: str, degrees: float = 0.01) -> DataFrame:
+    """Per sign position, the roads with a link starting within about a kilometre."""
+    ensure_utc(spark)
+    return ops.sign_road_reach(read_table(spark, data_dir, "sign_log"), read_table(spark, data_dir, "speedband_log"),
+                               degrees)
+
+
+SIGN_ROAD_REACH_SQL = f"""
+WITH {readings_cte().replace("SELECT DISTINCT *", "SELECT *")},
+l AS (SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY link_id ORDER BY {LATEST_ORDER}) = 1),
+k AS (SELECT * FROM l WHERE link_id IS NOT NULL AND slat IS NOT NULL AND slon IS NOT NULL AND slat <> 0 AND slon <> 0),
+s AS (SELECT DISTINCT equipment_id, latitude, longitude FROM sign_log
+      WHERE equipment_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT equipment_id, latitude, longitude, road_name, count(*) AS links
+FROM s JOIN k ON abs(k.slat - s.latitude) <= 0.01e0 AND abs(k.slon - s.longitude) <= 0.01e0
+GROUP BY ALL
+"""
