@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow import DEFAULT_TZ
-from roadflow.functions.timefns import as_instant, local_hour, parse_stamp, to_local, ts_lit
+from roadflow.functions.timefns import local_hour, parse_stamp, to_local, ts_lit
 from roadflow.operators.incidents import INCIDENT_KEY
 
 _ACCURACY = 10000

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadflow import DEFAULT_TZ
 from roadflow.functions.timefns import as_instant, ts_lit
 from roadflow.operators import speed as ops
-from roadflow.plans.sqlparts import LATEST_ORDER, READINGS, deg, label, local, readable, readings_cte
+from roadflow.plans.sqlparts import LATEST_ORDER, READINGS, label, local, readable, readings_cte
 from roadflow.session import ensure_utc, fresh_work_dir
 from roadflow.sources.sinks import append_snapshot
 from roadflow.sources.tables import read_table
