@@ -17,7 +17,8 @@ from roadflow import DEFAULT_TZ
 from roadflow.functions.timefns import local_hour, parse_stamp, to_local, ts_lit
 from roadflow.operators.incidents import INCIDENT_KEY
 
-_ACCURACY = 10000
+# Rank accuracy of the clearance-time medians (relative rank error about 1/_ACCURACY).
+_ACCURACY = 1000
 
 
 def _median(col: str) -> Column:
