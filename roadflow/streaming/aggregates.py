@@ -126,7 +126,9 @@ def new_incident_windows(root: str, lateness_hours: int = 3, tz: str = DEFAULT_T
        windows that end at or before it can gain no more sightings, and those
        that became final in this epoch are emitted, each exactly once.
     Every output goes to an epoch folder written with overwrite, so a replay
-    after a failure rewrites only its own epoch.
+    after a failure rewrites only its own epoch.  "Lower offset" needs one
+    total order, which a stored feed or a single-partition topic gives; with
+    several Kafka partitions run one such stream per partition.
     """
     from roadflow.operators.decode import decode_incidents, dedup_incidents
     from roadflow.operators.quality import prior_max

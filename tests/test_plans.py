@@ -9,7 +9,8 @@ QUERIES = [speed.jam_summary, speed.latest_per_road, speed.heat_points, speed.ja
            speed.link_speed_anomalies, speed.approx_links_per_road, incidents.incident_hotspots,
            incidents.incident_durations, incidents.recent_incidents, roadside.sign_message_periods,
            roadside.camera_outages, spatial.sign_incident_counts, spatial.incidents_near_jams, spatial.map_markers,
-           history.top_makes_by_year, maintenance.archive_duplicate_audit]
+           history.top_makes_by_year, maintenance.archive_duplicate_audit, spatial.sign_road_reach,
+           speed.approx_band_quantiles, speed.link_geometry_conflicts, incidents.approx_daily_distinct_incidents]
 
 
 @pytest.mark.parametrize("fn", QUERIES, ids=lambda f: f.__name__)
