@@ -68,6 +68,16 @@ def population_for(df: DataFrame, vehicle_class: str, column: str, value: str |
     return rows.groupBy("year").agg(F.sum("number").cast("long").alias("total_number")).orderBy("year")
 
 
+def population_for_make(makes: DataFrame, vehicle_class: str, make: str | None = None) -> DataFrame:
+    """Vehicles per year of one exact make (default: the class's largest); fuel splits are summed."""
+    return population_for(makes, vehicle_class, "make", make)
+
+
+def population_for_cc(engines: DataFrame, vehicle_class: str, cc_rating: str | None = None) -> DataFrame:
+    """Vehicles per year of one engine-size class (default: the class's largest)."""
+    return population_for(engines, vehicle_class, "cc_rating", cc_rating)
+
+
 def population_categories(df: DataFrame, vehicle_class: str, column: str) -> DataFrame:
     """Sorted distinct makes or engine-size ratings of a class."""
     return (df.where(F.col("vehicle_class") == F.lit(vehicle_class)).select(F.col(column).alias("category"))

@@ -81,7 +81,7 @@ GROUP BY year ORDER BY year
 def population_for_make(spark: SparkSession, data_dir: str, vehicle_class: str = "cars",
                         make: str | None = None) -> DataFrame:
     """Registered vehicles of one exact make per year (default: the class's largest make)."""
-    return ops.population_for(_t(spark, data_dir, "vehicle_makes"), vehicle_class, "make", make)
+    return ops.population_for_make(_t(spark, data_dir, "vehicle_makes"), vehicle_class, make)
 
 
 POPULATION_FOR_MAKE_SQL = """
@@ -95,7 +95,7 @@ WHERE vehicle_class = 'cars' AND make = (SELECT make FROM pick) GROUP BY year OR
 def population_for_cc(spark: SparkSession, data_dir: str, vehicle_class: str = "cars",
                       cc_rating: str | None = None) -> DataFrame:
     """Registered vehicles of one engine-size class per year (default: the class's largest)."""
-    return ops.population_for(_t(spark, data_dir, "vehicle_engines"), vehicle_class, "cc_rating", cc_rating)
+    return ops.population_for_cc(_t(spark, data_dir, "vehicle_engines"), vehicle_class, cc_rating)
 
 
 POPULATION_FOR_CC_SQL = """
