@@ -314,36 +314,37 @@ def jam_onsets_per_link(log: DataFrame, below: int = 3, tz: str = DEFAULT_TZ) ->
     """Per link: readings, jammed readings, jam onsets and minutes spent jammed.
 
     Consecutive readings are paired within (link, local day) windows, so no
-    single task has to hold the whole history of a busy link; the first
-    reading of each day is then paired with the last reading of the link's
-    previous day through a small per-(link, day) edge table.
+    single task holds the whole history of a busy link.  Each (link, day) is
+    summarised right away (same partitioning, no further shuffle) with its
+    first and last reading; the pair that crosses from one day to the next is
+    then formed in that small per-(link, day) table.
     """
-    # One shuffle by (link, day) serves the dedup of replayed lines and the window below:
-    # hash partitioning on a subset of the distinct keys already clusters equal rows.
+    # One shuffle by (link, day) serves the dedup of replayed lines, the window and the day summary:
+    # hash partitioning on a subset of the grouping keys already clusters equal rows.
     raw = speed_readings(log, distinct=False).where(F.col("speed_band").isNotNull())
     rows = (raw.select(*RAW_COLUMNS, "ts", local_date(F.col("ts"), tz).alias("day"))
             .repartition("link_id", "day").distinct()
             .select("link_id", "ts", "speed_band", "day"))
     w = Window.partitionBy("link_id", "day").orderBy("ts", "speed_band")
-    inday = rows.select("link_id", "day", "ts", "speed_band",
-                        F.lag("ts").over(w).alias("prev_ts"), F.lag("speed_band").over(w).alias("prev_band"))
-    edges = rows.groupBy("link_id", "day").agg(F.max(F.struct("ts", "speed_band")).alias("last"))
-    wd = Window.partitionBy("link_id").orderBy("day")
-    prev_last = edges.select(F.col("link_id").alias("_lid"), F.col("day").alias("_day"),
-                             F.lag("last").over(wd).alias("prev_last"))
-    # Null link ids form one group, so the join key must match nulls too.
-    joined = inday.join(prev_last, inday["link_id"].eqNullSafe(prev_last["_lid"])
-                        & (inday["day"] == prev_last["_day"]), "left")
-    prev_ts = F.coalesce(F.col("prev_ts"), F.col("prev_last.ts"))
-    prev_band = F.coalesce(F.col("prev_band"), F.col("prev_last.speed_band"))
+    prev_ts, prev_band = F.lag("ts").over(w), F.lag("speed_band").over(w)
+    inday = rows.select("link_id", "day", "ts", "speed_band", prev_ts.alias("prev_ts"), prev_band.alias("prev_band"))
     jammed = F.col("speed_band") < below
-    prev_jammed = prev_band < below
-    minutes = (F.unix_micros(F.col("ts")) - F.unix_micros(prev_ts)) / F.lit(60_000_000.0)
-    return joined.groupBy("link_id").agg(
-        F.count("*").alias("readings"),
-        F.count_if(jammed).alias("jammed_readings"),
-        F.count_if(prev_band.isNotNull() & ~prev_jammed & jammed).alias("onsets"),
-        F.coalesce(F.sum(F.when(prev_jammed, minutes)), F.lit(0.0)).alias("jammed_minutes"))
+    minutes_since = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev_ts"))) / F.lit(60_000_000.0)
+    days = inday.groupBy("link_id", "day").agg(
+        F.count("*").alias("n"), F.count_if(jammed).alias("nj"),
+        F.count_if(F.col("prev_band").isNotNull() & (F.col("prev_band") >= below) & jammed).alias("on"),
+        F.coalesce(F.sum(F.when(F.col("prev_band") < below, minutes_since)), F.lit(0.0)).alias("jm"),
+        F.min(F.struct("ts", "speed_band")).alias("first"), F.max(F.struct("ts", "speed_band")).alias("last"))
+    prev_last = F.lag("last").over(Window.partitionBy("link_id").orderBy("day"))
+    days = days.withColumn("_prev", prev_last)
+    cross_onset = (F.col("_prev").isNotNull() & (F.col("_prev.speed_band") >= below)
+                   & (F.col("first.speed_band") < below))
+    cross_minutes = F.when(F.col("_prev.speed_band") < below,
+                           (F.unix_micros(F.col("first.ts")) - F.unix_micros(F.col("_prev.ts"))) / F.lit(60_000_000.0))
+    return days.groupBy("link_id").agg(
+        F.sum("n").alias("readings"), F.sum("nj").alias("jammed_readings"),
+        (F.sum("on") + F.count_if(cross_onset)).alias("onsets"),
+        (F.sum("jm") + F.coalesce(F.sum(cross_minutes), F.lit(0.0))).alias("jammed_minutes"))
 
 
 # ---------------------------------------------------------------- approximate summaries
