@@ -348,7 +348,10 @@ def speed_band_forecast_evaluation(spark: SparkSession, data_dir: str, split_day
     from roadflow.operators.models import forecast_errors
     from roadflow.operators.models import speed_band_forecast as fit
     predictions, chosen, hist = fit(_log(spark, data_dir), split_day, tz=tz)
-    model_mae, baseline_mae, n = forecast_errors(predictions, hist)
+    try:
+        model_mae, baseline_mae, n = forecast_errors(predictions, hist)
+    finally:
+        hist.unpersist()
     return spark.createDataFrame([(chosen, model_mae, baseline_mae, n)],
                                  "model string, test_mae double, baseline_mae double, test_readings bigint")
 
