@@ -136,14 +136,26 @@ def camera_stream(envelope: DataFrame) -> DataFrame:
 
 
 def append_stream(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                  query_name: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet serving table with an exactly-once file sink."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("path", target).option("checkpointLocation", checkpoint))
+                  query_name: str | None = None, jdbc: dict | None = None) -> StreamingQuery:
+    """Append a stream to a serving table.
+
+    By default the target is a Parquet folder written by the exactly-once
+    file sink.  With `jdbc` options (url, driver, credentials) `target` names
+    a database table: each micro-batch is appended through JDBC with its
+    batch id in a `batch_id` column, because a replayed batch can be written
+    twice and the id lets readers drop the repeat.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    if jdbc:
+        def write(batch: DataFrame, epoch: int) -> None:
+            (batch.withColumn("batch_id", F.lit(epoch).cast("long"))
+             .write.mode("append").format("jdbc").options(dbtable=target, **jdbc).save())
+        writer = writer.outputMode("append").foreachBatch(write)
+    else:
+        writer = writer.format("parquet").outputMode("append").option("path", target)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 @dataclass
