@@ -28,3 +28,16 @@ def test_clearance_model_beats_one_number(spark):
     baseline = sum(abs(a - overall) for a in actual) / len(actual)
     # the constant here is the held-out median itself, a baseline the model cannot see
     assert model <= baseline * 1.10
+
+
+def test_forecast_ignores_held_out_days(spark):
+    from roadflow.operators.models import speed_band_forecast as fit
+    from roadflow.sources.tables import read_table
+
+    log = read_table(spark, data_dir("sf0.01"), "speedband_log")
+    # stamps before 2025-01-03 00:00 local are the training days; drop everything else
+    training_only = log.where(F.col("logged_at") < "2025-01-02T16:00:00")
+    full, chosen_full, _ = fit(log, "2025-01-03")
+    cut, chosen_cut, _ = fit(training_only, "2025-01-03")
+    assert chosen_full == chosen_cut
+    assert sorted(map(str, full.collect())) == sorted(map(str, cut.collect()))
