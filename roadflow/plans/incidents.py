@@ -241,15 +241,18 @@ def incident_clearance_model(spark: SparkSession, data_dir: str, split_day: str
                              tz: str = DEFAULT_TZ) -> DataFrame:
     """Predicted minutes on feed for held-out incidents from their type, place and reported hour.
 
-    The lookup model is fitted on incidents first seen before `split_day`;
+    The lookup model is fitted on archive rows before `split_day` only;
     each held-out incident gets the median of the most specific level with
     enough history (type and place, type and hour, type, all incidents).
     """
     from roadflow.operators import models
-    data = models.clearance_training_set(_log(spark, data_dir), tz)
-    split = ops.ts_lit(models.local_midnight(split_day, tz))
-    model = models.fit_clearance_model(data.where(F.col("first_seen") < split))
-    held_out = data.where(F.col("first_seen") >= split)
+    log = _log(spark, data_dir)
+    split_at = models.local_midnight(split_day, tz)
+    split = ops.ts_lit(split_at)
+    # Training sees only archive rows before the split, so no later sighting shapes the model.
+    before = log.where(ops.stamp_text_range(F.col("logged_at"), hi=split_at))
+    model = models.fit_clearance_model(models.clearance_training_set(before, tz))
+    held_out = models.clearance_training_set(log, tz).where(F.col("first_seen") >= split)
     return models.predict_clearance(model, held_out).select(
         "type", "latitude", "longitude", "message", "first_seen", "minutes_on_feed", "predicted_minutes", "basis")
 
