@@ -53,3 +53,12 @@ def test_history_load_reports_missing_sources(spark, scratch):
     assert got["cars_cc"] == (0, "missing") and got["annual_traffic_lights"] == (0, "missing")
     assert got["road_traffic_condition"] == (20, "loaded")
     assert "fuel_type" not in spark.read.parquet(os.path.join(scratch, "cars_make")).columns
+
+
+def test_retention_boundaries(spark):
+    rows = [("2025-01-04T16:00:00",), ("2025-01-04T16:00:00.000000",), ("2025-01-04T15:59:59.999999",),
+            ("not a stamp",), (None,), ("2025-01-06T00:00:00",)]
+    df = spark.createDataFrame(rows, "logged_at string")
+    kept, removed = maintenance.apply_retention(df, "2025-01-06T16:00:00Z", "2 days")
+    assert sorted(r.logged_at for r in removed.collect()) == ["2025-01-04T15:59:59.999999"]
+    assert kept.count() == 5
