@@ -62,3 +62,21 @@ def test_retention_boundaries(spark):
     kept, removed = maintenance.apply_retention(df, "2025-01-06T16:00:00Z", "2 days")
     assert sorted(r.logged_at for r in removed.collect()) == ["2025-01-04T15:59:59.999999"]
     assert kept.count() == 5
+
+
+def test_daily_report_counts_up_to_the_run(spark):
+    from datetime import date
+
+    from roadflow.operators.incidents import daily_incident_report, incident_report_backfill
+
+    # archive lines made up for the test; 15:00 UTC is 23:00 local, the nightly run
+    rows = [("2025-01-05T16:00:00", "Accident", 1.3, 103.8, "a"), ("2025-01-06T15:00:00", "Accident", 1.3, 103.8, "a"),
+            ("2025-01-06T15:00:01", "Accident", 1.3, 103.8, "a"), ("2025-01-05T15:59:59", "Roadwork", 1.3, 103.8, "b"),
+            ("garbled", "Roadwork", 1.3, 103.8, "b"), ("2025-01-08T01:00:00", None, None, None, None)]
+    log = spark.createDataFrame(rows, "logged_at string, type string, latitude double, longitude double, message string")
+    one = daily_incident_report(log, "2025-01-06T15:00:00Z").first()
+    assert (one.id, one.name, one.result, one.date) == ("1736175600000", "Incident Report 060125", 2, date(2025, 1, 6))
+    assert daily_incident_report(log, "2025-01-06T15:00:00Z", distinct=True).first().result == 1
+    days = {r.date: r.result for r in incident_report_backfill(log, date(2025, 1, 5), date(2025, 1, 8)).collect()}
+    # 2025-01-05T15:59:59 UTC is 23:59:59 local, after that night's run, so the 5th counts nothing
+    assert days == {date(2025, 1, 5): 0, date(2025, 1, 6): 2, date(2025, 1, 7): 0, date(2025, 1, 8): 1}
