@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadflow.llm import bpe, exact_copies, licences, personal_data
+from roadflow.llm import bpe, exact_copies, languages, licences, mixture, personal_data, similar_texts
 from roadflow.sources.tables import table_path
 
 
@@ -30,3 +31,23 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document, disguised ones too."""
     return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them; the others are held out to judge it."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    samples = languages.learn(docs.where(~held_out))
+    texts = docs.select("doc_id", "text", held_out.alias("held_out"))
+    return languages.identify(texts, samples).select("row.doc_id", "row.held_out", "lang_pred", "score")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling probability of every document for a mixture that lifts small sources, languages and topics."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    return mixture.mix(docs).drop("row")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return similar_texts.similar_groups(_table(spark, data_dir, "documents"))
