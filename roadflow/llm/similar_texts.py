@@ -7,10 +7,11 @@ text's rarest n/4 + 1 shingles are the short ones; merging them finds every
 possible partner.  The long lists, of its common shingles, are never read; there
 a candidate's sorted set is probed by binary search.
 
-How common a shingle is is counted for a fixed share of all shingles
-(`COUNTED` in `PARTS`); the order puts these first, which leaves the search exact
-and the counting small.  Texts with equal sets are one node.  Candidates are
-checked in two steps: first each node against one node of its lists, which joins
+How common shingles are is counted in two steps.  The first counts a fixed share
+of all shingles (`COUNTED` in `PARTS`) and orders the others behind them, which
+leaves the search exact and the counting small; it rules out most texts.  The
+second counts all shingles of the texts left.  Texts with equal sets are one node.
+Candidates are checked in two steps as well: first each node against one node of its lists, which joins
 large groups of copies without comparing all their pairs, then every pair that
 shares a short list and is not yet in one group.
 
@@ -61,42 +62,44 @@ def shingles(text: bytes, known: WordHashes) -> np.ndarray:
     return np.unique(out)
 
 
-def _with_sets(rows: DataFrame) -> DataFrame:
-    """Columns row, n_shingles, n_counted (of the counted share), node (hash of the set, null if empty) and shingles."""
+def _counted(own: np.ndarray) -> np.ndarray:
+    """The counted share of a set; if that cannot hold the short lists, some of the others too, in order."""
+    mask = own % PARTS < COUNTED
+    first = own[mask]
+    missing = len(own) // 4 + 1 - len(first)
+    return np.concatenate((first, own[~mask][:missing])) if missing > 0 else first
+
+
+def _with_sets(rows: DataFrame, whole: bool) -> DataFrame:
+    """Columns row, size, node (hash of the set, null if empty), n_sent and sent: shingles, all or those to count."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            sets = []
+            sizes, nodes, sent = [], [], []
             for text in batch.column("text"):
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                sets.append(shingles(text.as_py() or b"", known))
-            nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
+                own = shingles(text.as_py() or b"", known)
+                sizes.append(len(own))
+                nodes.append(xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None)
+                sent.append(own if whole or not len(own) else _counted(own))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(map(len, sets), pa.int64()),
-                 pa.array([int((s % PARTS < COUNTED).sum()) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["row", "n_shingles", "n_counted", "node", "shingles"])
+                [batch.column("row"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(map(len, sent), pa.int64()), pa.array([s.tobytes() for s in sent], pa.binary())],
+                ["row", "size", "node", "n_sent", "sent"])
 
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, n_shingles long, n_counted long, node long, shingles binary")
+    return rows.mapInArrow(run, f"row {kind}, size long, node long, n_sent long, sent binary")
 
 
 def _dealt(sets: DataFrame, groups: int) -> DataFrame:
-    """Counted shingles of every set, packed by group of hashes: group, hashes, nodes."""
+    """The sent shingles of every set, packed by group of hashes: group, hashes, nodes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, owners = [], []
-            for node, data in zip(batch.column("node").to_pylist(), batch.column("shingles")):
-                own = np.frombuffer(data.as_buffer(), np.uint64)
-                counted = own % PARTS < COUNTED
-                first = own[counted]
-                if len(first) < len(own) // 4 + 1:  # too few to hold the short lists: add from the others, in order
-                    first = np.concatenate((first, own[~counted][:len(own) // 4 + 1 - len(first)]))
-                hashes.append(first)
-                owners.append(np.full(len(first), node, np.int64))
-            if not hashes:
+            if not batch.num_rows:
                 continue
-            h, o = np.concatenate(hashes), np.concatenate(owners)
+            h = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("sent")])
+            o = np.repeat(batch.column("node").to_numpy(), batch.column("n_sent").to_numpy())
             group = ((h >> np.uint64(32)) % np.uint64(groups)).astype(np.int32)
             order = np.argsort(group, kind="stable")
             group, h, o = group[order], h[order], o[order]
@@ -105,11 +108,12 @@ def _dealt(sets: DataFrame, groups: int) -> DataFrame:
                 [pa.array(group[np.concatenate(([0], cuts))]), pa.array([x.tobytes() for x in np.split(h, cuts)]),
                  pa.array([x.tobytes() for x in np.split(o, cuts)])], ["group", "hashes", "nodes"])
 
-    return sets.select("node", "shingles").mapInArrow(run, "group int, hashes binary, nodes binary")
+    return sets.select("node", "n_sent", "sent").mapInArrow(run, "group int, hashes binary, nodes binary")
 
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """(node, late, held_by, shingle) for the shingles that several sets of a group hold."""
+def _repeated(table: pa.Table, counted: int) -> pa.Table:
+    """(node, late, held_by, shingle) for the shingles that several sets of a group hold; late: not in the share that
+    every set has sent."""
     h = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")])
     o = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column("nodes")])
     order = np.lexsort((o, h))
@@ -121,23 +125,20 @@ def _repeated(table: pa.Table) -> pa.Table:
     sizes = np.diff(np.append(starts, len(h)))
     held = np.repeat(sizes, sizes)
     many = held > 1
-    return pa.table({"node": o[many], "late": h[many] % PARTS >= COUNTED, "held_by": held[many],
+    return pa.table({"node": o[many], "late": h[many] % PARTS >= counted, "held_by": held[many],
                      "shingle": h[many].view(np.int64)})
 
 
-def _short_lists(sets: DataFrame) -> DataFrame:
+def _short_lists(sets: DataFrame, counted: int) -> DataFrame:
     """(shingle, node, size): the short lists, without shingles that one set alone holds."""
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = 1 + total * COUNTED // PARTS // HASHES_PER_GROUP
-    repeated = _dealt(sets, groups).groupBy("group").applyInArrow(
-        _repeated, "node long, late boolean, held_by long, shingle long")
+    total = sets.agg(F.sum("n_sent")).first()[0] or 0
+    repeated = _dealt(sets, 1 + total // HASHES_PER_GROUP).groupBy("group").applyInArrow(
+        lambda table: _repeated(table, counted), "node long, late boolean, held_by long, shingle long")
     lists = repeated.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("late", "held_by", "shingle"))).alias("many"))
-    # A node's own counts, once for all texts with this set.
-    sizes = sets.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("n_counted").alias("n_counted"))
-    short = F.floor(F.col("size") / 4) + 1
-    alone = F.greatest("n_counted", short) - F.size("many")
-    return (lists.join(sizes, "node").where(short > alone)
-            .select("node", "size", F.explode(F.slice("many", F.lit(1), (short - alone).cast("int"))).alias("entry"))
+    sizes = sets.groupBy("node").agg(F.first("size").alias("size"), F.first("n_sent").alias("n_sent"))
+    short = (F.floor(F.col("size") / 4) + 1 - F.col("n_sent") + F.size("many")).cast("int")
+    return (lists.join(sizes, "node").where(short > 0)
+            .select("node", "size", F.explode(F.slice("many", F.lit(1), short)).alias("entry"))
             .select(F.col("entry.shingle").alias("shingle"), "node", "size"))
 
 
@@ -160,18 +161,26 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     for x, y in zip(batch.column("x"), batch.column("y"))]
             yield batch.select(["u", "v"]).filter(pa.array(good, pa.bool_()))
 
-    x = sets.select(F.col("node").alias("u"), F.col("shingles").alias("x"))
-    y = sets.select(F.col("node").alias("v"), F.col("shingles").alias("y"))
+    x = sets.select(F.col("node").alias("u"), F.col("sent").alias("x"))
+    y = sets.select(F.col("node").alias("v"), F.col("sent").alias("y"))
     return pairs.select("u", "v").join(x, "u").join(y, "v").select("u", "v", "x", "y").mapInArrow(run, "u long, v long")
 
 
-def _node_groups(sets: DataFrame) -> DataFrame:
-    """(node, component) of every node that links with another one."""
-    lists = _short_lists(sets).checkpoint()
-    nodes = lists.select("node").distinct()
-    if nodes.count() <= BROADCAST_NODES:
-        nodes = F.broadcast(nodes)
-    held = sets.join(nodes, "node").groupBy("node").agg(F.first("shingles").alias("shingles")).checkpoint()
+def _small(df: DataFrame) -> DataFrame:
+    """`df`, to be broadcast if it has few rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_NODES else df
+
+
+def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, component) of every node that may link with another one."""
+    possible = _short_lists(stored, COUNTED).select("node").distinct()
+    members = (stored.join(possible, "node").groupBy("node").agg(F.min("row.doc_id").alias("member"))
+               .select("member", F.col("node").alias("wanted")).checkpoint())
+    rows = texts.join(_small(members), F.col("row.doc_id").eqNullSafe(F.col("member")))
+    rows = rows.select(F.struct("wanted").alias("row"), "text")
+    held = (_with_sets(rows, whole=True).where("node = row.wanted").groupBy("node")
+            .agg(*[F.first(c).alias(c) for c in ("size", "n_sent", "sent")]).checkpoint())
+    lists = _short_lists(held, PARTS).checkpoint()
 
     leaders = lists.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("node").alias("place"), "node", "size")).alias("leader"))
     tries = (lists.join(leaders, "shingle").where("node != leader.node and 4 * least(size, leader.size) >= 3 * greatest(size, leader.size)")
@@ -194,14 +203,15 @@ def _node_groups(sets: DataFrame) -> DataFrame:
 def _grouped(docs: DataFrame, payload, text: str, doc_id: str) -> DataFrame:
     """Columns row, doc_id, n_shingles, component_id, chosen (one row of each component)."""
     spark = docs.sparkSession
-    rows = docs.select(F.struct(payload.alias("own"), F.col(f"`{doc_id}`").alias("doc_id")).alias("row"),
-                       F.encode(F.coalesce(F.col(f"`{text}`"), F.lit("")), "UTF-8").alias("text"))
+    text = F.encode(F.coalesce(F.col(f"`{text}`"), F.lit("")), "UTF-8").alias("text")
+    ids = docs.select(F.struct(F.col(f"`{doc_id}`").alias("doc_id")).alias("row"), text)
+    rows = docs.select(F.struct(payload.alias("own"), F.col(f"`{doc_id}`").alias("doc_id")).alias("row"), text)
     folder = fresh_work_dir(spark, "similar_texts")
-    _with_sets(rows).write.parquet(folder)
+    _with_sets(rows, whole=False).write.parquet(folder)
     stored = spark.read.parquet(folder).withColumn("place", F.struct(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("line")))
-    groups = _node_groups(stored.where("node is not null").select("node", "n_shingles", "n_counted", "shingles")).select(F.col("node").alias("linked"), "component")
-    rows = stored.select("row", "n_shingles", "node", "place")
+    groups = _node_groups(stored.where("node is not null"), ids).select(F.col("node").alias("linked"), "component")
+    rows = stored.select("row", F.col("size").alias("n_shingles"), "node", "place")
     full = rows.where("node is not null").join(groups, F.col("node") == F.col("linked"), "left")
     full = full.withColumn("component", F.coalesce("component", "node"))
     firsts = full.groupBy(F.col("component").alias("c")).agg(F.min(F.struct(
