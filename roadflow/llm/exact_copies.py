@@ -35,12 +35,14 @@ def _bit_is_set(bitmap: Column, cell: Column) -> Column:
     return F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
 
 
-def _mark_repeated(rows: DataFrame, max_bits: int) -> DataFrame:
-    """Add `maybe`: false only if no other row of `rows` has the same text."""
-    bits = _filter_bits(rows.count(), max_bits)
-    key = F.xxhash64(F.lower(F.coalesce("text", F.lit(""))))
+def mark_repeated(rows: DataFrame, key: Column, keys: DataFrame, count: int, max_bits: int = MAX_BITS) -> DataFrame:
+    """Add `maybe` to `rows`: false only if no other row has the same key.
+
+    `keys` holds the same keys as `rows`, about `count` of them, and may be a cheaper way to them.
+    """
+    bits = _filter_bits(count, max_bits)
     cells = [F.pmod(key, F.lit(bits)), F.pmod(F.xxhash64(key), F.lit(bits))]
-    repeated = (rows.select(F.explode(F.array_distinct(F.array(*cells))).alias("cell"))
+    repeated = (keys.select(F.explode(F.array_distinct(F.array(*cells))).alias("cell"))
                 .groupBy("cell").count().where("count > 1"))
     bitmaps = F.broadcast(repeated.groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
                           .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bitmap")))
@@ -56,7 +58,7 @@ def _grouped(docs: DataFrame, payload: Column, text: str, doc_id: str, max_bits:
     """Columns row, doc_id, keep_id, group_size, kept, text_sha256; one row per input row."""
     checkpoint_root(docs.sparkSession)
     rows = docs.select(payload, F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    marked = _mark_repeated(rows, max_bits)
+    marked = mark_repeated(rows, F.xxhash64(F.lower(F.coalesce("text", F.lit("")))), rows, rows.count(), max_bits)
     digest = F.sha2(F.encode(ascii_lower(F.col("text")), "UTF-8"), 256).alias("text_sha256")
     single = marked.where("not maybe").select(
         "row", "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe, exact_copies, languages, licences, mixture, personal_data, similar_texts
+from roadflow.llm import (bpe, exact_copies, languages, licences, mixture, nearest, personal_data, repeated_passages,
+                          similar_texts)
 from roadflow.sources.tables import table_path
 
 
@@ -51,3 +52,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return similar_texts.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches by inner product for every hundredth embedding."""
+    return nearest.top_matches(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document goes when passages of 400 bytes that occur elsewhere are removed."""
+    return repeated_passages.remove_repeated(_table(spark, data_dir, "documents")).drop("kept")

@@ -11,7 +11,7 @@ How common shingles are is counted in two steps.  The first counts a fixed share
 of all shingles (`COUNTED` in `PARTS`) and orders the others behind them, which
 leaves the search exact and the counting small; it rules out most texts.  The
 second counts all shingles of the texts left.  Texts with equal sets are one node.
-Candidates are checked in two steps as well: first each node against one node of its lists, which joins
+Candidates are checked in two steps as well: first each node against one node of its lists, a few times over, which joins
 large groups of copies without comparing all their pairs, then every pair that
 shares a short list and is not yet in one group.
 
@@ -39,6 +39,7 @@ COUNTED, PARTS = 2, 5
 HASHES_PER_GROUP = 1_000_000
 KNOWN_WORDS = 500_000
 BROADCAST_NODES = 2_000_000
+LEADER_ROUNDS = 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -182,12 +183,20 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
             .agg(*[F.first(c).alias(c) for c in ("size", "n_sent", "sent")]).checkpoint())
     lists = _short_lists(held, PARTS).checkpoint()
 
-    leaders = lists.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("node").alias("place"), "node", "size")).alias("leader"))
-    tries = (lists.join(leaders, "shingle").where("node != leader.node and 4 * least(size, leader.size) >= 3 * greatest(size, leader.size)")
-             .groupBy("node", F.col("leader.node").alias("v")).count()
-             .groupBy(F.col("node").alias("u")).agg(F.max_by("v", F.struct("count", "v")).alias("v")))
-    links = _linked(tries, held).checkpoint()
-    groups = connected_components(lists.select("node").distinct(), links).checkpoint()
+    nodes = lists.select("node").distinct()
+    groups, links = nodes.withColumn("component", F.col("node")), None
+    for turn in range(LEADER_ROUNDS):
+        placed = lists.join(groups, "node")
+        leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("place"), "node", "size", "component"))
+        tries = (placed.join(placed.groupBy("shingle").agg(leader.alias("leader")), "shingle")
+                 .where("component != leader.component and 4 * least(size, leader.size) >= 3 * greatest(size, leader.size)")
+                 .groupBy("node", F.col("leader.node").alias("v")).count()
+                 .groupBy(F.col("node").alias("u")).agg(F.max_by("v", F.struct("count", "v")).alias("v")))
+        found = _linked(tries, held).checkpoint()
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(nodes, links).checkpoint()
+        if found.isEmpty():
+            break
 
     placed = lists.join(groups, "node")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
@@ -197,7 +206,7 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
             .where("component_u < component and 4 * least(size, size_u) >= 3 * greatest(size, size_u)")
             .select(F.col("node_u").alias("u"), F.col("node").alias("v")).distinct())
     more = _linked(rest, held)
-    return connected_components(lists.select("node").distinct(), links.unionByName(more))
+    return connected_components(nodes, links.unionByName(more))
 
 
 def _grouped(docs: DataFrame, payload, text: str, doc_id: str) -> DataFrame:
