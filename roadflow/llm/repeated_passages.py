@@ -28,7 +28,7 @@ from roadflow.llm.exact_copies import mark_repeated
 WINDOW, GRAM = 400, 64
 REACH = WINDOW - GRAM              # bytes before and after an anchor that its windows can hold
 STRING = REACH + WINDOW
-STRINGS_PER_GROUP = 20_000
+ANCHORS_PER_GROUP = 8_000           # of all anchors; those that occur once are left out before
 BROADCAST_TEXTS = 2_000_000
 BASE = 0x9E3779B97F4A7C15
 PIECE = 1 << 16
@@ -160,7 +160,7 @@ def remove_repeated(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     expected = (rows.agg(F.sum(F.length("data"))).first()[0] or 0) * 2 // REACH  # anchors lie half a reach apart
     shared = mark_repeated(_strings(rows.select("text_key", "data")), F.col("gram"), _grams(rows), expected)
     shared = shared.where("maybe").drop("maybe")
-    groups = 1 + expected // (4 * STRINGS_PER_GROUP)  # about a quarter of all anchors is repeated
+    groups = 1 + expected // ANCHORS_PER_GROUP
     ranges = (shared.groupBy(F.pmod(F.xxhash64("gram"), F.lit(groups)).alias("group"))
               .applyInArrow(_covered, "text_key long, first long, last long"))
     spans = (ranges.groupBy(F.col("text_key").alias("cut_key")).agg(F.sort_array(F.collect_set(F.struct("first", "last")))
