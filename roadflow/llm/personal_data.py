@@ -35,11 +35,13 @@ ODD_LETTER = re.compile("[" + "".join(map(chr, LOOKALIKES)) + "]")
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
           "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(DIGITS) + ")"
+#: Endings that show that a spelled-out "dot" belongs to a host name.
+ENDINGS = "(?:com|org|net|edu|gov|info|io|co|eu|uk|us|ca|de|fr|es|it|nl|ch|at)"
 #: "(at)" and "[dot]"; "name at host dot org"; seven or more spelled digits, with "plus" before them or not.
 DISGUISE = re.compile(
     rf"(?P<sign>[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>])"
-    rf"|(?<=[\w]) (?P<at>at) (?=[\w-]+ (?:dot|[\[({{<] ?dot) ?)"
-    rf"|(?<=[\w]) (?P<dot>dot) (?=\w)"
+    rf"|(?<=[\w]) (?P<at>at) (?=(?:[\w-]+ dot ){{1,4}}{ENDINGS}\b)"
+    rf"|(?<=[\w]) (?P<dot>dot) (?=(?:[\w-]+ dot ){{0,3}}{ENDINGS}\b)"
     rf"|\b(?P<digits>(?:plus[ -])?{_DIGIT}(?:[ -]{_DIGIT}){{6,}})\b", re.IGNORECASE)
 HINT = re.compile(rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]| dot |{_DIGIT}[ -]{_DIGIT}[ -]{_DIGIT}", re.IGNORECASE)
 
