@@ -8,15 +8,6 @@ from pyspark.sql import functions as F
 from roadflow.operators.common import first_per_group
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only after checking that `df` has at most `max_rows` rows.
-
-    Larger inputs are returned unhinted, so the planner falls back to a
-    shuffle join (or to AQE's own runtime size check).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def latest_per_camera(frames: DataFrame) -> DataFrame:
     """The newest frame of each camera (exactly one per camera id, null its own group)."""
     order = [F.col("captured_at").desc_nulls_last(), F.col("fetched_at").desc_nulls_last(),
@@ -29,7 +20,7 @@ def latest_per_camera(frames: DataFrame) -> DataFrame:
 def label_cameras(cameras: DataFrame, places: DataFrame) -> DataFrame:
     """Left lookup of each camera's place name; an unknown camera is labelled by its id."""
     dim = places.groupBy("camera_id").agg(F.min("place").alias("place"))
-    joined = cameras.join(bounded_broadcast(dim), "camera_id", "left")
+    joined = cameras.join(dim, "camera_id", "left")
     return joined.withColumn("road_name", F.coalesce(F.col("place"), F.col("camera_id"))).drop("place")
 
 

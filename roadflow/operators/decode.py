@@ -32,9 +32,20 @@ def _carried(envelope: DataFrame) -> list[str]:
     return ["seq"] + [c for c in ("partition",) if c in envelope.columns]
 
 
+def is_json_object(value: Column) -> Column:
+    """Whether `value` is one complete JSON object with nothing after it.
+
+    Parsers stop at the end of the first object; as a member of an enclosing
+    object, anything that follows it shows.
+    """
+    enclosed = F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit(',"end":1}')))
+    return F.coalesce(F.json_object_keys(value).isNotNull() & (enclosed == F.array(F.lit("v"), F.lit("end"))),
+                      F.lit(False))
+
+
 def _payload(schema) -> Column:
     """Parsed payload; anything but one complete JSON object decodes to all-null fields."""
-    return F.when(F.json_object_keys(F.col("value")).isNotNull(),
+    return F.when(is_json_object(F.col("value")),
                   F.from_json(F.col("value"), schema, {"mode": "PERMISSIVE"}))
 
 
@@ -138,7 +149,7 @@ def classify_records(envelope: DataFrame) -> DataFrame:
     keys = F.json_object_keys(F.col("value"))
     reason = F.when(~F.col("topic").isin(*TOPIC_FIELDS), F.lit("unknown_topic"))
     reason = reason.when(F.col("value").isNull(), F.lit("null_value"))
-    reason = reason.when(keys.isNull(), F.lit("unparseable"))
+    reason = reason.when(~is_json_object(F.col("value")), F.lit("unparseable"))
     for topic, fields in TOPIC_FIELDS.items():
         reason = reason.when((F.col("topic") == topic) & ~F.arrays_overlap(keys, F.array(*map(F.lit, fields))),
                              F.lit("no_known_field"))

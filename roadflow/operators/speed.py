@@ -356,8 +356,9 @@ def approx_links_per_road(log: DataFrame, lg_nom_entries: int = 14) -> DataFrame
     has about 1/sqrt(2**lg_nom_entries) relative error beyond; sketches merge
     map-side, so the shuffle carries one small sketch per road and partition.
     """
+    link = F.when(F.col("link_id").isNotNull(), F.xxhash64("link_id"))  # sketches skip empty text, not its hash
     return (log.groupBy("road_name")
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("link_id", lg_nom_entries)).alias("approx_links")))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(link, lg_nom_entries)).alias("approx_links")))
 
 
 def approx_band_quantiles(log: DataFrame, tz: str = DEFAULT_TZ, quantiles=(0.5, 0.9)) -> DataFrame:

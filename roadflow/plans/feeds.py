@@ -14,6 +14,7 @@ from roadflow import DEFAULT_TZ
 from roadflow.operators import decode as dec
 from roadflow.operators import quality as qa
 from roadflow.plans.sqlparts import occurred
+from roadflow.schemas import JSON_STAMPS
 from roadflow.session import ensure_utc, fresh_work_dir
 from roadflow.sources.feeds import read_feed
 from roadflow.sources.sinks import publish_records, write_records
@@ -278,7 +279,7 @@ def publish_camera_records(spark: SparkSession, data_dir: str, target: str | Non
     write_records(records, path)
     if path == "kafka":
         return records.select("fetched_at", "topic", "value")
-    return (spark.read.schema("fetched_at TIMESTAMP, key STRING, value STRING, topic STRING").json(path)
+    return (spark.read.options(**JSON_STAMPS).schema("fetched_at TIMESTAMP, key STRING, value STRING, topic STRING").json(path)
             .select("fetched_at", "topic", "value"))
 
 

@@ -195,7 +195,7 @@ def incident_report_rows(spark: SparkSession, data_dir: str, tz: str = DEFAULT_T
                                              ops.parse_stamp(F.col("logged_at")).cast("timestamp_ntz")))
     span = log.select(local_day.alias("d")).agg(F.min("d").alias("a"), F.max("d").alias("b")).first()
     if span["a"] is None:
-        return ops.incident_report_backfill(log, "1970-01-02", "1970-01-01", tz)
+        return ops.incident_report_backfill(log, "1970-01-01", "1970-01-01", tz).limit(0)
     return ops.incident_report_backfill(log, span["a"], span["b"], tz)
 
 
@@ -203,9 +203,10 @@ def incident_report_backfill(spark: SparkSession, data_dir: str, tz: str = DEFAU
                              report_table: str | None = None) -> DataFrame:
     """Write the daily report row of every archive date; a rerun replaces rows of the same dates."""
     table = report_table or f"{fresh_work_dir(spark, 'incident_report')}/table"
-    (incident_report_rows(spark, data_dir, tz).withColumn("report_date", F.col("date"))
+    rows = incident_report_rows(spark, data_dir, tz)
+    (rows.withColumn("report_date", F.col("date"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(table))
-    return spark.read.parquet(table).select("id", "name", "result", "date")
+    return spark.read.schema(rows.schema).parquet(table).select("id", "name", "result", "date")
 
 
 INCIDENT_REPORT_BACKFILL_SQL = f"""

@@ -41,7 +41,8 @@ def nightly_congestion_profile(spark: SparkSession, data_dir: str, as_of=NIGHTLY
     profile = ops.congestion_profile(_log(spark, data_dir, required=("logged_at",)), as_of, tz)
     table = profile_table or fresh_work_dir(spark, "congestion_profile")
     append_snapshot(profile, table, as_of)
-    return (spark.read.parquet(table).where(F.col("recorded_at") == ts_lit(as_instant(as_of)))
+    stored = profile.select(*PROFILE_COLUMNS[:-1]).schema.add("recorded_at", "timestamp")
+    return (spark.read.schema(stored).parquet(table).where(F.col("recorded_at") == ts_lit(as_instant(as_of)))
             .select(*PROFILE_COLUMNS))
 
 

@@ -17,6 +17,9 @@ def _struct(*fields):
 # Mixed live feed: one JSON text per record, tagged with its topic.
 ENVELOPE = _struct(("seq", L), ("topic", S), ("value", S), ("arrived_at", TS))
 
+# Stamps in JSON files keep their microseconds; Spark's default writes milliseconds.
+JSON_STAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 TOPIC_INCIDENTS = "traffic_incidents"
 TOPIC_SPEED_BANDS = "traffic_speedbands"
 TOPIC_SIGNS = "traffic_vms"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadflow.schemas import ENVELOPE, TOPICS
+from roadflow.schemas import ENVELOPE, JSON_STAMPS, TOPICS
 
 
 def read_feed(spark: SparkSession, source: str = "parquet", path: str | None = None,
@@ -66,7 +66,7 @@ def read_archive(spark: SparkSession, path: str, payload_schema: T.StructType,
     The result has the payload fields plus `logged_at` text.
     """
     if layout == "payload":
-        archived = spark.read.schema(
+        archived = spark.read.options(**JSON_STAMPS).schema(
             "seq BIGINT, archived_at TIMESTAMP, payload STRING, topic STRING, ingest_date DATE").json(path)
         parsed = F.from_json("payload", payload_schema)
         return archived.select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.timefns import as_instant
+from roadflow.schemas import JSON_STAMPS
 
 
 def publish_records(df: DataFrame, topic: str, key: str | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def write_records(records: DataFrame, target: str, options: dict | None = None)
     if target == "kafka":
         records.select("topic", "key", "value").write.format("kafka").options(**(options or {})).save()
     else:
-        records.write.mode("append").partitionBy("topic").json(target)
+        records.write.mode("append").partitionBy("topic").options(**JSON_STAMPS).json(target)
 
 
 def overwrite_table(df: DataFrame, target: str, jdbc: dict | None = None) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.schemas import TOPIC_INCIDENTS, TOPIC_SIGNS, TOPIC_SPEED_BANDS
+from roadflow.schemas import JSON_STAMPS, TOPIC_INCIDENTS, TOPIC_SIGNS, TOPIC_SPEED_BANDS
 
 ARCHIVED_TOPICS = (TOPIC_INCIDENTS, TOPIC_SPEED_BANDS, TOPIC_SIGNS)
 # A payload 'timestamp' counts only when it starts with an ISO date and time.
@@ -32,5 +32,5 @@ def archive_feed(envelope: DataFrame, path: str, checkpoint: str, fmt: str = "js
     """Append the archive rows of a feed stream, partitioned by topic and ingest date (exactly once)."""
     return (archive_records(envelope).writeStream.format(fmt).outputMode("append")
             .partitionBy("topic", "ingest_date")
-            .option("path", path).option("checkpointLocation", checkpoint)
+            .options(**JSON_STAMPS).option("path", path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -8,14 +8,11 @@ per key, whatever the split into micro-batches.  Spark's built-in streaming
 dedup keeps whichever duplicate it meets first inside a micro-batch, so the
 choice is made by a streaming aggregation instead: per key the state store
 keeps `min(seq)` and the record at that offset (`min_by`), all in the JVM.
-In update mode each micro-batch emits the keys it touched; a key is *new*
-exactly when its lowest offset lies above the highest offset of all earlier
-batches, because the feed is read in offset order.  That high-water mark is
-written per epoch next to the serving table, and every epoch's rows go to
-their own folder with overwrite, so a replayed batch rewrites only itself:
-the result is exactly-once across restarts.  Keys bucketed by poll period
-include an event-time window, so their state is evicted once the watermark
-(lateness bound) has passed the bucket.
+In update mode each micro-batch emits the keys it touched, with the first and the
+last batch time that touched them; a key is *new* exactly when the two are equal.
+Every batch's rows go to their own folder with overwrite, so a replayed batch
+rewrites only itself: the result is exactly-once across restarts, and the same for
+any split of the feed.  No record is too late, so keys stay in the state store.
 """
 
 from __future__ import annotations
@@ -28,10 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadflow import DEFAULT_TZ
 from roadflow.operators.decode import (INCIDENT_KEY, POLL_SECONDS, decode_cameras, decode_incidents, decode_signs,
-                                       decode_speed_bands)
-
-# Event-time slack for bucketed dedup state; must exceed the feed's worst arrival lateness.
-LATENESS = "3 hours"
+                                       decode_speed_bands, poll_bucket)
 
 
 @dataclass
@@ -43,72 +37,32 @@ class FirstSighting:
 
 def first_sighting(stream: DataFrame, keys: list[str], bucket_seconds: int | None = None,
                    time_col: str = "ingested_at") -> FirstSighting:
-    """Per key (and poll bucket of `time_col` when given): lowest offset and its record."""
+    """Per key (and poll bucket of `time_col` when given): the record with the lowest offset."""
     cols = list(stream.columns)
-    record = F.struct(*[F.col(c) for c in cols])
     group = [F.col(k) for k in keys]
     if bucket_seconds is not None:
-        stream = stream.withWatermark(time_col, LATENESS)
-        group.append(F.window(time_col, f"{bucket_seconds} seconds").alias("_bucket"))
-    # Offsets are comparable within one source partition; a stored feed is one partition.
-    part = F.min("partition") if "partition" in cols else F.lit(0)
-    agg = stream.groupBy(*group).agg(F.min("seq").alias("_min_seq"), F.max("seq").alias("_max_seq"),
-                                     part.alias("_part"), F.min_by(record, F.col("seq")).alias("_first"))
+        group.append(poll_bucket(F.col(time_col), bucket_seconds).alias("_bucket"))
+    # Offsets repeat between source partitions; the partition breaks ties.
+    order = F.struct("seq", *[c for c in ("partition",) if c in cols])
+    agg = (stream.withColumn("_batch", F.current_timestamp()).groupBy(*group)
+           .agg(F.min("_batch").alias("_since"), F.max("_batch").alias("_until"),
+                F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_first")))
     return FirstSighting(agg, cols)
 
 
-def _high_water(spark, progress: str, epoch: int) -> DataFrame | None:
-    """Highest offset per source partition committed by epochs before `epoch` (running maxima)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(progress)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    earlier = [s.getPath().getName() for s in fs.listStatus(jvm_path)]
-    earlier = sorted(n for n in earlier if n.startswith("e=") and int(n[2:]) < epoch)
-    if not earlier:
-        return None
-    return spark.read.parquet(f"{progress}/{earlier[-1]}")
-
-
 def write_first_sightings(dedup: FirstSighting, target: str, checkpoint: str,
                           trigger: dict | None = None, on_fresh=None) -> StreamingQuery:
     """Append each key's first sighting to `target` (one folder per epoch, replay-safe).
 
-    A key is new when its lowest offset lies above the highest offset of its
-    source partition in all earlier epochs.  `on_fresh(rows, epoch)`, when
-    given, receives each epoch's new rows (read back from their folder) to
-    maintain downstream results.
+    `on_fresh(rows, epoch)`, when given, receives each epoch's new rows (read
+    back from their folder) to maintain downstream results.
     """
-    progress = f"{checkpoint}/high_water"
-
     def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            tops = batch.groupBy("_part").agg(F.max("_max_seq").alias("max_seq")).collect()
-            if not tops:
-                return
-            prev = _high_water(spark, progress, epoch)
-            if prev is None:
-                fresh = batch
-                marks = tops
-            else:
-                # one row per source partition: a small, bounded side
-                hw = F.broadcast(prev.select(F.col("part").alias("_hw_part"), F.col("max_seq").alias("_hw")))
-                fresh = (batch.join(hw, batch["_part"] == hw["_hw_part"], "left")
-                         .where(F.col("_hw").isNull() | (F.col("_min_seq") > F.col("_hw"))))
-                merged = {r["part"]: r["max_seq"] for r in prev.collect()}
-                for r in tops:
-                    merged[r["_part"]] = max(r["max_seq"], merged.get(r["_part"], r["max_seq"]))
-                marks = [(k, v) for k, v in merged.items()]
-            (fresh.select("_first.*").select(*dedup.columns)
-             .write.mode("overwrite").parquet(f"{target}/epoch={epoch:012d}"))
-            if on_fresh is not None:
-                on_fresh(spark.read.parquet(f"{target}/epoch={epoch:012d}"), epoch)
-            (spark.createDataFrame([tuple(m) for m in marks], "part bigint, max_seq bigint")
-             .coalesce(1).write.mode("overwrite").parquet(f"{progress}/e={epoch:012d}"))
-        finally:
-            batch.unpersist()
+        folder = f"{target}/epoch={epoch:012d}"
+        fresh = batch.where("_since = _until").select("_first.*").select(*dedup.columns)
+        fresh.write.mode("overwrite").parquet(folder)
+        if on_fresh is not None:
+            on_fresh(batch.sparkSession.read.schema(fresh.schema).parquet(folder), epoch)
 
     return (dedup.aggregate.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", f"{checkpoint}/stream")

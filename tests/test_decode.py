@@ -1,5 +1,6 @@
 """Feed decoders on dirty records: broken, null, off-schema and mistyped payloads."""
 
+from pyspark.sql import functions as F
 from datetime import datetime
 
 from roadflow.operators import decode
@@ -64,3 +65,12 @@ def test_incidents_keep_broken_rows_as_nulls(spark):
     assert out[0].occurred_at == datetime(2025, 1, 1, 7, 5)
     assert out[0].incident_message == "Accident on ROAD"
     assert out[1].type is None and out[1].message is None and out[2].incident_date is None
+
+
+def test_only_one_complete_object_counts(spark):
+    from roadflow.operators.decode import is_json_object
+
+    values = {'{"a":1}': True, ' {"a":{"b":[1]}} ': True, '{"a":1} xyz': False, '{"a":1}{"b":2}': False,
+              '{"a":1': False, "[1]": False, "": False, None: False}
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    assert {r[0]: r[1] for r in df.select("value", is_json_object(F.col("value"))).collect()} == values

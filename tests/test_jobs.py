@@ -80,3 +80,21 @@ def test_daily_report_counts_up_to_the_run(spark):
     days = {r.date: r.result for r in incident_report_backfill(log, date(2025, 1, 5), date(2025, 1, 8)).collect()}
     # 2025-01-05T15:59:59 UTC is 23:59:59 local, after that night's run, so the 5th counts nothing
     assert days == {date(2025, 1, 5): 0, date(2025, 1, 6): 2, date(2025, 1, 7): 0, date(2025, 1, 8): 1}
+
+
+def test_jobs_over_nothing_give_nothing(spark, scratch):
+    from roadflow.plans import incidents, speed
+    from roadflow.schemas import TABLE_SCHEMAS
+
+    assert speed.nightly_congestion_profile(spark, data_dir("sf0.001"), as_of="2020-01-01T00:00:00Z").count() == 0
+    spark.createDataFrame([], TABLE_SCHEMAS["incident_log"]).write.parquet(f"{scratch}/incident_log.parquet")
+    assert incidents.incident_report_backfill(spark, scratch).count() == 0
+
+
+def test_published_stamps_keep_their_microseconds(spark):
+    from roadflow.plans import feeds
+    from roadflow.sources.tables import read_table
+
+    stored = {r[0] for r in read_table(spark, data_dir("odd"), "camera_snapshots").select("fetched_at").collect()}
+    got = {r[0] for r in feeds.publish_camera_records(spark, data_dir("odd")).select("fetched_at").collect()}
+    assert got and got <= stored

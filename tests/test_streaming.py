@@ -155,3 +155,23 @@ def test_offsets_compare_within_their_partition(spark, scratch):
         ingest.await_all(ingest.run_ingest(env, targets, only=("speed_bands",), period_seconds=None))
     got = sorted((r.link_id, r.seq, r.speed_band) for r in ingest.read_serving_table(spark, targets.table("speed_bands")).collect())
     assert got == [("L0", 0, 1), ("L1", 0, 1)]
+
+
+def test_nothing_is_lost_between_batches(spark, scratch):
+    # a made-up feed without signs: the second batch brings a new key in both partitions and a record four hours late
+    value = '{"LinkID": "%s", "RoadName": "R", "SpeedBand": 1, "MinimumSpeed": "10", "MaximumSpeed": "19"}'
+    first = [(0, value % "A", "2025-01-01 10:00:00.123456", 0), (5, value % "B", "2025-01-01 10:00:01", 1)]
+    later = [(1, value % "C", "2025-01-01 10:00:02", 0), (6, value % "C", "2025-01-01 10:00:03", 1),
+             (7, value % "D", "2025-01-01 06:00:00", 1), (8, value % "A", "2025-01-01 10:00:04", 1)]
+    src, targets = os.path.join(scratch, "src"), ingest.IngestTargets(os.path.join(scratch, "out"))
+    schema = "seq bigint, topic string, value string, arrived_at timestamp, partition int"
+    for i, chunk in enumerate((first, later)):
+        rows = [(seq, "traffic_speedbands", v, at, part) for seq, v, at, part in chunk]
+        (spark.createDataFrame(rows, schema.replace("timestamp", "string"))
+         .withColumn("arrived_at", F.col("arrived_at").cast("timestamp"))
+         .coalesce(1).write.parquet(os.path.join(src, f"b{i}")))
+        env = spark.readStream.schema(schema).parquet(os.path.join(src, "*"))
+        ingest.await_all(ingest.run_ingest(env, targets, only=("speed_bands", "signs")))
+    got = ingest.read_serving_table(spark, targets.table("speed_bands")).collect()
+    assert sorted((r.link_id, r.seq) for r in got) == [("A", 0), ("B", 5), ("C", 1), ("D", 7)]
+    assert ingest.read_serving_table(spark, targets.table("signs")).count() == 0
