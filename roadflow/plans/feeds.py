@@ -18,7 +18,7 @@ from roadflow.schemas import JSON_STAMPS
 from roadflow.session import ensure_utc, fresh_work_dir
 from roadflow.sources.feeds import read_feed
 from roadflow.sources.sinks import publish_records, write_records
-from roadflow.sources.snapshots import flatten_cameras
+from roadflow.sources.snapshots import flatten_cameras, unwrap_snapshot
 from roadflow.sources.tables import read_table, table_path
 from roadflow.streaming import aggregates as agg
 from roadflow.streaming import archive as arch
@@ -264,6 +264,23 @@ FROM feed_envelope WHERE topic IN ('traffic_incidents', 'traffic_speedbands', 't
 
 # ---- camera documents and provider responses
 
+# Topic that the records of each polled provider feed belong to.
+FEED_TOPICS = {"speedbands": "traffic_speedbands", "incidents": "traffic_incidents", "vms": "traffic_vms"}
+
+
+def unwrap_api_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed provider responses as single feed records: one row per element, ready for its topic's decoder.
+
+    Refused, failed, empty and cut-off responses give no records.
+    """
+    ensure_utc(spark)
+    topics = F.create_map(*[F.lit(x) for pair in FEED_TOPICS.items() for x in pair])
+    responses = spark.read.parquet(table_path(data_dir, "provider_responses"))
+    records = unwrap_snapshot(responses, keep=("response_id", "fetched_at", "feed"))
+    return records.select("response_id", "fetched_at", F.try_element_at(topics, F.col("feed")).alias("topic"),
+                          "position", "value")
+
+
 def publish_camera_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Serialise flattened camera frames as JSON records for the image topic and write them.
 

@@ -47,9 +47,25 @@ def test_annual_csv_round_trip(spark, scratch):
 def test_snapshot_unwrap(spark):
     # provider responses made up for the test
     docs = spark.createDataFrame([(1, '{"value": [{"Type": "A", "Latitude": 1.0}, {"Type": "B"}]}'),
-                                  (2, '{"odata": 1}'), (3, '{"value": []}'), (4, "not json")], "id int, body string")
-    out = unwrap_snapshot(docs, INCIDENT_WIRE, keep=("id",)).collect()
-    assert [(r.id, r.Type) for r in out] == [(1, "A"), (1, "B")]
+                                  (2, '{"odata": 1}'), (3, '{"value": []}'), (4, "not json"),
+                                  (5, '{"value": [{"Type": "C"}, {"Ty'), (6, None)], "id int, body string")
+    out = unwrap_snapshot(docs, keep=("id",)).collect()
+    assert [(r.id, r.position, json.loads(r.value)) for r in out] == [
+        (1, 0, {"Type": "A", "Latitude": 1.0}), (1, 1, {"Type": "B"})]
+
+
+def test_every_record_of_the_stored_responses_is_unwrapped(spark):
+    from roadflow.plans.feeds import unwrap_api_snapshots
+
+    want = []
+    for r in spark.read.parquet(os.path.join(data_dir("odd"), "provider_responses.parquet")).collect():
+        try:
+            records = json.loads(r.body or "{}").get("value") or []
+        except ValueError:
+            continue
+        want += [(r.response_id, i, record) for i, record in enumerate(records)]
+    got = [(r.response_id, r.position, json.loads(r.value)) for r in unwrap_api_snapshots(spark, data_dir("odd")).collect()]
+    assert len(want) > 100 and sorted(got, key=str) == sorted(want, key=str)
 
 
 def test_camera_records_round_trip(spark):
