@@ -137,14 +137,19 @@ def _strings(docs: DataFrame) -> DataFrame:
 def _covered(table: pa.Table) -> pa.Table:
     """Ranges of bytes (text_key, first, last) that repeated windows of a group of anchors cover."""
     places = table.column("place").to_numpy()
-    strings = np.zeros((len(places), STRING), np.uint16)
-    for row, place, text in zip(strings, places.tolist(), table.column("around")):
-        part = np.frombuffer(text.as_buffer(), np.uint8)
-        start = max(0, REACH - place)
+    # Equal surroundings are sorted once, or twice where several anchors have them, which shows that they repeat.
+    rows: dict[tuple[int, bytes], int] = {}
+    which = np.empty(len(places), np.int64)
+    for i, (place, text) in enumerate(zip(places.tolist(), table.column("around"))):
+        key = (max(0, REACH - place), text.as_py())
+        which[i] = rows.setdefault(key, len(rows))
+    counts = np.bincount(which, minlength=len(rows))
+    strings = np.zeros((len(rows), STRING), np.uint16)
+    for row, (start, text) in zip(strings, rows):
+        part = np.frombuffer(text, np.uint8)
         row[start:start + len(part)] = part
         row[start:start + len(part)] += 1
-    # An anchor's string sorts among those of all anchors of the group; only equal anchors share 400 symbols.
-    found = repeated_columns(strings)
+    found = repeated_columns(np.concatenate((strings, strings[counts > 1])))[:len(rows)][which]
     hit = found.any(axis=1)
     first = places[hit] - REACH + found[hit].argmax(axis=1)
     last = places[hit] + WINDOW - found[hit][:, ::-1].argmax(axis=1)
