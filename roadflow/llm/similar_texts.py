@@ -11,9 +11,13 @@ How common shingles are is counted in two steps.  The first counts a fixed share
 of all shingles (`COUNTED` in `PARTS`) and orders the others behind them, which
 leaves the search exact and the counting small; it rules out most texts.  The
 second counts all shingles of the texts left.  Texts with equal sets are one node.
-Candidates are checked in two steps as well: first each node against one node of its lists, a few times over, which joins
-large groups of copies without comparing all their pairs, then every pair that
-shares a short list and is not yet in one group.
+Lists with the same texts, such as those of one shared passage, are one list.
+Candidates are checked in two steps as well: first each node against one node of
+its lists, a few times over, which joins large groups of copies without comparing
+all their pairs, then every pair that shares a short list and is not yet in one
+group.  Of these, most are ruled out by parity marks: sets whose marks differ in
+d bits differ in at least d shingles, and similar ones in a seventh of their
+joint size at most.
 
 Words are split at ASCII white space after lower-casing A-Z.  A text with fewer
 than five words has one shingle, all of it; null and blank texts have none and
@@ -40,6 +44,7 @@ HASHES_PER_GROUP = 1_000_000
 KNOWN_WORDS = 500_000
 BROADCAST_NODES = 2_000_000
 LEADER_ROUNDS = 4
+MARKS = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -143,6 +148,29 @@ def _short_lists(sets: DataFrame, counted: int) -> DataFrame:
             .select(F.col("entry.shingle").alias("shingle"), "node", "size"))
 
 
+def _merged(lists: DataFrame) -> DataFrame:
+    """One of all lists with the same sets, with their number as `weight`; lists of one set lead to no pairs and go."""
+    holders = lists.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor("node").alias("a"),
+                                           F.bit_xor(F.xxhash64("node")).alias("b")).where("n > 1")
+    kept = holders.groupBy("n", "a", "b").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+    return lists.join(kept.select("shingle", "weight"), "shingle")
+
+
+def parity_marks(own: np.ndarray) -> np.ndarray:
+    """For each of `MARKS` classes of hashes, whether the set holds an odd number of them."""
+    odd = np.bincount(((own >> np.uint64(20)) % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _with_marks(sets: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = [parity_marks(np.frombuffer(x.as_buffer(), np.uint64)) for x in batch.column("sent")]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(marks, pa.list_(pa.int64()))], ["node", "marks"])
+
+    return sets.select("node", "sent").mapInArrow(run, "node long, marks array<long>")
+
+
 def reach_overlap(x: np.ndarray, y: np.ndarray) -> bool:
     """Whether two sorted sets are similar enough; the smaller one's elements are probed in the larger."""
     if len(x) > len(y):
@@ -181,7 +209,7 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
     rows = rows.select(F.struct("wanted").alias("row"), "text")
     held = (_with_sets(rows, whole=True).where("node = row.wanted").groupBy("node")
             .agg(*[F.first(c).alias(c) for c in ("size", "n_sent", "sent")]).checkpoint())
-    lists = _short_lists(held, PARTS).checkpoint()
+    lists = _merged(_short_lists(held, PARTS).checkpoint()).checkpoint()
 
     nodes = lists.select("node").distinct()
     groups, links = nodes.withColumn("component", F.col("node")), None
@@ -190,7 +218,7 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
         leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("place"), "node", "size", "component"))
         tries = (placed.join(placed.groupBy("shingle").agg(leader.alias("leader")), "shingle")
                  .where("component != leader.component and 4 * least(size, leader.size) >= 3 * greatest(size, leader.size)")
-                 .groupBy("node", F.col("leader.node").alias("v")).count()
+                 .groupBy("node", F.col("leader.node").alias("v")).agg(F.sum("weight").alias("count"))
                  .groupBy(F.col("node").alias("u")).agg(F.max_by("v", F.struct("count", "v")).alias("v")))
         found = _linked(tries, held).checkpoint()
         links = found if links is None else links.unionByName(found)
@@ -200,10 +228,13 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
 
     placed = lists.join(groups, "node")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    open_lists = placed.join(mixed.select("shingle"), "shingle")
-    left = open_lists.select("shingle", *[F.col(c).alias(f"{c}_u") for c in ("node", "size", "component")])
-    rest = (left.join(open_lists, "shingle")
+    open_lists = placed.join(mixed.select("shingle"), "shingle").join(_with_marks(held), "node")
+    columns = ("node", "size", "component", "marks")
+    left = open_lists.select("shingle", *[F.col(c).alias(f"{c}_u") for c in columns])
+    differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("marks_u")[i])) for i in range(MARKS // 64))
+    rest = (left.join(open_lists.select("shingle", *columns), "shingle")
             .where("component_u < component and 4 * least(size, size_u) >= 3 * greatest(size, size_u)")
+            .where(7 * differ <= F.col("size") + F.col("size_u"))
             .select(F.col("node_u").alias("u"), F.col("node").alias("v")).distinct())
     more = _linked(rest, held)
     return connected_components(nodes, links.unionByName(more))
