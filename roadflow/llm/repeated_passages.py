@@ -29,6 +29,7 @@ WINDOW, GRAM = 400, 64
 REACH = WINDOW - GRAM              # bytes before and after an anchor that its windows can hold
 STRING = REACH + WINDOW
 ANCHORS_PER_GROUP = 8_000           # of all anchors; those that occur once are left out before
+COMBINED = 50_000                   # anchors that a task holds while it combines equal surroundings
 BROADCAST_TEXTS = 2_000_000
 BASE = 0x9E3779B97F4A7C15
 PIECE = 1 << 16
@@ -117,43 +118,57 @@ def _grams(docs: DataFrame) -> DataFrame:
 
 
 def _strings(docs: DataFrame) -> DataFrame:
-    """One row per anchor: text_key, place, gram and around, the STRING bytes that its windows can hold."""
+    """gram, start and around (the STRING bytes that an anchor's windows can hold, and its place in them), with the
+    texts and places that have them.  Equal surroundings are combined before they are shuffled."""
+    def rows(held: dict[tuple[int, int, bytes], list[tuple[int, int]]]) -> pa.RecordBatch:
+        grams, starts, around = zip(*held)
+        keys = [[key for key, _ in found] for found in held.values()]
+        places = [[place for _, place in found] for found in held.values()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(grams, pa.int64()), pa.array(starts, pa.int64()), pa.array(around, pa.binary()),
+             pa.array(keys, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int64()))],
+            ["gram", "start", "around", "text_keys", "places"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
+        count = 0
         for batch in batches:
             for key, text in zip(batch.column("text_key").to_pylist(), batch.column("data")):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                at, grams = anchors(data)
+                at, grams = anchors(np.frombuffer(text.as_buffer(), np.uint8))
                 raw = text.as_py() if len(at) else b""
-                for i in range(0, len(at), 4096):
-                    part = at[i:i + 4096]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), key)), pa.array(part), pa.array(grams[i:i + 4096].view(np.int64)),
-                         pa.array([raw[max(0, p - REACH):p + WINDOW] for p in part.tolist()], pa.binary())],
-                        ["text_key", "place", "gram", "around"])
+                for place, gram in zip(at.tolist(), grams.view(np.int64).tolist()):
+                    around = raw[max(0, place - REACH):place + WINDOW]
+                    held.setdefault((gram, min(place, REACH), around), []).append((key, place))
+                    count += 1
+                    if count % COMBINED == 0:
+                        yield rows(held)
+                        held = {}
+        if held:
+            yield rows(held)
 
-    return docs.mapInArrow(run, "text_key long, place long, gram long, around binary")
+    return docs.mapInArrow(run, "gram long, start long, around binary, text_keys array<long>, places array<long>")
 
 
 def _covered(table: pa.Table) -> pa.Table:
     """Ranges of bytes (text_key, first, last) that repeated windows of a group of anchors cover."""
-    places = table.column("place").to_numpy()
     # Equal surroundings are sorted once, or twice where several anchors have them, which shows that they repeat.
     rows: dict[tuple[int, bytes], int] = {}
-    which = np.empty(len(places), np.int64)
-    for i, (place, text) in enumerate(zip(places.tolist(), table.column("around"))):
-        key = (max(0, REACH - place), text.as_py())
-        which[i] = rows.setdefault(key, len(rows))
-    counts = np.bincount(which, minlength=len(rows))
+    which = np.array([rows.setdefault((start, text.as_py()), len(rows))
+                      for start, text in zip(table.column("start").to_pylist(), table.column("around"))])
+    found_in = table.column("places").combine_chunks()
+    which = np.repeat(which, found_in.value_lengths().to_numpy())
+    places = found_in.flatten().to_numpy()
+    keys = table.column("text_keys").combine_chunks().flatten().to_numpy()
     strings = np.zeros((len(rows), STRING), np.uint16)
     for row, (start, text) in zip(strings, rows):
         part = np.frombuffer(text, np.uint8)
-        row[start:start + len(part)] = part
-        row[start:start + len(part)] += 1
-    found = repeated_columns(np.concatenate((strings, strings[counts > 1])))[:len(rows)][which]
-    hit = found.any(axis=1)
-    first = places[hit] - REACH + found[hit].argmax(axis=1)
-    last = places[hit] + WINDOW - found[hit][:, ::-1].argmax(axis=1)
-    return pa.table({"text_key": table.column("text_key").to_numpy()[hit], "first": first, "last": last})
+        row[REACH - start:REACH - start + len(part)] = part
+        row[REACH - start:REACH - start + len(part)] += 1
+    twice = strings[np.bincount(which, minlength=len(rows)) > 1]
+    found = repeated_columns(np.concatenate((strings, twice)))[:len(rows)]
+    first, last = found.argmax(axis=1) - REACH, WINDOW - found[:, ::-1].argmax(axis=1)
+    hit = found.any(axis=1)[which]
+    return pa.table({"text_key": keys[hit], "first": (places + first[which])[hit], "last": (places + last[which])[hit]})
 
 
 def remove_repeated(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
