@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow import DEFAULT_TZ
@@ -105,16 +105,30 @@ def incident_location_clusters(incident_log: DataFrame, degrees: float = 0.0005)
     Points are distinct non-null positions; two are linked when both
     coordinate differences are within `degrees`.  Each point gets its
     cluster's smallest point, the cluster size and its own incident count.
+
+    All points of a cell half as wide as `degrees` belong together, so each is
+    linked to the cell's smallest point.  Cells are compared by their border
+    points only: a point with another one beyond it, seen from the other cell,
+    is never the only link.
     """
     pts = (incident_log.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
            .select("latitude", "longitude").distinct())
-    a = pts.select(F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"))
-    b = pts.select(F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"))
-    pairs = box_pairs(a, b, degrees)
-    edges = pairs.select(F.struct(F.col("a_lat").alias("lat"), F.col("a_lon").alias("lon")).alias("u"),
-                         F.struct(F.col("b_lat").alias("lat"), F.col("b_lon").alias("lon")).alias("v")
-                         ).where(F.col("u") < F.col("v"))
-    nodes = pts.select(F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("node"))
+    point = F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    cell = Window.partitionBy(*[F.floor(F.col(c) / (degrees / 2)) for c in ("latitude", "longitude")])
+    on_border = F.lit(False)
+    for east in (1, -1):
+        for north in (1, -1):
+            lon, lat = F.col("longitude") * east, F.col("latitude") * north
+            beyond = cell.orderBy(lon.desc(), lat.desc()).rowsBetween(Window.unboundedPreceding, -1)
+            on_border = on_border | F.coalesce(lat > F.max(lat).over(beyond), F.lit(True))
+    cells = pts.select(point.alias("u"), F.min(point).over(cell).alias("v"), on_border.alias("border")).checkpoint()
+    border = cells.where("border")
+    pairs = box_pairs(border.select(F.col("u.lat").alias("a_lat"), F.col("u.lon").alias("a_lon")),
+                      border.select(F.col("u.lat").alias("b_lat"), F.col("u.lon").alias("b_lon")), degrees)
+    across = pairs.select(F.struct(F.col("a_lat").alias("lat"), F.col("a_lon").alias("lon")).alias("u"),
+                          F.struct(F.col("b_lat").alias("lat"), F.col("b_lon").alias("lon")).alias("v"))
+    edges = cells.select("u", "v").unionByName(across.where(F.col("u") < F.col("v")))
+    nodes = cells.select(F.col("u").alias("node"))
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count("*").alias("cluster_size"))
     counts = (incident_log.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

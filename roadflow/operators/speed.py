@@ -8,6 +8,8 @@ filter the raw stamp text first so the range reaches the Parquet reader.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,21 +58,6 @@ def speed_readings(log: DataFrame, distinct: bool = True, since=None, until=None
     )
 
 
-def prepare_speed_history(raw: DataFrame, stamp_col: str = "logged_at") -> DataFrame:
-    """Archived speed band lines ready for profiling: speeds typed, geometry dropped.
-
-    Raises when the stamp column is missing, instead of producing an empty
-    profile; speeds become whole km/h (decimal text truncated), other texts stay.
-    """
-    if stamp_col not in raw.columns:
-        raise ValueError(f"speed history has no {stamp_col!r} column")
-    out = raw.drop(*[c for c in ("start_lon", "start_lat", "end_lon", "end_lat") if c in raw.columns])
-    for c in ("minimum_speed", "maximum_speed"):
-        if c in out.columns:
-            out = out.withColumn(c, speed_from_text(F.col(c).cast("string")))
-    return out
-
-
 def readings_on_local_day(log: DataFrame, as_of, tz: str = DEFAULT_TZ) -> DataFrame:
     """Distinct readings logged on the local calendar date of `as_of`."""
     start, end = local_day_bounds(local_day_of(as_of, tz), tz)
@@ -143,6 +130,17 @@ def archive_day_span(log: DataFrame, tz: str = DEFAULT_TZ):
     return row["a"], row["b"]
 
 
+def last_nightly_run(as_of, last_day: date | None, tz: str = DEFAULT_TZ) -> datetime:
+    """The newest run at 23:00 local time that is neither after `as_of` nor after `last_day`."""
+    def run_on(day: date) -> datetime:
+        return local_day_bounds(day, tz)[1] - timedelta(hours=1)
+
+    day = local_day_of(as_of, tz)
+    if run_on(day) > as_instant(as_of):
+        day -= timedelta(days=1)
+    return run_on(min(day, last_day or day))
+
+
 def profile_as_of(versions: DataFrame, as_of, road: str | None = None) -> DataFrame:
     """Newest version per road and hour with `recorded_at <= as_of` (an as-of lookup)."""
     rows = versions.where(F.col("recorded_at") <= ts_lit(as_instant(as_of)))

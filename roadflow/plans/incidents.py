@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,15 +190,21 @@ WHERE ts >= TIMESTAMP '2025-01-05 16:00:00' AND ts <= TIMESTAMP '2025-01-06 15:0
 """
 
 
-def incident_report_rows(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The daily report for every local date the incident archive covers (not written)."""
+def incident_report_rows(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, month_of=None) -> DataFrame:
+    """The daily report for every local date the incident archive covers (not written), or those of one month."""
     log = _log(spark, data_dir)
     local_day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz),
                                              ops.parse_stamp(F.col("logged_at")).cast("timestamp_ntz")))
     span = log.select(local_day.alias("d")).agg(F.min("d").alias("a"), F.max("d").alias("b")).first()
-    if span["a"] is None:
+    first, last = span["a"], span["b"]
+    if first is not None and month_of is not None:
+        month, after = ops.local_month_bounds(month_of, tz)
+        first, last = max(first, month), min(last, after - timedelta(days=1))
+        log = log.where(ops.stamp_text_range(F.col("logged_at"), ops.local_day_bounds(month, tz)[0],
+                                             ops.local_day_bounds(after, tz)[0]))
+    if first is None or first > last:
         return ops.incident_report_backfill(log, "1970-01-01", "1970-01-01", tz).limit(0)
-    return ops.incident_report_backfill(log, span["a"], span["b"], tz)
+    return ops.incident_report_backfill(log, first, last, tz)
 
 
 def incident_report_backfill(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ,
@@ -223,9 +231,13 @@ FROM days LEFT JOIN c USING (d)
 """
 
 
-def reports_this_month(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Daily report results of the local calendar month of `as_of`."""
-    return ops.reports_this_month(incident_report_rows(spark, data_dir, tz), as_of, tz)
+def reports_this_month(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, tz: str = DEFAULT_TZ,
+                       report_table: str | None = None) -> DataFrame:
+    """Daily report results of the local calendar month of `as_of`, from `report_table` or else from the archive."""
+    ensure_utc(spark)
+    reports = (spark.read.parquet(report_table) if report_table
+               else incident_report_rows(spark, data_dir, tz, month_of=as_of))
+    return ops.reports_this_month(reports, as_of, tz)
 
 
 REPORTS_THIS_MONTH_SQL = f"""

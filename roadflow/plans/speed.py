@@ -100,12 +100,20 @@ FROM a
 
 
 def profile_as_of(spark: SparkSession, data_dir: str, as_of=PROFILE_LOOKUP_AS_OF, road: str | None = None,
-                  tz: str = DEFAULT_TZ) -> DataFrame:
-    """The profile per road and hour as it stood at `as_of` (newest version not after it)."""
-    versions = profile_versions(spark, data_dir, tz)
-    out = ops.profile_as_of(versions, as_of, road)
-    return out.select("road_name", "hour_of_day", "average_speedband", "rounded_speedband",
-                      "speedband_description", "recorded_at")
+                  tz: str = DEFAULT_TZ, profile_table: str | None = None) -> DataFrame:
+    """The profile per road and hour as it stood at `as_of` (newest version not after it).
+
+    Versions come from `profile_table` if given.  Without one, the version of the last nightly run is computed from
+    the archive up to that run.
+    """
+    if profile_table:
+        ensure_utc(spark)
+        return ops.profile_as_of(spark.read.parquet(profile_table), as_of, road).select(*PROFILE_COLUMNS)
+    log = _log(spark, data_dir, required=("logged_at",))
+    run = ops.last_nightly_run(as_of, ops.archive_day_span(log, tz)[1], tz)
+    if road is not None:
+        log = log.where(F.col("road_name") == F.lit(road))
+    return ops.congestion_profile(log, run, tz).select(*PROFILE_COLUMNS)
 
 
 PROFILE_AS_OF_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from testdata import data_dir
 from roadflow.operators.common import filter_by_age
-from roadflow.operators.speed import prepare_speed_history
+from roadflow.operators.speed import speed_readings
 from roadflow.schemas import INCIDENT_WIRE, VEHICLE_ENGINES
 from roadflow.sources.feeds import read_annual_csv, read_archive, read_feed
 from roadflow.sources.sinks import publish_records, scan_table
@@ -89,12 +89,12 @@ def test_scan_preview_and_age_filter(spark):
     assert [r.rank for r in older.collect()] == [1, 2]
 
 
-def test_speed_history_needs_its_stamp(spark):
+def test_speed_history_needs_its_stamp(spark, tmp_path):
     log = read_table(spark, data_dir("sf0.001"), "speedband_log")
-    prepared = prepare_speed_history(log)
-    assert "start_lon" not in prepared.columns and dict(prepared.dtypes)["minimum_speed"] == "int"
+    assert dict(speed_readings(log).dtypes)["min_speed"] == "int"
+    log.drop("logged_at").write.parquet(f"{tmp_path}/speedband_log.parquet")
     try:
-        prepare_speed_history(log.drop("logged_at"))
+        read_table(spark, str(tmp_path), "speedband_log", ("logged_at",))
     except ValueError:
         pass
     else:
