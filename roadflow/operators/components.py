@@ -21,7 +21,7 @@ def _signature(edges: DataFrame) -> tuple:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("_m"))
     low = low.select("u", F.least(F.col("u"), F.col("_m")).alias("_m"))
     return (both.join(low, "u").where(F.col("v") > F.col("u"))
