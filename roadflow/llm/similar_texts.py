@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.text import packed
@@ -183,16 +183,18 @@ def reach_overlap(x: np.ndarray, y: np.ndarray) -> bool:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (u, v) whose sets are similar enough."""
+    """The pairs (u, v) whose sets are similar enough, with their other columns, which are numbers."""
+    columns = pairs.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = [reach_overlap(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))
                     for x, y in zip(batch.column("x"), batch.column("y"))]
-            yield batch.select(["u", "v"]).filter(pa.array(good, pa.bool_()))
+            yield batch.select(columns).filter(pa.array(good, pa.bool_()))
 
     x = sets.select(F.col("node").alias("u"), F.col("sent").alias("x"))
     y = sets.select(F.col("node").alias("v"), F.col("sent").alias("y"))
-    return pairs.select("u", "v").join(x, "u").join(y, "v").select("u", "v", "x", "y").mapInArrow(run, "u long, v long")
+    return pairs.join(x, "u").join(y, "v").select(*columns, "x", "y").mapInArrow(run, ", ".join(f"{c} long" for c in columns))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -215,16 +217,18 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
     groups, links = nodes.withColumn("component", F.col("node")), None
     for turn in range(LEADER_ROUNDS):
         placed = lists.join(groups, "node")
-        leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("place"), "node", "size", "component"))
+        leader = F.min(F.struct(_rank("component", turn).alias("rank"), "component", "node", "size"))
         tries = (placed.join(placed.groupBy("shingle").agg(leader.alias("leader")), "shingle")
                  .where("component != leader.component and 4 * least(size, leader.size) >= 3 * greatest(size, leader.size)")
-                 .groupBy("node", F.col("leader.node").alias("v")).agg(F.sum("weight").alias("count"))
-                 .groupBy(F.col("node").alias("u")).agg(F.max_by("v", F.struct("count", "v")).alias("v")))
+                 .groupBy(F.col("node").alias("u"), F.col("component").alias("own"), F.col("leader.node").alias("v"),
+                          F.col("leader.component").alias("other")).agg(F.sum("weight").alias("count"))
+                 .groupBy("u", "own").agg(F.max_by(F.struct("v", "other"), F.struct("count", "v")).alias("best"))
+                 .select("u", "own", "best.v", "best.other"))
         found = _linked(tries, held).checkpoint()
         links = found if links is None else links.unionByName(found)
-        groups = connected_components(nodes, links).checkpoint()
         if found.isEmpty():
             break
+        groups = _followed(groups, found, turn).checkpoint()
 
     placed = lists.join(groups, "node")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
@@ -237,7 +241,21 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
             .where(7 * differ <= F.col("size") + F.col("size_u"))
             .select(F.col("node_u").alias("u"), F.col("node").alias("v")).distinct())
     more = _linked(rest, held)
-    return connected_components(nodes, links.unionByName(more))
+    return connected_components(nodes, links.select("u", "v").unionByName(more))
+
+
+def _rank(component: str, turn: int) -> Column:
+    return F.xxhash64(component, F.lit(turn))
+
+
+def _followed(groups: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+    """Each component joins one that it links with, or the one that this one joins.  Links lead to lower ranks only, so
+    there are no circles.  Longer chains stay in parts, which costs comparisons later but no links."""
+    lowest = F.min(F.struct(_rank("other", turn).alias("rank"), "other"))
+    steps = found.groupBy("own").agg(lowest.alias("lowest")).select("own", F.col("lowest.other").alias("next"))
+    after = steps.select(F.col("own").alias("next"), F.col("next").alias("last"))
+    steps = steps.join(after, "next", "left").select(F.col("own").alias("component"), F.coalesce("last", "next").alias("to"))
+    return groups.join(steps, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
 
 
 def _grouped(docs: DataFrame, payload, text: str, doc_id: str) -> DataFrame:
