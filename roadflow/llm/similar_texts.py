@@ -15,7 +15,9 @@ Lists with the same texts, such as those of one shared passage, are one list.
 Candidates are checked in two steps as well: first each node against one node of
 its lists, a few times over, which joins large groups of copies without comparing
 all their pairs, then every pair that shares a short list and is not yet in one
-group.  Of these, most are ruled out by parity marks: sets whose marks differ in
+group.  Of these, most are ruled out by place: from the rarest shingle that two
+similar sets share, either has 3/7 of their joint size left.  Parity marks rule out
+more: sets whose marks differ in
 d bits differ in at least d shingles, and similar ones in a seventh of their
 joint size at most.
 
@@ -136,24 +138,27 @@ def _repeated(table: pa.Table, counted: int) -> pa.Table:
 
 
 def _short_lists(sets: DataFrame, counted: int) -> DataFrame:
-    """(shingle, node, size): the short lists, without shingles that one set alone holds."""
+    """(shingle, held_by, node, size, position): the short lists, without shingles that one set alone holds.  A position
+    counts the set's rarer shingles."""
     total = sets.agg(F.sum("n_sent")).first()[0] or 0
     repeated = _dealt(sets, 1 + total // HASHES_PER_GROUP).groupBy("group").applyInArrow(
         lambda table: _repeated(table, counted), "node long, late boolean, held_by long, shingle long")
     lists = repeated.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("late", "held_by", "shingle"))).alias("many"))
     sizes = sets.groupBy("node").agg(F.first("size").alias("size"), F.first("n_sent").alias("n_sent"))
-    short = (F.floor(F.col("size") / 4) + 1 - F.col("n_sent") + F.size("many")).cast("int")
+    alone = F.col("n_sent") - F.size("many")
+    short = (F.floor(F.col("size") / 4) + 1 - alone).cast("int")
     return (lists.join(sizes, "node").where(short > 0)
-            .select("node", "size", F.explode(F.slice("many", F.lit(1), short)).alias("entry"))
-            .select(F.col("entry.shingle").alias("shingle"), "node", "size"))
+            .select("node", "size", alone.alias("alone"), F.posexplode(F.slice("many", F.lit(1), short)).alias("at", "entry"))
+            .select("entry.shingle", "entry.held_by", "node", "size", (F.col("alone") + F.col("at")).alias("position")))
 
 
 def _merged(lists: DataFrame) -> DataFrame:
-    """One of all lists with the same sets, with their number as `weight`; lists of one set lead to no pairs and go."""
-    holders = lists.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor("node").alias("a"),
-                                           F.bit_xor(F.xxhash64("node")).alias("b")).where("n > 1")
-    kept = holders.groupBy("n", "a", "b").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
-    return lists.join(kept.select("shingle", "weight"), "shingle")
+    """The rarest of all lists with the same sets, with their number as `weight`; lists of one set lead to no pairs and
+    go."""
+    holders = lists.groupBy("held_by", "shingle").agg(F.count("*").alias("n"), F.bit_xor("node").alias("a"),
+                                                      F.bit_xor(F.xxhash64("node")).alias("b")).where("n > 1")
+    kept = holders.groupBy("n", "a", "b").agg(F.min(F.struct("held_by", "shingle")).alias("first"), F.count("*").alias("weight"))
+    return lists.join(kept.select("first.shingle", "weight"), "shingle")
 
 
 def parity_marks(own: np.ndarray) -> np.ndarray:
@@ -233,11 +238,11 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
     placed = lists.join(groups, "node")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
     open_lists = placed.join(mixed.select("shingle"), "shingle").join(_with_marks(held), "node")
-    columns = ("node", "size", "component", "marks")
+    columns = ("node", "size", "position", "component", "marks")
     left = open_lists.select("shingle", *[F.col(c).alias(f"{c}_u") for c in columns])
     differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("marks_u")[i])) for i in range(MARKS // 64))
     rest = (left.join(open_lists.select("shingle", *columns), "shingle")
-            .where("component_u < component and 4 * least(size, size_u) >= 3 * greatest(size, size_u)")
+            .where("component_u < component and 7 * least(size - position, size_u - position_u) >= 3 * (size + size_u)")
             .where(7 * differ <= F.col("size") + F.col("size_u"))
             .select(F.col("node_u").alias("u"), F.col("node").alias("v")).distinct())
     more = _linked(rest, held)
