@@ -12,14 +12,15 @@ of all shingles (`COUNTED` in `PARTS`) and orders the others behind them, which
 leaves the search exact and the counting small; it rules out most texts.  The
 second counts all shingles of the texts left.  Texts with equal sets are one node.
 Lists with the same texts, such as those of one shared passage, are one list.
-Candidates are checked in two steps as well: first each node against one node of
-its lists, a few times over, which joins large groups of copies without comparing
-all their pairs, then every pair that shares a short list and is not yet in one
-group.  Of these, most are ruled out by place: from the rarest shingle that two
-similar sets share, either has 3/7 of their joint size left.  Parity marks rule out
-more: sets whose marks differ in
-d bits differ in at least d shingles, and similar ones in a seventh of their
-joint size at most.
+Candidates are checked in two steps as well: first each node against the nearest of
+at most `LEADERS` nodes of its lists, a few times over, which joins large groups of
+copies without comparing all their pairs, then every pair that shares a short list
+and is not yet in one group.
+
+Most pairs are ruled out before their sets are read.  From the rarest shingle that
+two similar sets share, either has 3/7 of their joint size left.  And sets whose
+parity marks differ in d bits differ in at least d shingles, similar ones in a
+seventh of their joint size at most.
 
 Words are split at ASCII white space after lower-casing A-Z.  A text with fewer
 than five words has one shingle, all of it; null and blank texts have none and
@@ -45,7 +46,7 @@ COUNTED, PARTS = 2, 5
 HASHES_PER_GROUP = 1_000_000
 KNOWN_WORDS = 500_000
 BROADCAST_NODES = 2_000_000
-LEADER_ROUNDS = 4
+LEADER_ROUNDS, LEADERS = 4, 32
 MARKS = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,12 +154,11 @@ def _short_lists(sets: DataFrame, counted: int) -> DataFrame:
 
 
 def _merged(lists: DataFrame) -> DataFrame:
-    """The rarest of all lists with the same sets, with their number as `weight`; lists of one set lead to no pairs and
-    go."""
+    """The rarest of all lists with the same sets; lists of one set lead to no pairs and go."""
     holders = lists.groupBy("held_by", "shingle").agg(F.count("*").alias("n"), F.bit_xor("node").alias("a"),
                                                       F.bit_xor(F.xxhash64("node")).alias("b")).where("n > 1")
-    kept = holders.groupBy("n", "a", "b").agg(F.min(F.struct("held_by", "shingle")).alias("first"), F.count("*").alias("weight"))
-    return lists.join(kept.select("first.shingle", "weight"), "shingle")
+    kept = holders.groupBy("n", "a", "b").agg(F.min(F.struct("held_by", "shingle")).alias("first"))
+    return lists.join(kept.select("first.shingle"), "shingle")
 
 
 def parity_marks(own: np.ndarray) -> np.ndarray:
@@ -218,35 +218,48 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
             .agg(*[F.first(c).alias(c) for c in ("size", "n_sent", "sent")]).checkpoint())
     lists = _merged(_short_lists(held, PARTS).checkpoint()).checkpoint()
 
+    marks = _with_marks(held).checkpoint()
     nodes = lists.select("node").distinct()
     groups, links = nodes.withColumn("component", F.col("node")), None
     for turn in range(LEADER_ROUNDS):
-        placed = lists.join(groups, "node")
-        leader = F.min(F.struct(_rank("component", turn).alias("rank"), "component", "node", "size"))
-        tries = (placed.join(placed.groupBy("shingle").agg(leader.alias("leader")), "shingle")
-                 .where("component != leader.component and 4 * least(size, leader.size) >= 3 * greatest(size, leader.size)")
-                 .groupBy(F.col("node").alias("u"), F.col("component").alias("own"), F.col("leader.node").alias("v"),
-                          F.col("leader.component").alias("other")).agg(F.sum("weight").alias("count"))
-                 .groupBy("u", "own").agg(F.max_by(F.struct("v", "other"), F.struct("count", "v")).alias("best"))
-                 .select("u", "own", "best.v", "best.other"))
+        members = _open(lists, groups, marks)
+        place = F.xxhash64("node", F.lit(turn))
+        leaders = (members.groupBy("shingle", F.pmod(place, F.lit(LEADERS)).alias("seat"))
+                   .agg(F.min_by(F.struct(*[c for c in members.columns if c != "shingle"]), place).alias("leader"))
+                   .select("shingle", "leader.*"))
+        nearest = F.min(F.struct("differ", F.col("node_u").alias("v"), F.col("component_u").alias("other")))
+        tries = (_possible_pairs(leaders, members, F.col("component_u") != F.col("component"))
+                 .groupBy(F.col("node").alias("u"), F.col("component").alias("own")).agg(nearest.alias("nearest"))
+                 .select("u", "own", "nearest.v", "nearest.other"))
         found = _linked(tries, held).checkpoint()
         links = found if links is None else links.unionByName(found)
         if found.isEmpty():
             break
         groups = _followed(groups, found, turn).checkpoint()
 
+    members = _open(lists, groups, marks)
+    rest = (_possible_pairs(members, members, F.col("component_u") < F.col("component"))
+            .select(F.col("node_u").alias("u"), F.col("node").alias("v")).distinct())
+    more = _linked(rest, held)
+    return connected_components(nodes, links.select("u", "v").unionByName(more))
+
+
+def _open(lists: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
+    """The lists whose sets are not yet in one component, with components and marks."""
     placed = lists.join(groups, "node")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    open_lists = placed.join(mixed.select("shingle"), "shingle").join(_with_marks(held), "node")
-    columns = ("node", "size", "position", "component", "marks")
-    left = open_lists.select("shingle", *[F.col(c).alias(f"{c}_u") for c in columns])
+    return placed.join(mixed.select("shingle"), "shingle").join(marks, "node").select(
+        "shingle", "node", "size", "position", "component", "marks")
+
+
+def _possible_pairs(left: DataFrame, right: DataFrame, apart: Column) -> DataFrame:
+    """Pairs of a list that neither places nor marks rule out; columns of `left` end in _u, `differ` counts marks."""
+    left = left.select("shingle", *[F.col(c).alias(f"{c}_u") for c in left.columns if c != "shingle"])
     differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("marks_u")[i])) for i in range(MARKS // 64))
-    rest = (left.join(open_lists.select("shingle", *columns), "shingle")
-            .where("component_u < component and 7 * least(size - position, size_u - position_u) >= 3 * (size + size_u)")
+    return (left.join(right, "shingle").where(apart)
+            .where("7 * least(size - position, size_u - position_u) >= 3 * (size + size_u)")
             .where(7 * differ <= F.col("size") + F.col("size_u"))
-            .select(F.col("node_u").alias("u"), F.col("node").alias("v")).distinct())
-    more = _linked(rest, held)
-    return connected_components(nodes, links.select("u", "v").unionByName(more))
+            .select("node_u", "component_u", "node", "component", differ.alias("differ")))
 
 
 def _rank(component: str, turn: int) -> Column:
@@ -254,10 +267,11 @@ def _rank(component: str, turn: int) -> Column:
 
 
 def _followed(groups: DataFrame, found: DataFrame, turn: int) -> DataFrame:
-    """Each component joins one that it links with, or the one that this one joins.  Links lead to lower ranks only, so
-    there are no circles.  Longer chains stay in parts, which costs comparisons later but no links."""
+    """Each component joins the one of lowest rank that it links with, or the one that this one joins.  Steps lead to lower
+    ranks only, so there are no circles.  Longer chains stay in parts, which costs comparisons later but no links."""
+    both = found.select("own", "other").unionByName(found.select(F.col("other").alias("own"), F.col("own").alias("other")))
     lowest = F.min(F.struct(_rank("other", turn).alias("rank"), "other"))
-    steps = found.groupBy("own").agg(lowest.alias("lowest")).select("own", F.col("lowest.other").alias("next"))
+    steps = both.where(_rank("other", turn) < _rank("own", turn)).groupBy("own").agg(lowest.alias("lowest")).select("own", F.col("lowest.other").alias("next"))
     after = steps.select(F.col("own").alias("next"), F.col("next").alias("last"))
     steps = steps.join(after, "next", "left").select(F.col("own").alias("component"), F.coalesce("last", "next").alias("to"))
     return groups.join(steps, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
