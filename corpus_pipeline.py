@@ -30,8 +30,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which small sources, languages and topics weigh more."""
-    return mixture.mix(docs).where("kept").select("row.*")
+    """A sample in which small sources, languages and topics weigh more; documents of the smallest are repeated."""
+    return mixture.sample(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

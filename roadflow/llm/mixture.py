@@ -3,13 +3,15 @@
 Documents are summed up by source, language and topic.  The token weights of
 these cells are raked: scaled so that each source has its target share, then
 each language, then each topic, again until all three hold at once.  What a cell
-gained or lost against its tokens gives the probability with which its documents
-are sampled.  Everything runs as DataFrame operations; only the cells, one row
-for each combination that occurs, are iterated over.
+gained or lost against its tokens gives the expected number of copies of its
+documents in the sample.  A cell too small for its share is repeated: its documents
+are taken as often as the whole part says, and once more with the remainder as
+probability.  Everything runs as DataFrame operations; only the cells, one row for
+each combination that occurs, are iterated over.
 
 Nulls form groups of their own.  Which documents are drawn depends only on their
-id, text and the seed, so equal rows are kept or left together and a rerun gives
-the same sample.  An empty table gives an empty result.
+id, text and the seed, so equal rows are taken equally often and a rerun gives the
+same sample.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from roadflow.session import checkpoint_root
 
 DIMENSIONS = ("source", "lang", "topic")
 TEMPER = 0.5          # without given targets: shares to this power, which lifts small groups
-KEEP = 0.5            # share of all tokens to sample
+KEEP = 0.5            # tokens of the sample, repeats included, as a share of all tokens
 TOLERANCE, SWEEPS = 0.01, 12
 BROADCAST_CELLS = 200_000
 
@@ -79,25 +81,17 @@ def rake(cells: DataFrame, dimensions: Sequence[str], targets: Mapping[str, Mapp
     return fitted.drop("error")
 
 
-def _probabilities(cells: DataFrame, keep: float) -> DataFrame:
-    """Add `probability`, proportional to weight per token, at most 1, so that `keep` of all tokens is expected."""
-    cells = cells.withColumn("ratio", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0))
-    scale = 0.0
-    budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    for _ in range(SWEEPS):
-        full = F.col("ratio") * scale >= 1
-        row = cells.agg(F.sum(F.when(full, F.col("tokens")).otherwise(0)).alias("sure"),
-                        F.sum(F.when(full, 0.0).otherwise(F.col("weight"))).alias("open")).first()
-        new = (budget - row["sure"]) / row["open"] if row["open"] else scale
-        if new <= scale * (1 + 1e-9):
-            break
-        scale = new
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("ratio") * scale))
+def _expected_copies(cells: DataFrame, keep: float) -> DataFrame:
+    """Add `expected`, copies of each document: proportional to weight per token, `keep` of all tokens in sum."""
+    sums = cells.agg(F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight")).first()
+    scale = keep * sums["tokens"] / sums["weight"] if sums["weight"] else 0.0
+    return cells.withColumn("expected", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens") * scale).otherwise(0.0))
 
 
 def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, keep: float = KEEP, seed: int = 7,
         text: str = "text", doc_id: str = "doc_id", source: str = "source", lang: str = "lang") -> DataFrame:
-    """All rows of `docs` as struct `row`, with doc_id, source, lang, topic, tokens, probability and kept.
+    """All rows of `docs` as struct `row`, with doc_id, source, lang, topic, tokens, probability (of being in the sample),
+    kept (whether it is), expected (mean number of copies) and copies (their number in the sample).
 
     `targets` may name, for source, lang or topic, the wanted share of each value; values left out get none.
     """
@@ -108,10 +102,18 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
                        F.col(f"`{lang}`").alias("lang"), text_topic(F.coalesce(words, F.lit(""))).alias("topic"),
                        token_count(words).alias("tokens"), draw.alias("draw"))
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).checkpoint()
-    cells = _probabilities(rake(cells, DIMENSIONS, targets or {}), keep)
-    cells = cells.select(*[F.col(d).alias(f"cell_{d}") for d in DIMENSIONS], "probability")
+    cells = _expected_copies(rake(cells, DIMENSIONS, targets or {}), keep)
+    cells = cells.select(*[F.col(d).alias(f"cell_{d}") for d in DIMENSIONS], "expected")
     if cells.count() <= BROADCAST_CELLS:
         cells = F.broadcast(cells)
     matched = _same("source", "cell_source") & _same("lang", "cell_lang") & _same("topic", "cell_topic")
-    return rows.join(cells, matched).select("row", "doc_id", *DIMENSIONS, "tokens", "probability",
-                                            (F.col("draw") < F.col("probability")).alias("kept"))
+    copies = F.floor("expected") + (F.col("draw") < F.col("expected") - F.floor("expected")).cast("long")
+    return rows.join(cells, matched).select("row", "doc_id", *DIMENSIONS, "tokens",
+                                            F.least(F.lit(1.0), "expected").alias("probability"),
+                                            (copies > 0).alias("kept"), "expected", copies.alias("copies"))
+
+
+def sample(docs: DataFrame, *args, **options) -> DataFrame:
+    """The sample that `mix` describes, with the columns of `docs`: each row as often as it has copies."""
+    taken = mix(docs, *args, **options).where("kept")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")

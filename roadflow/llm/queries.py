@@ -44,7 +44,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling probability of every document for a mixture that lifts small sources, languages and topics."""
+    """How often to take every document for a mixture that lifts small sources, languages and topics."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     return mixture.mix(docs).drop("row")
 

@@ -187,6 +187,29 @@ def test_mixture_meets_its_targets(spark, empty):
     assert mixture.mix(empty).count() == 0
 
 
+def test_mixture_repeats_cells_too_small_for_their_share(spark, empty):
+    forms = {"prose": "", "table": " | "}
+    sizes = {("big", "en", "prose"): 900, ("big", "de", "prose"): 90, ("big", "en", "table"): 60, ("big", "de", "table"): 6,
+             ("small", "en", "prose"): 30, ("small", "de", "prose"): 4, ("small", "en", "table"): 3, ("small", "de", "table"): 1}
+    cells = [c for c, n in sizes.items() for _ in range(n)]
+    rows = [(i, invented(i, 20) + forms[topic], lang, source, "x", 0) for i, (source, lang, topic) in enumerate(cells)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = mixture.mix(df).cache()
+    total = out.agg(F.sum("tokens")).first()[0]
+    for dimension in mixture.DIMENSIONS:
+        sums = out.groupBy(dimension).agg(F.sum("tokens").alias("n"), F.sum(F.col("tokens") * F.col("expected")).alias("got"))
+        sums = sums.collect()
+        all_roots = sum(r.n ** 0.5 for r in sums)
+        for r in sums:
+            assert r.got / (0.5 * total) == pytest.approx(r.n ** 0.5 / all_roots, rel=0.02)
+    assert out.agg(F.max("expected")).first()[0] > 1
+    assert out.where("abs(copies - expected) >= 1 or kept != (copies > 0)").count() == 0
+    taken = mixture.sample(df)
+    assert taken.columns == df.columns
+    assert Counter(r.doc_id for r in taken.collect()) == {r.doc_id: r.copies for r in out.collect() if r.copies}
+    assert mixture.sample(empty).count() == 0
+
+
 def test_preferences(spark):
     turns = [(1, s, 0, "user", "hi") for s in ("chosen", "rejected")] + [  # made-up chat turns
         (1, "chosen", 1, "assistant", "good"), (1, "rejected", 1, "assistant", "bad"), (1, "chosen", 2, "user", None),
