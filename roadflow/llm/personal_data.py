@@ -35,15 +35,25 @@ ODD_LETTER = re.compile("[" + "".join(map(chr, LOOKALIKES)) + "]")
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
           "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(DIGITS) + ")"
-#: Endings that show that a spelled-out "dot" belongs to a host name.
-ENDINGS = "(?:com|org|net|edu|gov|info|io|co|eu|uk|us|ca|de|fr|es|it|nl|ch|at)"
-#: "(at)" and "[dot]"; "name at host dot org"; seven or more spelled digits, with "plus" before them or not.
+_RUN = f"{_DIGIT}(?:[ -]{_DIGIT})*"
+_DOT = r"(?:\.| dot | ?[\[({<] ?(?:dot|\.) ?[\])}>] ?)"
+_HOST = rf"[\w-]++(?:{_DOT}[\w-]++){{0,3}}?{_DOT}[a-z]{{2,}}"
+#: "(at)" and "[dot]"; "name at host.org", with dots in any form; "dot" between words; spelled digits, seven or more or
+#: next to other digits, with "plus" before them or not.  The patterns above decide what the rewritten text holds.
 DISGUISE = re.compile(
-    rf"(?P<sign>[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>])"
-    rf"|(?<=[\w]) (?P<at>at) (?=(?:[\w-]+ dot ){{1,4}}{ENDINGS}\b)"
-    rf"|(?<=[\w]) (?P<dot>dot) (?=(?:[\w-]+ dot ){{0,3}}{ENDINGS}\b)"
-    rf"|\b(?P<digits>(?:plus[ -])?{_DIGIT}(?:[ -]{_DIGIT}){{6,}})\b", re.IGNORECASE)
-HINT = re.compile(rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]| dot |{_DIGIT}[ -]{_DIGIT}[ -]{_DIGIT}", re.IGNORECASE)
+    r"(?P<sign>[\[({<] ?(?:at|dot|@|\.) ?[\])}>])"
+    rf"| (?<=\w )(?P<at>at) (?!(?:the|an?|this|that|each|every) dot )(?={_HOST}\b)"
+    r"| (?<=\w )(?P<dot>dot) (?=\w)"
+    rf"|\b(?P<digits>(?:plus[ -])?(?:{_DIGIT}(?:[ -]{_DIGIT}){{6,}}"
+    rf"|(?:(?<=[0-9][ -])|(?<=[0-9]\()|(?<=[0-9] \()|(?<= dot )){_RUN}"
+    rf"|{_RUN}(?=[ )-]{{1,2}}[0-9]| dot (?:[0-9]|{_DIGIT}\b)))|(?<![0-9] )plus[ -](?=[0-9]))\b", re.IGNORECASE)
+#: In lower-case text, what every disguise has at least one of; each starts with few characters, which makes them fast.
+HINTS = [re.compile(x) for x in (r"[\[({<] ?(?:at|dot|@|\.) ?[\])}>]", " dot ", r" at [\w-]+\.\w",
+                                 rf"[0-9][ (-]{{1,2}}{_DIGIT}\b", rf"(?:{_DIGIT}|plus)[ )-]{{1,2}}[0-9]",
+                                 rf"[ -]{_DIGIT}[ -]{_DIGIT}[ -]")]
+#: Words that, before "at" and a host with plain dots, tell of a site and not of a mailbox.
+NO_NAMES = frozenset("""and are available be found here hosted is it learn located look looking me more now online or out
+    see them today up us visit was website were you""".split())
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -84,18 +94,31 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _rewritten(m: re.Match) -> str:
     if m["digits"]:
-        words = re.split("[ -]", m["digits"].lower())
+        words = re.findall("[a-z]+", m["digits"].lower())
         return "".join("+" if w == "plus" else DIGITS[w] for w in words)
     word = (m["sign"] or m["at"] or m["dot"]).lower()
     return "@" if "at" in word or "@" in word else "."
 
 
+def _no_mailbox(text: str, start: int, end: int) -> bool:
+    """Whether " at " from `start` to `end` stands before a web address, as in "visit us at example.com", or before a full
+    stop without a blank, as in "stayed at home.Then"."""
+    host = DOMAIN.match(text, end)
+    if not host:
+        return False
+    word = text[max(0, start - 20):start].split(" ")[-1].lower()
+    last = host[0].split(".")[-1]
+    return word in NO_NAMES or host[0].lower().startswith("www.") or host[0][0].islower() and last.istitle()
+
+
 def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans, in source characters, of identifiers that show only once disguises are rewritten."""
     odd = not text.isascii() and ODD_LETTER.search(text)
     source = text.translate(LOOKALIKES) if odd else text
-    if not odd and not HINT.search(source):
-        return []
+    if not odd:
+        lower = source.lower()
+        if not any(hint.search(lower) for hint in HINTS):
+            return []
     out, pieces, size, done = [], [], 0, 0  # pieces: (place in the new text, source start, source end, rewritten)
 
     def add(part: str, start: int, end: int, changed: bool) -> None:
@@ -107,6 +130,8 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
 
     for m in DISGUISE.finditer(source):
         start, end = m.span()
+        if m["at"] and _no_mailbox(source, start, end):
+            continue
         if m["sign"]:  # blanks around the sign belong to the disguise
             start -= source[max(done, start - 1):start] == " "
             end += source[end:end + 1] == " "

@@ -157,6 +157,15 @@ def test_licences(spark, empty):
     ("jo at example dot org, not at home", ["email:jo at example dot org"]),
     ("ivаn@exаmple.com", ["email:ivаn@exаmple.com"]),
     ("plus one two zero eight five five five one one seven seven", ["phone:plus one two zero eight five five five one one seven seven"]),
+    ("jo at example dot ru", ["email:jo at example dot ru"]),
+    ("ask jo at example.com.", ["email:jo at example.com"]),
+    ("jo at Example dot Pl", ["email:jo at Example dot Pl"]),
+    ("jo@example dot dev", ["email:jo@example dot dev"]),
+    ("jo dot li at mail.example [dot] jp", ["email:jo dot li at mail.example [dot] jp"]),
+    ("call +1 two zero eight 555 1177", ["phone:+1 two zero eight 555 1177"]),
+    ("plus 1 (208) 555 one one seven seven", ["phone:plus 1 (208) 555 one one seven seven"]),
+    ("192 dot 168 dot one dot 1", ["ip:192 dot 168 dot one dot 1"]),
+    ("visit us at example.com, stayed at home.Then one of 3 left", []),
     ("look at the dot there", []), ("", [])])
 def test_personal_data(text, found):
     assert [f"{personal_data.KINDS[k]}:{text[a:b]}" for a, k, b in personal_data.find_spans(text)[1]] == found
