@@ -4,7 +4,8 @@ Candidates are dealt evenly into trees.  A tree groups its vectors in pages; eac
 page has a routing vector, a covering radius and its distance to the parent page.
 A search visits the most promising page first, and skips pages, and vectors within
 them, whose stored distances prove by the triangle inequality that they cannot be
-among the best.  Blocks of queries meet every tree, and each tree's best are merged.
+among the best.  Blocks of queries meet every tree, different trees in different tasks,
+and each tree's best are merged.
 
 Largest inner products become smallest distances by one more coordinate: with M
 the largest norm, v gets sqrt(M^2 - |v|^2) and the query 0.  Distances only rule
@@ -30,6 +31,7 @@ from roadflow.session import checkpoint_root
 
 TREE, QUERIES, PAGE, FANOUT = 8192, 1024, 128, 12
 SCALE = 1024
+MAX_TASKS = 10_000
 
 
 class Tree:
@@ -100,13 +102,28 @@ def _packed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _plant(table: pa.Table) -> pa.Table:
-    return pa.table({"width": table.column("width")[:1], "tree": pa.array([pickle.dumps(Tree(*_packed(table)))], pa.binary())})
+    return pa.table({"width": table.column("width")[:1], "part": table.column("part")[:1],
+                     "tree": pa.array([pickle.dumps(Tree(*_packed(table)))], pa.binary())})
 
 
 def _block(table: pa.Table) -> pa.Table:
     return pa.table({"width": table.column("width")[:1], "queries": pa.array([pickle.dumps(_packed(table))], pa.binary())})
 
 
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Each tree with each block of queries of its width: tree, queries.  Trees are spread over the tasks."""
+    parts = 1 + rows.count() // TREE
+    trees = (rows.withColumn("part", F.pmod(F.xxhash64("place"), F.lit(parts))).groupBy("width", "part")
+             .applyInArrow(_plant, "width int, part long, tree binary"))
+    asked = rows.where("asks")
+    dealt = F.pmod(F.xxhash64("place"), F.lit(1 + asked.count() // QUERIES)).alias("block")
+    blocks = (asked.groupBy("width", dealt).applyInArrow(_block, "width int, queries binary")
+              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))))
+    tasks = min(parts, MAX_TASKS)  # a given number of partitions is not merged for being small in bytes
+    trees, blocks = (side.repartition(tasks, "width", "part") for side in (trees, blocks))
+    return trees.join(blocks, ["width", "part"]).select("tree", "queries")
+
+
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, vector: str = "embedding",
                 vec_id: str = "vec_id") -> DataFrame:
     """The k rows with the highest inner product for every query row: query_id, rank (from 1), vec_id, score.
@@ -120,12 +137,6 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, vector: str =
             .where(F.col("id").isNotNull() & (F.size("raw") > 0) & finite)
             .select("id", "asks", F.size("raw").alias("width"), F.monotonically_increasing_id().alias("place"),
                     F.transform("raw", lambda x: F.floor(x * SCALE)).alias("vector")).checkpoint())
-    count = rows.count()
-    dealt = F.pmod(F.xxhash64("place"), F.lit(1 + count // TREE)).alias("part")
-    trees = rows.groupBy("width", dealt).applyInArrow(_plant, "width int, tree binary")
-    asked = rows.where("asks")
-    dealt = F.pmod(F.xxhash64("place"), F.lit(1 + asked.count() // QUERIES)).alias("part")
-    blocks = asked.groupBy("width", dealt).applyInArrow(_block, "width int, queries binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +148,6 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, vector: str =
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                  ["place", "query_id", "vec_id", "score"])
 
-    found = trees.join(blocks, "width").select("tree", "queries").mapInArrow(
-        run, "place long, query_id long, vec_id long, score long")
+    found = _meetings(rows).mapInArrow(run, "place long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -185,6 +185,30 @@ def test_nearest_vectors(spark):
     same(got.collect(), want)
 
 
+def test_vector_searches_spread_over_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(400)], "vec_id long, embedding array<double>")
+    ask = F.col("vec_id") % 20 == 0
+    want = nearest.top_matches(rows, ask, k=3).collect()
+    tasks, search = [], nearest._meetings
+    monkeypatch.setattr(nearest, "TREE", 40)
+    monkeypatch.setattr(nearest, "QUERIES", 8)
+
+    def watched(found):
+        pairs = search(found)
+        tasks.extend(r.n for r in pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect())
+        return pairs
+
+    monkeypatch.setattr(nearest, "_meetings", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        same(nearest.top_matches(rows, ask, k=3).collect(), map(tuple, want))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(tasks) > 3 and max(tasks) < sum(tasks) / 2
+
+
 def test_mixture_meets_its_targets(spark, empty):
     rows = [(i, invented(i, 20), "en" if i % 5 else "de", "big" if i % 4 else "small", "x", 0) for i in range(4000)]
     df = spark.createDataFrame(rows, SCHEMA)
