@@ -30,7 +30,7 @@ REACH = WINDOW - GRAM              # bytes before and after an anchor that its w
 STRING = REACH + WINDOW
 ANCHORS_PER_GROUP = 8_000           # of all anchors; those that occur once are left out before
 COMBINED = 50_000                   # anchors that a task holds while it combines equal surroundings
-BROADCAST_TEXTS = 2_000_000
+BROADCAST_CUTS = 500_000            # in all texts together, some 20 MB
 BASE = 0x9E3779B97F4A7C15
 PIECE = 1 << 16
 
@@ -185,8 +185,8 @@ def remove_repeated(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
               .applyInArrow(_covered, "text_key long, first long, last long"))
     spans = (ranges.groupBy(F.col("text_key").alias("cut_key")).agg(F.sort_array(F.collect_set(F.struct("first", "last")))
                                                                     .alias("cuts")).checkpoint())
-    if spans.count() <= BROADCAST_TEXTS:
-        spans = F.broadcast(spans)
+    cuts = spans.agg(F.sum(F.size("cuts"))).first()[0] or 0
+    spans = F.broadcast(spans) if cuts <= BROADCAST_CUTS else spans.hint("merge")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

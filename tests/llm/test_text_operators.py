@@ -124,6 +124,20 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.remove_repeated(empty).count() == 0
 
 
+def test_many_cuts_are_not_broadcast(spark, monkeypatch, capsys):
+    passages = [invented(50 + i, 90) for i in range(3)]
+    rows = [(i, f" {i} ".join(passages), "en", "a", "x", i) for i in range(2)]  # two texts, three cuts or more in each
+    df = spark.createDataFrame(rows, SCHEMA)
+    want = repeated_passages.remove_repeated(df).collect()
+    assert all(r.n_spans == 3 for r in want)
+    monkeypatch.setattr(repeated_passages, "BROADCAST_CUTS", 4)
+    out = repeated_passages.remove_repeated(df)
+    out.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and not re.search(r"BroadcastHashJoin \[text_key", plan)
+    same(out.collect(), map(tuple, want))
+
+
 def test_languages_on_held_out_texts(spark, empty):
     tongues = {"aa": ("ka", "lo", "mi"), "bb": ("ter", "son", "ve"), "cc": ("ka", "son", "qu")}
     rows = [(i, invented(i, 40, s), lang, "a", "clash", i) for lang, s in tongues.items() for i in range(30)]
