@@ -40,11 +40,21 @@ def mark_repeated(rows: DataFrame, key: Column, keys: DataFrame, count: int, max
 
     `keys` holds the same keys as `rows`, about `count` of them, and may be a cheaper way to them.
     """
+    return _marked(rows, key, keys, key, count, max_bits, 2)
+
+
+def mark_known(rows: DataFrame, key: Column, keys: DataFrame, known: Column, count: int, max_bits: int = MAX_BITS) -> DataFrame:
+    """Add `maybe` to `rows`: false only if `key` is not among the `count` values of `known` in `keys`."""
+    return _marked(rows, key, keys, known, count, max_bits, 1)
+
+
+def _marked(rows: DataFrame, key: Column, keys: DataFrame, known: Column, count: int, max_bits: int, least: int) -> DataFrame:
+    """Add `maybe` to `rows`: whether both cells of `key` are cells of at least `least` of the keys."""
     bits = _filter_bits(count, max_bits)
-    cells = [F.pmod(key, F.lit(bits)), F.pmod(F.xxhash64(key), F.lit(bits))]
-    repeated = (keys.select(F.explode(F.array_distinct(F.array(*cells))).alias("cell"))
-                .groupBy("cell").count().where("count > 1"))
-    bitmaps = F.broadcast(repeated.groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
+    cells, filled = ([F.pmod(k, F.lit(bits)), F.pmod(F.xxhash64(k), F.lit(bits))] for k in (key, known))
+    held = (keys.select(F.explode(F.array_distinct(F.array(*filled))).alias("cell"))
+            .groupBy("cell").count().where(F.col("count") >= least))
+    bitmaps = F.broadcast(held.groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
                           .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bitmap")))
     out = rows.withColumns({"cell0": cells[0], "cell1": cells[1]})
     for i in (0, 1):

@@ -37,6 +37,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm.exact_copies import mark_known
 from roadflow.llm.text import packed
 from roadflow.operators.components import connected_components
 from roadflow.session import fresh_work_dir
@@ -45,7 +46,6 @@ SHINGLE = 5
 COUNTED, PARTS = 2, 5
 HASHES_PER_GROUP = 1_000_000
 KNOWN_WORDS = 500_000
-BROADCAST_NODES = 2_000_000
 LEADER_ROUNDS, LEADERS = 4, 32
 MARKS = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -202,9 +202,10 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(x, "u").join(y, "v").select(*columns, "x", "y").mapInArrow(run, ", ".join(f"{c} long" for c in columns))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """`df`, to be broadcast if it has few rows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_NODES else df
+def _wanted(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """`texts` whose id is a member, with the member's columns.  A small filter leaves out most others before the shuffle."""
+    maybe = mark_known(texts, F.xxhash64("row.doc_id"), members, F.xxhash64("member"), members.count()).where("maybe")
+    return maybe.drop("maybe").join(members.hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("member")))
 
 
 def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
@@ -212,8 +213,7 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
     possible = _short_lists(stored, COUNTED).select("node").distinct()
     members = (stored.join(possible, "node").groupBy("node").agg(F.min("row.doc_id").alias("member"))
                .select("member", F.col("node").alias("wanted")).checkpoint())
-    rows = texts.join(_small(members), F.col("row.doc_id").eqNullSafe(F.col("member")))
-    rows = rows.select(F.struct("wanted").alias("row"), "text")
+    rows = _wanted(texts, members).select(F.struct("wanted").alias("row"), "text")
     held = (_with_sets(rows, whole=True).where("node = row.wanted").groupBy("node")
             .agg(*[F.first(c).alias(c) for c in ("size", "n_sent", "sent")]).checkpoint())
     lists = _merged(_short_lists(held, PARTS).checkpoint()).checkpoint()

@@ -107,6 +107,16 @@ def test_similar_texts(docs, empty):
     assert similar_texts.similar_groups(empty).count() == 0
 
 
+def test_wanted_texts_are_found_without_a_broadcast_of_ids(spark, capsys):
+    texts = spark.range(1000).selectExpr("struct(if(id = 7, null, id) as doc_id) as row", "string(id) as text")
+    members = spark.createDataFrame([(3, 30), (None, 70), (5000, 1)], "member long, wanted long")
+    out = similar_texts._wanted(texts, members)
+    same(out.select("text", "wanted").collect(), [("3", 30), ("7", 70)])
+    out.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "member" in plan.split("SortMergeJoin")[1].splitlines()[0]
+
+
 def test_repeated_passages(docs, empty):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     starts = Counter(t[i:i + 400] for _, t in rows for i in range(len(t) - 399))
