@@ -19,7 +19,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 END = "</w>"
 #: Bounds on what one Python worker remembers between batches; beyond them it starts afresh.
-MAX_NODES, MAX_WORDS, MAX_PAIRS = 600_000, 300_000, 600_000
+MAX_NODES, MAX_WORDS, MAX_PAIRS = 300_000, 150_000, 300_000
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -143,11 +142,6 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-@lru_cache(maxsize=1)
-def _encoder(spec: str) -> TrieEncoder:
-    return TrieEncoder(json.loads(spec))
-
-
 def _blocks(texts: list, characters: int = 4_000_000) -> Iterator[list[str]]:
     block, size = [], 0
     for text in texts:
@@ -173,7 +167,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, text: str = "text", d
         read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(spec.value)
+        encoder = TrieEncoder(json.loads(spec.value))       # freed with the task; workers live on
         for batch in batches:
             done = 0
             for block in _blocks(batch.column("text").to_pylist()):

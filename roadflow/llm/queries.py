@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import (bpe, exact_copies, languages, licences, mixture, nearest, personal_data, repeated_passages,
-                          similar_texts)
+from roadflow.llm import (bpe, exact_copies, languages, licences, mixture, nearest, packing, personal_data,
+                          repeated_passages, similar_texts)
 from roadflow.sources.tables import table_path
 
 
@@ -62,3 +62,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document goes when passages of 400 bytes that occur elsewhere are removed."""
     return repeated_passages.remove_repeated(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document stands in as few 1024-token training sequences as possible."""
+    return packing.pack(_table(spark, data_dir, "documents"), digests=True)
