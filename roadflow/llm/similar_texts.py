@@ -121,8 +121,8 @@ def _dealt(sets: DataFrame, groups: int) -> DataFrame:
 
 
 def _repeated(table: pa.Table, counted: int) -> pa.Table:
-    """(node, late, held_by, shingle) for the shingles that several sets of a group hold; late: not in the share that
-    every set has sent."""
+    """Per node (late, held_by, shingle) of those of its shingles that several sets of a group hold; late: not in the share
+    that every set has sent."""
     h = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")])
     o = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column("nodes")])
     order = np.lexsort((o, h))
@@ -133,9 +133,13 @@ def _repeated(table: pa.Table, counted: int) -> pa.Table:
     starts = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1])))
     sizes = np.diff(np.append(starts, len(h)))
     held = np.repeat(sizes, sizes)
-    many = held > 1
-    return pa.table({"node": o[many], "late": h[many] % PARTS >= counted, "held_by": held[many],
-                     "shingle": h[many].view(np.int64)})
+    many = np.flatnonzero(held > 1)
+    many = many[np.argsort(o[many], kind="stable")]
+    h, o, held = h[many], o[many], held[many]
+    firsts = np.flatnonzero(np.concatenate((np.ones(min(1, len(o)), bool), o[1:] != o[:-1])))
+    entries = pa.StructArray.from_arrays([pa.array(h % PARTS >= counted), pa.array(held), pa.array(h.view(np.int64))],
+                                         ["late", "held_by", "shingle"])
+    return pa.table({"node": o[firsts], "entries": pa.ListArray.from_arrays(np.append(firsts, len(o)).astype(np.int32), entries)})
 
 
 def _short_lists(sets: DataFrame, counted: int) -> DataFrame:
@@ -143,8 +147,9 @@ def _short_lists(sets: DataFrame, counted: int) -> DataFrame:
     counts the set's rarer shingles."""
     total = sets.agg(F.sum("n_sent")).first()[0] or 0
     repeated = _dealt(sets, 1 + total // HASHES_PER_GROUP).groupBy("group").applyInArrow(
-        lambda table: _repeated(table, counted), "node long, late boolean, held_by long, shingle long")
-    lists = repeated.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("late", "held_by", "shingle"))).alias("many"))
+        lambda table: _repeated(table, counted),
+        "node long, entries array<struct<late: boolean, held_by: long, shingle: long>>")
+    lists = repeated.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("many"))
     sizes = sets.groupBy("node").agg(F.first("size").alias("size"), F.first("n_sent").alias("n_sent"))
     alone = F.col("n_sent") - F.size("many")
     short = (F.floor(F.col("size") / 4) + 1 - alone).cast("int")
@@ -188,8 +193,13 @@ def reach_overlap(x: np.ndarray, y: np.ndarray) -> bool:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (u, v) whose sets are similar enough, with their other columns, which are numbers."""
-    columns = pairs.columns
+    """The pairs (u, v) whose sets are similar enough, with their other columns, which are numbers.
+
+    Sets are far larger than pairs, so a small filter leaves out most of those in no pair before they are shuffled.
+    """
+    columns, pairs = pairs.columns, pairs.checkpoint()
+    nodes = pairs.select(F.col("u").alias("paired")).unionByName(pairs.select(F.col("v").alias("paired"))).distinct()
+    sets = mark_known(sets.select("node", "sent"), F.xxhash64("node"), nodes, F.xxhash64("paired"), nodes.count()).where("maybe")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
