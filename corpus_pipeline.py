@@ -15,8 +15,14 @@ from roadflow.sources.tables import table_path
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; their missing language labels are filled in."""
-    found = languages.identify(docs, languages.learn(docs)).where(F.col("lang_pred") != languages.UNKNOWN)
+    """Documents in a language; their missing language labels are filled in.
+
+    Languages are learnt from the labelled documents.  Without any, none can be told apart and all documents stay.
+    """
+    samples = languages.learn(docs)
+    if not samples:
+        return docs
+    found = languages.identify(docs, samples).where(F.col("lang_pred") != languages.UNKNOWN)
     lang = F.coalesce("row.lang", "lang_pred").alias("lang")
     return found.select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
