@@ -29,12 +29,13 @@ link with nothing.  Shingles and sets are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.exact_copies import mark_known
@@ -218,15 +219,24 @@ def _wanted(texts: DataFrame, members: DataFrame) -> DataFrame:
     return maybe.drop("maybe").join(members.hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("member")))
 
 
+def _free_finished(spark: SparkSession) -> None:
+    """Spark deletes a step's shuffle files once the JVM collects its plan; do that now for steps with stored results."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, component) of every node that may link with another one."""
     possible = _short_lists(stored, COUNTED).select("node").distinct()
     members = (stored.join(possible, "node").groupBy("node").agg(F.min("row.doc_id").alias("member"))
                .select("member", F.col("node").alias("wanted")).checkpoint())
+    _free_finished(stored.sparkSession)
     rows = _wanted(texts, members).select(F.struct("wanted").alias("row"), "text")
     held = (_with_sets(rows, whole=True).where("node = row.wanted").groupBy("node")
             .agg(*[F.first(c).alias(c) for c in ("size", "n_sent", "sent")]).checkpoint())
+    _free_finished(stored.sparkSession)
     lists = _merged(_short_lists(held, PARTS).checkpoint()).checkpoint()
+    _free_finished(stored.sparkSession)
 
     marks = _with_marks(held).checkpoint()
     nodes = lists.select("node").distinct()
@@ -246,6 +256,7 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
         if found.isEmpty():
             break
         groups = _followed(groups, found, turn).checkpoint()
+        _free_finished(stored.sparkSession)
 
     members = _open(lists, groups, marks)
     rest = (_possible_pairs(members, members, F.col("component_u") < F.col("component"))
