@@ -8,6 +8,8 @@ failing the job; deduplication is separate (see `dedup_*`).
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,21 +34,32 @@ def _carried(envelope: DataFrame) -> list[str]:
     return ["seq"] + [c for c in ("partition",) if c in envelope.columns]
 
 
+#: Member names that no payload can know.
+_ENCLOSED = [f"{name}-{uuid4().hex}" for name in ("value", "end")]
+_STRICT = {"allowSingleQuotes": "false"}
+
+
 def is_json_object(value: Column) -> Column:
     """Whether `value` is one complete JSON object with nothing after it.
 
     Parsers stop at the end of the first object; as a member of an enclosing
-    object, anything that follows it shows.
+    object, anything that follows it shows.  Spark's parser also takes single
+    quotes for double ones; values that hold any are parsed once more without that.
     """
-    enclosed = F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit(',"end":1}')))
-    return F.coalesce(F.json_object_keys(value).isNotNull() & (enclosed == F.array(F.lit("v"), F.lit("end"))),
+    first, last = _ENCLOSED
+    members = F.json_object_keys(F.concat(F.lit(f'{{"{first}":'), value, F.lit(f',"{last}":1}}')))
+    quoted = F.when(value.contains("'"), F.from_json(value, "map<string,string>", _STRICT).isNotNull()).otherwise(True)
+    return F.coalesce(F.json_object_keys(value).isNotNull() & (members == F.array(F.lit(first), F.lit(last))) & quoted,
                       F.lit(False))
 
 
 def _payload(schema) -> Column:
     """Parsed payload; anything but one complete JSON object decodes to all-null fields."""
-    return F.when(is_json_object(F.col("value")),
-                  F.from_json(F.col("value"), schema, {"mode": "PERMISSIVE"}))
+    return parsed_payload(F.col("value"), schema)
+
+
+def parsed_payload(value: Column, schema) -> Column:
+    return F.when(is_json_object(value), F.from_json(value, schema, {"mode": "PERMISSIVE", **_STRICT}))
 
 
 def stamp_ingest(df: DataFrame, at: str = "arrived_at") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadflow.operators.decode import parsed_payload
 from roadflow.schemas import ENVELOPE, JSON_STAMPS, TOPICS
 
 
@@ -68,7 +69,7 @@ def read_archive(spark: SparkSession, path: str, payload_schema: T.StructType,
     if layout == "payload":
         archived = spark.read.options(**JSON_STAMPS).schema(
             "seq BIGINT, archived_at TIMESTAMP, payload STRING, topic STRING, ingest_date DATE").json(path)
-        parsed = F.from_json("payload", payload_schema)
+        parsed = parsed_payload(F.col("payload"), payload_schema)
         return archived.select(
             F.date_format("archived_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("logged_at"),
             *[parsed.getField(f.name).alias(f.name) for f in payload_schema.fields])

@@ -19,6 +19,7 @@ from roadflow import DEFAULT_TZ
 from roadflow.functions.labels import congestion_label
 from roadflow.functions.numeric import midpoint_speed, round_half_up
 from roadflow.functions.timefns import local_date, local_hour
+from roadflow.streaming.folders import epoch_folders
 
 
 class RunningTotals:
@@ -36,14 +37,14 @@ class RunningTotals:
         spark = rows.sparkSession
         delta = (rows.groupBy(*[expr.alias(name) for name, expr in self.keys.items()])
                  .agg(*[expr.alias(name) for name, expr in self.measures.items()]))
-        earlier = _epoch_folders(spark, f"{self.root}/state", "e=", epoch)
+        earlier = epoch_folders(spark, f"{self.root}/state", "e=", epoch)
         if earlier:
             delta = delta.unionByName(spark.read.parquet(earlier[-1]))
         state = delta.groupBy(*self.keys).agg(*[F.sum(n).alias(n) for n in self.measures])
         state.write.mode("overwrite").parquet(f"{self.root}/state/e={epoch:012d}")
 
     def latest(self, spark: SparkSession, schema: str) -> DataFrame:
-        folders = _epoch_folders(spark, f"{self.root}/state", "e=", 1 << 62)
+        folders = epoch_folders(spark, f"{self.root}/state", "e=", 1 << 62)
         return spark.read.parquet(folders[-1]) if folders else spark.createDataFrame([], schema)
 
 
@@ -99,19 +100,6 @@ def profile_by_hour(bands: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
                       rounded.alias("rounded_speedband"), congestion_label(rounded).alias("speedband_description"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _epoch_folders(spark: SparkSession, path: str, prefix: str, before: int) -> list[str]:
-    jvm_path, fs = _fs(spark, path)
-    if not fs.exists(jvm_path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(jvm_path)]
-    return sorted(f"{path}/{n}" for n in names if n.startswith(prefix) and int(n[len(prefix):]) < before)
-
-
 def new_incident_windows(root: str, lateness_hours: int = 3, tz: str = DEFAULT_TZ):
     """foreachBatch function counting first-seen incidents per type and UTC hour of arrival.
 
@@ -138,7 +126,7 @@ def new_incident_windows(root: str, lateness_hours: int = 3, tz: str = DEFAULT_T
 
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        marks = _epoch_folders(spark, marks_dir, "e=", epoch)
+        marks = epoch_folders(spark, marks_dir, "e=", epoch)
         prev = spark.read.parquet(marks[-1]).first() if marks else None
         prev_max = prev["max_arrival"] if prev else None
         prev_wm = prev["watermark"] if prev else None
@@ -152,7 +140,7 @@ def new_incident_windows(root: str, lateness_hours: int = 3, tz: str = DEFAULT_T
             on_time = marked.where(prior.isNull() | (F.col("arrived_at") >= prior - lateness)).drop("prior_max")
             firsts = dedup_incidents(decode_incidents(on_time, tz)).select(
                 "seq", "type", "latitude", "longitude", "message", "ingested_at")
-            earlier = _epoch_folders(spark, firsts_dir, "epoch=", epoch)
+            earlier = epoch_folders(spark, firsts_dir, "epoch=", epoch)
             if earlier:
                 seen = spark.read.parquet(*earlier).select("type", "latitude", "longitude", "message")
                 cond = [firsts[c].eqNullSafe(seen[c]) for c in ("type", "latitude", "longitude", "message")]
@@ -160,7 +148,7 @@ def new_incident_windows(root: str, lateness_hours: int = 3, tz: str = DEFAULT_T
             firsts.write.mode("overwrite").parquet(f"{firsts_dir}/epoch={epoch:012d}")
             max_arrival = top if prev_max is None else max(top, prev_max)
             wm = max_arrival - timedelta(hours=lateness_hours)
-            everything = spark.read.parquet(*_epoch_folders(spark, firsts_dir, "epoch=", epoch + 1))
+            everything = spark.read.parquet(*epoch_folders(spark, firsts_dir, "epoch=", epoch + 1))
             start = F.date_trunc("hour", "ingested_at")
             done = everything.where(start + F.make_dt_interval(F.lit(0), F.lit(1)) <= F.lit(wm).cast("timestamp"))
             if prev_wm is not None:
@@ -186,11 +174,11 @@ def start_new_incident_windows(envelope: DataFrame, root: str, lateness_hours: i
 def emitted_windows(spark: SparkSession, root: str, include_open: bool = False) -> DataFrame:
     """Windows emitted so far; with `include_open`, also the windows still open at the end of a bounded input."""
     schema = "window_start timestamp, type string, new_incidents bigint"
-    done = _epoch_folders(spark, f"{root}/windows", "epoch=", 1 << 62)
+    done = epoch_folders(spark, f"{root}/windows", "epoch=", 1 << 62)
     out = spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
     if include_open:
-        marks = _epoch_folders(spark, f"{root}/marks", "e=", 1 << 62)
-        firsts = _epoch_folders(spark, f"{root}/first_sightings", "epoch=", 1 << 62)
+        marks = epoch_folders(spark, f"{root}/marks", "e=", 1 << 62)
+        firsts = epoch_folders(spark, f"{root}/first_sightings", "epoch=", 1 << 62)
         if marks and firsts:
             wm = spark.read.parquet(marks[-1]).first()["watermark"]
             start = F.date_trunc("hour", "ingested_at")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.operators.decode import is_json_object
 from roadflow.schemas import JSON_STAMPS, TOPIC_INCIDENTS, TOPIC_SIGNS, TOPIC_SPEED_BANDS
 
 ARCHIVED_TOPICS = (TOPIC_INCIDENTS, TOPIC_SPEED_BANDS, TOPIC_SIGNS)
@@ -19,7 +20,7 @@ def archive_records(envelope: DataFrame, topics: tuple[str, ...] = ARCHIVED_TOPI
     Nothing is decoded, deduplicated or dropped, so unknown fields and broken
     payloads are archived as they came.
     """
-    own = F.get_json_object(F.col("value"), "$.timestamp")
+    own = F.when(is_json_object(F.col("value")), F.get_json_object(F.col("value"), "$.timestamp"))
     own_ts = F.when(own.rlike(_ISO_PREFIX), own.try_cast("timestamp"))
     archived_at = F.coalesce(own_ts, F.col("arrived_at"))
     return (envelope.where(F.col("topic").isin(*topics))

@@ -4,74 +4,101 @@ One mixed feed fans out to four streaming queries (incidents, speed bands,
 cameras, signs), each with its own checkpoint and Parquet serving table.
 
 Deduplication keeps the *first sighting* - the record with the lowest offset -
-per key, whatever the split into micro-batches.  Spark's built-in streaming
-dedup keeps whichever duplicate it meets first inside a micro-batch, so the
-choice is made by a streaming aggregation instead: per key the state store
-keeps `min(seq)` and the record at that offset (`min_by`), all in the JVM.
-In update mode each micro-batch emits the keys it touched, with the first and the
-last batch time that touched them; a key is *new* exactly when the two are equal.
-Every batch's rows go to their own folder with overwrite, so a replayed batch
-rewrites only itself: the result is exactly-once across restarts, and the same for
-any split of the feed.  No record is too late, so keys stay in the state store.
+per key, whatever the split into micro-batches.  What was seen before is the
+serving table itself, so there is no state beside it that grows with the feed.
+The table is partitioned by a value that follows from the key (the day of the
+poll, an incident's report date); a batch reads only the key columns of the
+partitions it touches.  A record that comes days late is looked up in its own
+day and kept once.  Every batch's rows go to their own folders with overwrite, so
+a replayed batch rewrites only itself: the result is exactly-once across restarts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow import DEFAULT_TZ
+from roadflow.functions.messages import incident_date
+from roadflow.operators.common import first_per_group
 from roadflow.operators.decode import (INCIDENT_KEY, POLL_SECONDS, decode_cameras, decode_incidents, decode_signs,
                                        decode_speed_bands, poll_bucket)
+from roadflow.streaming.folders import epoch_folders
 
 
 @dataclass
 class FirstSighting:
-    """A streaming first-sighting dedup: the keyed aggregate and the record columns it emits."""
-    aggregate: DataFrame
-    columns: list[str]
+    """A stream of records of which each key's first is kept.
+
+    `keys` are column names or expressions over the records; `part` follows from them and names the partition in
+    which records of the same key are found.
+    """
+    records: DataFrame
+    keys: list[Column]
+    part: Column
+
+    def with_keys(self, rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.withColumns({f"{prefix}{i}": key for i, key in enumerate(self.keys)})
 
 
 def first_sighting(stream: DataFrame, keys: list[str], bucket_seconds: int | None = None,
-                   time_col: str = "ingested_at") -> FirstSighting:
+                   time_col: str = "ingested_at", part: Column | None = None) -> FirstSighting:
     """Per key (and poll bucket of `time_col` when given): the record with the lowest offset."""
-    cols = list(stream.columns)
-    group = [F.col(k) for k in keys]
+    columns = [F.col(k) for k in keys]
     if bucket_seconds is not None:
-        group.append(poll_bucket(F.col(time_col), bucket_seconds).alias("_bucket"))
-    # Offsets repeat between source partitions; the partition breaks ties.
-    order = F.struct("seq", *[c for c in ("partition",) if c in cols])
-    agg = (stream.withColumn("_batch", F.current_timestamp()).groupBy(*group)
-           .agg(F.min("_batch").alias("_since"), F.max("_batch").alias("_until"),
-                F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_first")))
-    return FirstSighting(agg, cols)
+        bucket = poll_bucket(F.col(time_col), bucket_seconds)
+        columns.append(bucket)
+        part = F.date_format(bucket, "yyyy-MM-dd")
+    return FirstSighting(stream, columns, F.coalesce(part, F.lit("none")) if part is not None else F.lit("all"))
 
 
 def write_first_sightings(dedup: FirstSighting, target: str, checkpoint: str,
                           trigger: dict | None = None, on_fresh=None) -> StreamingQuery:
-    """Append each key's first sighting to `target` (one folder per epoch, replay-safe).
+    """Append each key's first sighting to `target`, in folders `part=.../epoch=...` (replay-safe).
 
     `on_fresh(rows, epoch)`, when given, receives each epoch's new rows (read
-    back from their folder) to maintain downstream results.
+    back from their folders) to maintain downstream results.
     """
+    spark, schema = dedup.records.sparkSession, dedup.records.schema
+    # Offsets repeat between source partitions; the partition breaks ties.
+    order = [F.col(c).asc() for c in ("seq", "partition") if c in schema.names]
+    names = [f"_key{i}" for i in range(len(dedup.keys))]
+    if not epoch_folders(spark, f"{target}/part=schema", "epoch=", 1):
+        # Gives the table its columns before the first record comes.
+        spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{target}/part=schema/epoch=0")
+
+    def stored(parts: list[str], since: int, before: int, session: SparkSession) -> DataFrame | None:
+        folders = [f for p in parts for f in epoch_folders(session, f"{target}/part={p}", "epoch=", before, since)]
+        return session.read.schema(schema).parquet(*folders) if folders else None
+
     def write(batch: DataFrame, epoch: int) -> None:
-        folder = f"{target}/epoch={epoch:012d}"
-        fresh = batch.where("_since = _until").select("_first.*").select(*dedup.columns)
-        fresh.write.mode("overwrite").parquet(folder)
+        session = batch.sparkSession
+        firsts = first_per_group(dedup.with_keys(batch, "_key"), names, order).withColumn("part", dedup.part).persist()
+        try:
+            parts = [r["part"] for r in firsts.select("part").distinct().collect()]
+            fresh, known = firsts, stored(parts, 0, epoch, session)
+            if known is not None:
+                known = dedup.with_keys(known, "_seen").select(*[f"_seen{i}" for i in range(len(names))])
+                fresh = firsts.join(known, [F.col(n).eqNullSafe(F.col(f"_seen{i}")) for i, n in enumerate(names)], "left_anti")
+            (fresh.select(*schema.names, "part", F.lit(f"{epoch:012d}").alias("epoch")).hint("rebalance", "part")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "epoch").parquet(target))
+        finally:
+            firsts.unpersist()
         if on_fresh is not None:
-            on_fresh(batch.sparkSession.read.schema(fresh.schema).parquet(folder), epoch)
+            rows = stored(parts, epoch, epoch + 1, session)
+            on_fresh(rows if rows is not None else session.createDataFrame([], schema), epoch)
 
-    return (dedup.aggregate.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", f"{checkpoint}/stream")
+    return (dedup.records.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/stream")
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def incident_stream(envelope: DataFrame, tz: str = DEFAULT_TZ) -> FirstSighting:
     """Decoded incidents, first sighting per (type, latitude, longitude, message)."""
-    return first_sighting(decode_incidents(envelope, tz), INCIDENT_KEY)
+    report_date = F.nullif(F.translate(incident_date(F.col("message")), "/", "-"), F.lit(""))
+    return first_sighting(decode_incidents(envelope, tz), INCIDENT_KEY, part=report_date)
 
 
 def speed_band_stream(envelope: DataFrame, period_seconds: int | None = POLL_SECONDS) -> FirstSighting:
@@ -150,9 +177,7 @@ def run_ingest(envelope: DataFrame, targets: IngestTargets, tz: str = DEFAULT_TZ
 
 def read_serving_table(spark, path: str, columns: list[str] | None = None) -> DataFrame:
     """A serving table written by the ingest streams (file sink or epoch folders)."""
-    df = spark.read.parquet(path)
-    if "epoch" in df.columns:
-        df = df.drop("epoch")
+    df = spark.read.parquet(path).drop("part", "epoch")
     return df.select(*columns) if columns else df
 
 

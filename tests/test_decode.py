@@ -74,3 +74,12 @@ def test_only_one_complete_object_counts(spark):
               '{"a":1': False, "[1]": False, "": False, None: False}
     df = spark.createDataFrame([(v,) for v in values], "value string")
     assert {r[0]: r[1] for r in df.select("value", is_json_object(F.col("value"))).collect()} == values
+
+
+def test_only_one_complete_json_object_counts(spark):
+    # Made-up broken payloads beside sound ones.
+    good = ['{}', '{"Type":"a"}', ' {"Type":"it\'s"} ', '{"Type":{"end":1}}']
+    bad = [None, "", "5", "[]", '{"Type":"a"', "{'Type':'a'}", '{"Type":"a"} xyz', '{"Type":"a"},"end":1}',
+           '{"Type":"a"},"v":{"b":1}', "{\"Type\":'a'}"]
+    rows = spark.createDataFrame([(v, v in good) for v in good + bad], "value string, sound boolean")
+    assert rows.where(decode.is_json_object(F.col("value")) != F.col("sound")).collect() == []

@@ -175,3 +175,24 @@ def test_nothing_is_lost_between_batches(spark, scratch):
     got = ingest.read_serving_table(spark, targets.table("speed_bands")).collect()
     assert sorted((r.link_id, r.seq) for r in got) == [("A", 0), ("B", 5), ("C", 1), ("D", 7)]
     assert ingest.read_serving_table(spark, targets.table("signs")).count() == 0
+
+
+def test_records_days_late_are_looked_up_in_their_own_day(spark, scratch):
+    # a made-up feed: each batch is a day, the last one repeats and completes polls of the first
+    value = '{"LinkID": "%s", "RoadName": "R", "SpeedBand": 1, "MinimumSpeed": "10", "MaximumSpeed": "19"}'
+    batches = [[("A", "2025-01-01 10:00:01"), ("A", "2025-01-01 10:05:00")], [("A", "2025-01-02 10:00:00")],
+               [("A", "2025-01-03 10:00:00"), ("A", "2025-01-01 10:00:59"), ("B", "2025-01-01 10:01:00"), ("B", "2025-01-01 10:02:00")]]
+    src, targets, seq = os.path.join(scratch, "src"), ingest.IngestTargets(os.path.join(scratch, "out")), 0
+    schema = "seq bigint, topic string, value string, arrived_at timestamp"
+    for i, batch in enumerate(batches):
+        rows = [(seq + j, "traffic_speedbands", value % link, at) for j, (link, at) in enumerate(batch)]
+        seq += len(rows)
+        (spark.createDataFrame(rows, schema.replace("timestamp", "string"))
+         .withColumn("arrived_at", F.col("arrived_at").cast("timestamp")).coalesce(1).write.parquet(os.path.join(src, f"b{i}")))
+        ingest.await_all(ingest.run_ingest(spark.readStream.schema(schema).parquet(os.path.join(src, "*")), targets,
+                                           only=("speed_bands",)))
+    got = ingest.read_serving_table(spark, targets.table("speed_bands")).collect()
+    assert sorted((r.link_id, r.seq) for r in got) == [("A", 0), ("A", 1), ("A", 2), ("A", 3), ("B", 5)]
+    days = sorted(os.listdir(targets.table("speed_bands")))
+    assert [d for d in days if d.startswith("part=2")] == [f"part=2025-01-0{d}" for d in (1, 2, 3)]
+    assert not os.path.exists(os.path.join(targets.checkpoint("speed_bands"), "stream", "state"))
