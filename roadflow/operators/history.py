@@ -12,7 +12,7 @@ def clean_population(makes: DataFrame, keep_fuel: bool = False) -> DataFrame:
     Nothing is merged: spelling variants stay separate makes and fuel splits
     stay separate rows.
     """
-    cols = ["vehicle_class", "year", "make"]
+    cols = [c for c in ("vehicle_class", "year", "make") if c in makes.columns]
     if keep_fuel:
         cols.append(F.when(F.col("fuel_type") != "", F.col("fuel_type")).alias("fuel_type"))
     return makes.select(*cols, "number")

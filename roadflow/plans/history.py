@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.operators import history as ops
+from roadflow.schemas import ROAD_YEARLY, SIGNAL_COUNTS, VEHICLE_ENGINES, VEHICLE_MAKES
 from roadflow.session import ensure_utc, fresh_work_dir
+from roadflow.sources.feeds import read_annual_csv
 from roadflow.sources.sinks import overwrite_table, scan_table as preview
 from roadflow.sources.tables import read_table
 
@@ -214,3 +219,47 @@ UNION ALL SELECT 'mc_cc', count(*) FILTER (WHERE vehicle_class = 'motorcycles'),
 UNION ALL SELECT 'road_traffic_condition', count(*), 'loaded' FROM road_yearly
 UNION ALL SELECT 'annual_traffic_lights', count(*), 'loaded' FROM signal_counts
 """
+
+
+_MAKES = T.StructType([f for f in VEHICLE_MAKES.fields if f.name != "vehicle_class"])
+_ENGINES = T.StructType([f for f in VEHICLE_ENGINES.fields if f.name != "vehicle_class"])
+# Files of the yearly statistics with their columns in order.
+ANNUAL_FILES = {"cars_make": _MAKES, "mc_make": _MAKES, "cars_cc": _ENGINES, "mc_cc": _ENGINES,
+                "road_traffic_condition": ROAD_YEARLY, "annual_traffic_lights": SIGNAL_COUNTS}
+
+
+def load_annual_files(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+    """Load each yearly CSV file of `source_dir` into its own clean table below `target_dir`, replacing it.
+
+    A missing file is reported as 'missing' with 0 rows; its table is left as it is and the others still load.
+    Returns (dataset, rows_loaded, status).
+    """
+    report = []
+    for dataset, schema in ANNUAL_FILES.items():
+        try:
+            rows = read_annual_csv(spark, f"{source_dir}/{dataset}.csv", schema)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            report.append((dataset, 0, "missing"))
+            continue
+        if schema is _MAKES:
+            rows = ops.clean_population(rows)
+        elif schema is ROAD_YEARLY:
+            rows = ops.clean_road_conditions(rows)
+        overwrite_table(rows, f"{target_dir}/{dataset}")
+        report.append((dataset, spark.read.parquet(f"{target_dir}/{dataset}").count(), "loaded"))
+    return spark.createDataFrame(report, "dataset string, rows_loaded bigint, status string")
+
+
+def annual_figures(spark: SparkSession, tables_dir: str, datasets: list[str] | None = None) -> DataFrame:
+    """All yearly figures of the clean tables as one long table: dataset, year, category, value."""
+    parts = []
+    for dataset in datasets or list(ANNUAL_FILES):
+        table = spark.read.parquet(f"{tables_dir}/{dataset}")
+        named = [c for c in ("make", "cc_rating") if c in table.columns]
+        figures = [c for c in table.columns if c not in ("year", *named)]
+        entries = [F.struct((F.col(named[0]) if named else F.lit(c)).alias("category"), F.col(c).cast("double").alias("value"))
+                   for c in figures]
+        parts.append(table.select(F.lit(dataset).alias("dataset"), "year", F.inline(F.array(*entries))))
+    return reduce(DataFrame.unionByName, parts)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow import DEFAULT_TZ
 from roadflow.operators import spatial as ops
+from roadflow.operators import message_reach
 from roadflow.operators.incidents import distinct_incidents
 from roadflow.operators.signs import shown_messages
+from roadflow.plans.roadside import SIGN_MESSAGE_PERIODS_SQL
 from roadflow.plans.sqlparts import INCIDENTS_CTE, LATEST_ORDER, readable, readings_cte
 from roadflow.session import ensure_utc
 from roadflow.sources.snapshots import flatten_cameras
@@ -124,3 +126,72 @@ SELECT equipment_id, latitude, longitude, road_name, count(*) AS links
 FROM s JOIN k ON abs(k.slat - s.latitude) <= 0.01e0 AND abs(k.slon - s.longitude) <= 0.01e0
 GROUP BY ALL
 """
+
+
+def sign_message_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shown sign message, the roads within its reach and their readings meanwhile: how many drivers saw it."""
+    ensure_utc(spark)
+    return message_reach.sign_message_exposure(read_table(spark, data_dir, "sign_log"), read_table(spark, data_dir, "speedband_log"))
+
+
+_MESSAGES = f"""periods AS ({SIGN_MESSAGE_PERIODS_SQL}),
+shown AS (SELECT * FROM periods WHERE message <> ''),
+positions AS (SELECT DISTINCT equipment_id, latitude, longitude FROM sign_log)"""
+
+SIGN_MESSAGE_EXPOSURE_SQL = f"""
+WITH {_MESSAGES}, {readings_cte()},
+starts AS (SELECT DISTINCT road_name, TRY_CAST(start_lat AS DOUBLE) AS lat, TRY_CAST(start_lon AS DOUBLE) AS lon
+           FROM speedband_log WHERE road_name IS NOT NULL),
+reach AS (SELECT DISTINCT equipment_id, road_name FROM positions
+          JOIN starts ON abs(lat - latitude) <= 0.01e0 AND abs(lon - longitude) <= 0.01e0)
+SELECT equipment_id, first_seen, last_seen, message,
+  (SELECT count(*) FROM reach r WHERE r.equipment_id IS NOT DISTINCT FROM s.equipment_id) AS roads,
+  (SELECT count(*) FROM reach r JOIN readings d ON d.road_name = r.road_name
+   WHERE r.equipment_id IS NOT DISTINCT FROM s.equipment_id AND d.ts >= s.first_seen
+     AND d.ts < s.last_seen + INTERVAL 5 MINUTE) AS readings
+FROM shown s
+"""
+
+
+def incident_type_impact(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """How far traffic slows near incidents, per incident type."""
+    ensure_utc(spark)
+    incidents = distinct_incidents(read_table(spark, data_dir, "incident_log"), tz)
+    return message_reach.incident_type_impact(incidents, read_table(spark, data_dir, "speedband_log"))
+
+
+INCIDENT_TYPE_IMPACT_SQL = f"""
+WITH {INCIDENTS_CTE}, {readings_cte()},
+near AS (
+  SELECT i.type, i.latitude, i.longitude, i.message, r.link_id,
+    avg(r.speed_band) FILTER (WHERE r.ts < i.ingested_at) AS b, avg(r.speed_band) FILTER (WHERE r.ts >= i.ingested_at) AS a
+  FROM incidents i JOIN readings r ON abs(r.slat - i.latitude) <= 0.01e0 AND abs(r.slon - i.longitude) <= 0.01e0
+    AND r.ts >= i.ingested_at - INTERVAL 1 HOUR AND r.ts < i.ingested_at + INTERVAL 1 HOUR
+  WHERE i.latitude <> 0 AND i.longitude <> 0 AND r.speed_band BETWEEN 1 AND 8 AND r.link_id IS NOT NULL
+  GROUP BY ALL)
+SELECT type, count(DISTINCT (latitude, longitude, coalesce(message, 'none'), message IS NULL)) AS incidents, count(*) AS pairs,
+       avg(b) AS band_before, avg(a) AS band_after
+FROM near WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY type
+"""
+
+
+def incident_sign_response(spark: SparkSession, data_dir: str, degrees: float = 0.1, seconds: int = 3600,
+                           tz: str = DEFAULT_TZ) -> DataFrame:
+    """How soon nearby signs put up a new message after an incident reached the feed; unanswered incidents included."""
+    ensure_utc(spark)
+    incidents = distinct_incidents(read_table(spark, data_dir, "incident_log"), tz).drop("occurred_at")
+    return message_reach.incident_sign_response(incidents, read_table(spark, data_dir, "sign_log"), degrees, seconds, tz)
+
+
+INCIDENT_SIGN_RESPONSE_SQL = f"""
+WITH {INCIDENTS_CTE}, {_MESSAGES},
+starts AS (SELECT s.equipment_id, s.first_seen, p.latitude AS lat, p.longitude AS lon
+           FROM shown s JOIN positions p ON p.equipment_id IS NOT DISTINCT FROM s.equipment_id)
+SELECT i.type, i.latitude, i.longitude, i.message, i.ingested_at,
+  count(DISTINCT CASE WHEN s.first_seen IS NOT NULL THEN coalesce('x' || s.equipment_id, '') END) AS responding_signs,
+  min(s.first_seen) AS first_response_at,
+  (epoch_us(min(s.first_seen)) - epoch_us(i.ingested_at)) / 60000000.0 AS response_minutes
+FROM incidents i LEFT JOIN starts s ON abs(s.lat - i.latitude) <= 0.1e0 AND abs(s.lon - i.longitude) <= 0.1e0
+  AND s.first_seen >= i.ingested_at AND s.first_seen <= i.ingested_at + INTERVAL 1 HOUR
+GROUP BY i.type, i.latitude, i.longitude, i.message, i.ingested_at
+"""

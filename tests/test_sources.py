@@ -19,10 +19,10 @@ from roadflow.streaming import archive, ingest
 def test_archive_then_read_back_as_incidents(spark, scratch):
     env = read_feed(spark, "parquet", os.path.join(data_dir("sf0.001"), "feed_envelope.parquet"))
     ingest.await_all([archive.archive_feed(env, os.path.join(scratch, "a"), os.path.join(scratch, "c"))])
-    back = read_archive(spark, os.path.join(scratch, "a", "topic=traffic_incidents"), INCIDENT_WIRE)
+    back = read_archive(spark, os.path.join(scratch, "a"), INCIDENT_WIRE, topic="traffic_incidents")
     raw = read_table(spark, data_dir("sf0.001"), "feed_envelope").where(F.col("topic") == "traffic_incidents")
     assert back.count() == raw.count()
-    assert set(back.columns) == {"logged_at", "Type", "Latitude", "Longitude", "Message"}
+    assert set(back.columns) == {"logged_at", "type", "latitude", "longitude", "message"}
 
 
 def test_flat_archive_lines(spark, scratch):
@@ -34,7 +34,7 @@ def test_flat_archive_lines(spark, scratch):
         fh.write("\n".join(json.dumps(x) for x in lines))
     rows = read_archive(spark, path, INCIDENT_WIRE, layout="flat").collect()
     assert [r.logged_at for r in rows] == ["2024-11-02T15:05:58.252036", "2024-11-02T15:06:00"]
-    assert rows[1].Type is None
+    assert rows[1].type is None
 
 
 def test_annual_csv_round_trip(spark, scratch):

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from testdata import data_dir
-from roadflow.plans import feeds
+from roadflow.plans import feeds, nightly
 from roadflow.sources.feeds import read_feed
 from roadflow.sources.tables import read_table
 from roadflow.streaming import archive, ingest
@@ -84,6 +84,34 @@ def test_archive_keeps_every_record_once_across_restart(spark, scratch):
     assert _rows(got, ["seq", "topic", "payload"]) == _rows(env, ["seq", "topic", "value"])
 
 
+def test_nightly_run_continues_its_archive(spark, scratch):
+    parts = _split_feed(spark, os.path.join(scratch, "parts"), 2)
+    src, root = os.path.join(scratch, "source"), os.path.join(scratch, "nightly")
+    os.makedirs(src)
+    moments = ("2024-12-31T15:00:00Z", nightly.RUN_AT)
+    for chunk, as_of in zip((parts[:1], parts[1:]), moments):
+        _stage(src, chunk)
+        nightly.nightly_run(read_feed(spark, "parquet", src), root, as_of)
+    once = nightly.nightly_run_from_feed(spark, data_dir("sf0.001"), root=os.path.join(scratch, "once"))
+    assert _rows(nightly.stored_profile(spark, root), once.columns) == _rows(once, once.columns)
+    assert nightly.stored_profile(spark, root, moments[0]).where(F.year("recorded_at") == 2025).isEmpty()
+    start, end = "2025-01-05 16:00:00", "2025-01-06 15:00:00"
+    today = read_table(spark, data_dir("sf0.001"), "feed_envelope").where(F.col("topic") == "traffic_incidents")
+    today = today.where((F.col("arrived_at") >= F.lit(start).cast("timestamp")) & (F.col("arrived_at") <= F.lit(end).cast("timestamp")))
+    assert [(str(r.date), r.result) for r in nightly.stored_reports(spark, root).collect()] == [("2025-01-06", today.count())]
+
+
+def test_nightly_run_without_speed_bands(spark, scratch):
+    # a made-up feed with one broken incident record
+    schema = "seq bigint, topic string, value string, arrived_at timestamp"
+    row = spark.createDataFrame([(1, "traffic_incidents", "{", "2025-01-06 01:00:00")], schema.replace("timestamp", "string"))
+    row.withColumn("arrived_at", F.col("arrived_at").cast("timestamp")).write.parquet(os.path.join(scratch, "feed"))
+    root = os.path.join(scratch, "nightly")
+    nightly.nightly_run(read_feed(spark, "parquet", os.path.join(scratch, "feed")), root)
+    assert nightly.stored_profile(spark, root).count() == 0
+    assert [r.result for r in nightly.stored_reports(spark, root).collect()] == [1]
+
+
 def test_hourly_windows_are_final_and_exact_across_restart(spark, scratch):
     from roadflow.streaming import aggregates
 
