@@ -60,8 +60,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document goes when passages of 400 bytes that occur elsewhere are removed."""
-    return repeated_passages.remove_repeated(_table(spark, data_dir, "documents")).drop("kept")
+    """Every document without the passages of 400 bytes that occur elsewhere, and how much of it they were.
+
+    Passages end at any byte; a letter that is cut in two shows as a replacement character in the remaining text.
+    """
+    found = repeated_passages.remove_repeated(_table(spark, data_dir, "documents"))
+    return found.select(*[c for c in found.columns if c != "kept"],
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
