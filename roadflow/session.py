@@ -19,10 +19,9 @@ def build_session(app_name: str = "roadflow", master: str | None = None,
                   shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
     """Create (or get) a session with the settings roadflow jobs rely on.
 
-    Streaming dedup state grows with the number of distinct keys, so the
-    RocksDB state store (off-heap, spills to local disk, checkpoints
-    incrementally) is the default; `rocksdb_state=False` keeps Spark's
-    in-memory store.
+    For streams that keep state, the RocksDB state store (off-heap, spills to
+    local disk, checkpoints incrementally) is the default;
+    `rocksdb_state=False` keeps Spark's in-memory store.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
