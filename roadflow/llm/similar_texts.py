@@ -247,6 +247,7 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
                  .groupBy(F.col("node").alias("u"), F.col("component").alias("own")).agg(nearest.alias("nearest"))
                  .select("u", "own", "nearest.v", "nearest.other"))
         found = _linked(tries, held).checkpoint()
+        _free_finished(stored.sparkSession)
         links = found if links is None else links.unionByName(found)
         if found.isEmpty():
             break
@@ -255,9 +256,27 @@ def _node_groups(stored: DataFrame, texts: DataFrame) -> DataFrame:
 
     members = _open(lists, groups, marks)
     rest = (_possible_pairs(members, members, F.col("component_u") < F.col("component"))
-            .select(F.col("node_u").alias("u"), F.col("node").alias("v")).distinct())
-    more = _linked(rest, held)
-    return connected_components(nodes, links.select("u", "v").unionByName(more))
+            .select(F.col("node_u").alias("u"), F.col("node").alias("v"), F.col("component_u").alias("own"),
+                    F.col("component").alias("other")).distinct())
+    more = _linked(rest, held).select("own", "other").checkpoint()
+    _free_finished(stored.sparkSession)
+    return _joined(groups, links, more)
+
+
+def _joined(groups: DataFrame, links: DataFrame, more: DataFrame) -> DataFrame:
+    """`groups` after joining those that links between nodes, or `more` links between groups, connect.
+
+    Most links lie within a group by now, so the graph of groups is far smaller than that of nodes.
+    """
+    def group_of(node: str, name: str) -> DataFrame:
+        return groups.select(F.col("node").alias(node), F.col("component").alias(name))
+
+    between = (links.select("u", "v").join(group_of("u", "own"), "u").join(group_of("v", "other"), "v")
+               .select("own", "other").where("own != other").unionByName(more))
+    joined = connected_components(groups.select(F.col("component").alias("node")).distinct(),
+                                  between.select(F.col("own").alias("u"), F.col("other").alias("v")))
+    return groups.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component").select(
+        "node", F.col("whole").alias("component"))
 
 
 def _open(lists: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:

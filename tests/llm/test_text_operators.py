@@ -107,6 +107,14 @@ def test_similar_texts(docs, empty):
     assert similar_texts.similar_groups(empty).count() == 0
 
 
+def test_groups_are_joined_by_links_of_either_kind(spark):
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6), (7, 7)], "node long, component long")
+    links = spark.createDataFrame([(1, 2), (2, 4)], "u long, v long")
+    more = spark.createDataFrame([(3, 5), (6, 6)], "own long, other long")
+    joined = {r.node: r.component for r in similar_texts._joined(groups, links, more).collect()}
+    assert joined == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 6, 7: 7}
+
+
 def test_wanted_texts_are_found_without_a_broadcast_of_ids(spark, capsys):
     texts = spark.range(1000).selectExpr("struct(if(id = 7, null, id) as doc_id) as row", "string(id) as text")
     members = spark.createDataFrame([(3, 30), (None, 70), (5000, 1)], "member long, wanted long")
