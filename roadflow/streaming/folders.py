@@ -13,3 +13,10 @@ def epoch_folders(spark: SparkSession, path: str, prefix: str, before: int, sinc
         return []
     names = [st.getPath().getName() for st in fs.listStatus(jvm_path)]
     return sorted(f"{path}/{n}" for n in names if n.startswith(prefix) and since <= int(n[len(prefix):]) < before)
+
+
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders of the epochs below `path` whose writing has ended, in order."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f for f in epoch_folders(spark, path, prefix, 1 << 62) if fs.exists(hadoop(f"{f}/_SUCCESS"))]
