@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.functions.timefns import as_instant, ts_lit
 from roadflow.streaming.folders import complete_folders, epoch_folders
@@ -39,7 +40,7 @@ class StoredTable:
     merged files keep apart."""
     spark: SparkSession
     path: str
-    schema: str
+    schema: str | T.StructType
     parts: tuple[str, ...] = ()
     fmt: str = "parquet"
     options: dict = field(default_factory=dict)
@@ -68,7 +69,7 @@ class StoredTable:
         names = self.spark.createDataFrame([], self.schema).columns
         rows = None
         for root, own in paths.items():
-            read = self.spark.read.format(self.fmt).schema(self.schema).option("basePath", root).load(own)
+            read = self.spark.read.format(self.fmt).schema(self.schema).options(**self.options).option("basePath", root).load(own)
             read = read.select(*names, self._part(_own_file()).alias("_part"), _own_file().alias("_file"))
             rows = read if rows is None else rows.unionByName(read)
         if rows is None:
