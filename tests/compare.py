@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["feed_envelope", "speedband_log", "incident_log", "sign_log", "camera_snapshots", "camera_places",
-          "vehicle_makes", "vehicle_engines", "road_yearly", "signal_counts"]
+          "vehicle_makes", "vehicle_engines", "road_yearly", "signal_counts", "provider_responses"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
