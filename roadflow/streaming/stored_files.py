@@ -5,9 +5,9 @@ stored are therefore kept beside a table, in `<table>_changes`: each run writes
 that replace those of some files and then, as its last step, the list of these files.
 Only runs with a complete list count.  Readers leave the listed files out and read the
 rows in their place, so at any time they see every row exactly once; an interrupted run
-changes nothing and can be repeated; the streams need not know.  Files that are listed
-are no longer read and may be deleted by whoever runs the storage.  One run at a time
-may change a table.
+changes nothing and can be repeated; the streams need not know.  Nothing is deleted here:
+streams that keep first sightings still look for seen keys in the listed files.  One run at
+a time may change a table.
 """
 
 from __future__ import annotations
