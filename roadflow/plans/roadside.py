@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from roadflow import DEFAULT_TZ
 from roadflow.operators import cameras as cam
 from roadflow.operators import signs as sg
-from roadflow.plans.sqlparts import readable
+from roadflow.operators.incidents import distinct_incidents
+from roadflow.plans.sqlparts import INCIDENTS_CTE, readable
 from roadflow.session import ensure_utc, fresh_work_dir
 from roadflow.sources.snapshots import flatten_cameras
 from roadflow.sources.tables import read_table
@@ -165,3 +166,28 @@ SELECT coalesce(s.camera_id, l.camera_id) AS camera_id,
        coalesce(frames, 0) AS frames
 FROM s FULL OUTER JOIN l ON s.camera_id = l.camera_id
 """
+
+
+def incident_camera_frames(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """For each incident, the picture that shows it best: the nearest camera's first frame in the hour after it was reported."""
+    ensure_utc(spark)
+    incidents = distinct_incidents(read_table(spark, data_dir, "incident_log"), tz)
+    return cam.incident_frames(incidents, flatten_cameras(read_table(spark, data_dir, "camera_snapshots")))
+
+
+INCIDENT_CAMERA_FRAMES_SQL = f"""
+WITH {INCIDENTS_CTE},
+f AS (SELECT DISTINCT cam.camera_id AS camera_id, cam.image AS image_url, cam.location.latitude AS lat, cam.location.longitude AS lon,
+             captured_at
+      FROM (SELECT unnest(item.cameras) AS cam, timezone('UTC', try_cast(item.timestamp AS TIMESTAMPTZ)) AS captured_at
+            FROM (SELECT unnest(items) AS item FROM camera_snapshots))
+      WHERE cam.camera_id IS NOT NULL AND cam.image IS NOT NULL),
+i AS (SELECT *, row_number() OVER () AS n FROM incidents),
+m AS (SELECT n, camera_id, image_url, captured_at, sqrt((lat - latitude) * (lat - latitude) + (lon - longitude) * (lon - longitude)) AS distance
+      FROM i JOIN f ON abs(lat - latitude) <= 0.02 AND abs(lon - longitude) <= 0.02
+        AND captured_at BETWEEN ingested_at AND ingested_at + INTERVAL 1 HOUR),
+b AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY n ORDER BY distance, captured_at, camera_id, image_url) = 1),
+c AS (SELECT n, count(DISTINCT camera_id) AS cameras FROM m GROUP BY n)
+SELECT type, latitude, longitude, message, ingested_at, camera_id, image_url, captured_at, distance, coalesce(cameras, 0) AS cameras
+FROM i LEFT JOIN b USING (n) LEFT JOIN c USING (n)
+"""
