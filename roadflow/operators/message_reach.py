@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from roadflow import DEFAULT_TZ
 from roadflow.functions.numeric import degrees_from_text
 from roadflow.operators.decode import POLL_SECONDS
 from roadflow.operators.incidents import INCIDENT_KEY
-from roadflow.operators.proximity import box_pairs, proximity_pairs
+from roadflow.operators.proximity import box_pairs, codes, with_near
 from roadflow.operators.running_sums import HOUR_US, sums_before
 from roadflow.operators.signs import sign_message_periods
 from roadflow.operators.speed import speed_readings
@@ -77,21 +79,22 @@ def incident_type_impact(incidents: DataFrame, log: DataFrame, degrees: float =
         (F.sum("before") / F.sum("pairs")).alias("band_before"), (F.sum("after") / F.sum("pairs")).alias("band_after"))
 
 
+def _answers(starts: pa.Table):
+    sign, t = codes(starts["sign"]), starts["b_t"].to_numpy()
+    return lambda lat, lon, at, near: (len(np.unique(sign[near])), t[near[0]])
+
+
 def incident_sign_response(incidents: DataFrame, sign_log: DataFrame, degrees: float = 0.1, seconds: int = 3600,
                            tz: str = DEFAULT_TZ) -> DataFrame:
     """For each incident, how many nearby signs put up a new message within `seconds`, and how soon the first did.
 
-    Incidents without an answer are included.  Signs are looked up once for incidents at the same place and time.
+    Incidents without an answer are included.
     """
     starts = (_new_messages(sign_log, tz).select("equipment_id", F.unix_micros("first_seen").alias("b_t")).distinct()
               .join(_sign_positions(sign_log, "b_lat", "b_lon"), F.col("equipment_id").eqNullSafe(F.col("sign"))).drop("equipment_id"))
-    points = incidents.select(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
-                              F.unix_micros("ingested_at").alias("p_t")).distinct()
-    answers = (proximity_pairs(points, starts, degrees, 0, seconds * _US)
-               .groupBy("p_lat", "p_lon", "p_t", "sign").agg(F.min("b_t").alias("first"))
-               .groupBy("p_lat", "p_lon", "p_t").agg(F.count("*").alias("signs"), F.min("first").alias("first")))
-    joined = incidents.join(answers, (F.col("latitude") == F.col("p_lat")) & (F.col("longitude") == F.col("p_lon"))
-                            & (F.unix_micros("ingested_at") == F.col("p_t")), "left")
-    return joined.select(*INCIDENT_KEY, "ingested_at", F.coalesce("signs", F.lit(0)).alias("responding_signs"),
-                         F.timestamp_micros("first").alias("first_response_at"),
-                         ((F.col("first") - F.unix_micros("ingested_at")) / F.lit(60.0 * _US)).alias("response_minutes"))
+    placed = incidents.select(*INCIDENT_KEY, "ingested_at", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
+                              F.unix_micros("ingested_at").alias("p_t"))
+    answered = with_near(placed, starts, degrees, 0, seconds * _US, _answers, "signs long, first long")
+    return answered.select(*INCIDENT_KEY, "ingested_at", F.coalesce("signs", F.lit(0)).alias("responding_signs"),
+                           F.timestamp_micros("first").alias("first_response_at"),
+                           ((F.col("first") - F.col("p_t")) / F.lit(60.0 * _US)).alias("response_minutes"))

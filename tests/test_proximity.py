@@ -2,7 +2,13 @@
 
 import random
 
-from roadflow.operators.proximity import box_pairs, proximity_pairs
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from roadflow.operators.proximity import box_pairs, proximity_pairs, with_near
+from roadflow.plans import roadside, spatial
+from testdata import data_dir
 
 
 def _naive(probe, build, deg, lo, hi):
@@ -53,3 +59,30 @@ def test_no_nested_loop_in_the_plan(spark):
     b = spark.createDataFrame([(2, 1.0, 1.0, 1)], "bid long, b_lat double, b_lon double, b_t long")
     plan = proximity_pairs(p, b, 0.1, -10, 10)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_summaries_equal_naive_pairs(spark):
+    rng = random.Random(11)
+    deg, lo, hi = 0.1, -50, 70
+
+    def points(first):
+        return [(first + i, rng.choice([None, *(n / 10 for n in range(-4, 5))]), round(rng.uniform(-0.4, 0.4), 2),
+                 rng.choice([None, *range(-900, 900)])) for i in range(400)]
+    probe, build = points(0), points(1000)
+    near = with_near(spark.createDataFrame(probe, "pid long, p_lat double, p_lon double, p_t long"),
+                     spark.createDataFrame(build, "bid long, b_lat double, b_lon double, b_t long"), deg, lo, hi,
+                     lambda rows: lambda lat, lon, at, found: (len(found), int(np.sum(rows["bid"].to_numpy()[found]))),
+                     "number long, total long")
+    want = {p[0]: [] for p in probe}
+    for pid, bid in _naive(probe, build, deg, lo, hi):
+        want[pid].append(bid)
+    assert any(want.values())
+    assert sorted(tuple(r) for r in near.select("pid", "number", "total").collect()) == [
+        (pid, len(found) or None, sum(found) or None) for pid, found in sorted(want.items())]
+
+
+@pytest.mark.parametrize("query,key", [
+    (spatial.incident_sign_response, "_tb#")])
+def test_dense_surroundings_are_not_stored_as_pairs(spark, query, key):
+    plan = query(spark, data_dir("sf0.001")).select(F.struct("*"))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join [" in line and key in line]
