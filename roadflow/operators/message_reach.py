@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadflow import DEFAULT_TZ
 from roadflow.functions.numeric import degrees_from_text
@@ -17,11 +19,13 @@ from roadflow.operators.signs import sign_message_periods
 from roadflow.operators.speed import speed_readings
 
 _US = 1_000_000
+_BLOCK_US = 2 * HOUR_US
+_MESSAGE = ["equipment_id", "first_seen", "last_seen", "message"]
 
 
 def _new_messages(sign_log: DataFrame, tz: str) -> DataFrame:
     return (sign_message_periods(sign_log, tz).where(F.col("message").isNotNull() & (F.col("message") != ""))
-            .select("equipment_id", "first_seen", "last_seen", "message"))
+            .select(*_MESSAGE))
 
 
 def _sign_positions(sign_log: DataFrame, lat: str, lon: str) -> DataFrame:
@@ -29,26 +33,45 @@ def _sign_positions(sign_log: DataFrame, lat: str, lon: str) -> DataFrame:
                            F.col("longitude").alias(lon)).distinct()
 
 
+def _readings_meanwhile(shown: pa.Table, readings: pa.Table) -> pa.Table:
+    """Parts of shown messages within one block of time, with the block's readings on their `roads` meanwhile."""
+    names = pc.unique(readings["road_name"].combine_chunks())
+    road = pc.index_in(readings["road_name"], value_set=names).to_numpy()
+    roads = shown["roads"].combine_chunks()
+    part = np.repeat(np.arange(len(roads)), pc.list_value_length(roads).to_numpy(zero_copy_only=False))
+    asked = pc.index_in(roads.flatten(), value_set=names).fill_null(-1).to_numpy(zero_copy_only=False)
+    part, asked = part[asked >= 0], asked[asked >= 0].astype("int64")
+    # One sorted list of road and time: the readings of a span are those between two places in it.
+    stamps = np.sort(road.astype("int64") * (_BLOCK_US + 1) + readings["t"].to_numpy() % _BLOCK_US)
+    start, end = (np.searchsorted(stamps, asked * (_BLOCK_US + 1) + shown[c].to_numpy()[part]) for c in ("start", "end"))
+    found = np.bincount(part, end - start, minlength=len(roads)).astype("int64")
+    return shown.select(_MESSAGE).append_column("roads", pc.list_value_length(roads).cast("int64")).append_column(
+        "readings", pa.array(found))
+
+
 def sign_message_exposure(sign_log: DataFrame, log: DataFrame, degrees: float = 0.01, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per shown message, the roads within reach of its sign and their readings while it was shown.
 
     A message is shown from its first sighting until one poll after its last one.  A road is within reach when one of
     its links starts within `degrees` of the sign.  Readings are distinct archive rows; empty messages are left out.
+    Messages meet the readings block of time by block of time, so that no row per message and road is needed.
     """
     shown = _new_messages(sign_log, tz)
     starts = log.where(F.col("road_name").isNotNull()).select(
         "road_name", degrees_from_text(F.col("start_lat")).alias("b_lat"),
         degrees_from_text(F.col("start_lon")).alias("b_lon")).distinct()
-    reach = box_pairs(_sign_positions(sign_log, "a_lat", "a_lon"), starts, degrees).select("sign", "road_name").distinct()
-    edges = F.array(F.struct(F.unix_micros("first_seen").alias("t"), F.lit(-1).alias("sign_of")),
-                    F.struct((F.unix_micros("last_seen") + F.lit(POLL_SECONDS * _US)).alias("t"), F.lit(1).alias("sign_of")))
-    asked = (shown.join(reach, F.col("equipment_id").eqNullSafe(F.col("sign")))
-             .select(*shown.columns, "road_name", F.inline(edges)))
-    readings = (speed_readings(log).groupBy("road_name", F.unix_micros("ts").alias("t")).agg(F.count("*").alias("readings")))
-    found = asked.join(sums_before(readings, asked, "road_name", ["readings"]), ["road_name", "t"]).select(
-        *shown.columns, (F.col("sign_of") == 1).cast("long").alias("roads"), (F.col("sign_of") * F.col("readings")).alias("readings"))
-    none = shown.select("*", F.lit(0).cast("long").alias("roads"), F.lit(0).cast("long").alias("readings"))
-    return found.unionByName(none).groupBy(*shown.columns).agg(F.sum("roads").alias("roads"), F.sum("readings").alias("readings"))
+    reach = (box_pairs(_sign_positions(sign_log, "a_lat", "a_lon"), starts, degrees).select("sign", "road_name").distinct()
+             .groupBy("sign").agg(F.sort_array(F.collect_list("road_name")).alias("roads")))
+    first, last = F.unix_micros("first_seen"), F.unix_micros("last_seen") + F.lit(POLL_SECONDS * _US)
+    begin = F.col("block") * F.lit(_BLOCK_US)
+    parts = (shown.withColumn("block", F.explode(F.sequence(F.floor(first / F.lit(_BLOCK_US)), F.floor((last - 1) / F.lit(_BLOCK_US)))))
+             .join(reach, F.col("equipment_id").eqNullSafe(F.col("sign")), "left")
+             .select("block", *_MESSAGE, F.coalesce("roads", F.array().cast("array<string>")).alias("roads"),
+                     F.greatest(first - begin, F.lit(0)).alias("start"), F.least(last - begin, F.lit(_BLOCK_US)).alias("end")))
+    readings = speed_readings(log).where(F.col("road_name").isNotNull()).select("road_name", F.unix_micros("ts").alias("t"))
+    counted = (parts.groupBy("block").cogroup(readings.groupBy(F.floor(F.col("t") / F.lit(_BLOCK_US)).alias("block")))
+               .applyInArrow(_readings_meanwhile, StructType([*shown.schema.fields, *StructType.fromDDL("roads long, readings long")])))
+    return counted.groupBy(*_MESSAGE).agg(F.max("roads").alias("roads"), F.sum("readings").alias("readings"))
 
 
 def incident_type_impact(incidents: DataFrame, log: DataFrame, degrees: float = 0.01) -> DataFrame:
