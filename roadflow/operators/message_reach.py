@@ -14,7 +14,7 @@ from roadflow.functions.numeric import degrees_from_text
 from roadflow.operators.decode import POLL_SECONDS
 from roadflow.operators.incidents import INCIDENT_KEY
 from roadflow.operators.proximity import box_pairs, codes, with_near
-from roadflow.operators.running_sums import HOUR_US, sums_before
+from roadflow.operators.running_sums import HOUR_US
 from roadflow.operators.signs import sign_message_periods
 from roadflow.operators.speed import speed_readings
 
@@ -74,30 +74,33 @@ def sign_message_exposure(sign_log: DataFrame, log: DataFrame, degrees: float =
     return counted.groupBy(*_MESSAGE).agg(F.max("roads").alias("roads"), F.sum("readings").alias("readings"))
 
 
+def _slowing(readings: pa.Table):
+    link, band, t = codes(readings["link_id"]), readings["speed_band"].to_numpy(), readings["b_t"].to_numpy()
+
+    def means(lat, lon, at, near):
+        links, place = np.unique(link[near], return_inverse=True)
+        place = place + len(links) * (t[near] >= at)
+        number = np.bincount(place, minlength=2 * len(links)).reshape(2, -1)
+        bands = np.bincount(place, band[near], minlength=2 * len(links)).reshape(2, -1)
+        both = (number > 0).all(axis=0)
+        before, after = (bands[:, both] / number[:, both]).sum(axis=1)
+        return both.sum(), before, after
+    return means
+
+
 def incident_type_impact(incidents: DataFrame, log: DataFrame, degrees: float = 0.01) -> DataFrame:
     """Mean speed band on links near incidents in the hour before and after they reach the feed, per incident type.
 
     Every pair of an incident and a link with readings in both hours weighs the same.  Links are taken at the places
     where their readings start, so a link whose geometry changes counts where it was.
     """
-    readings = (speed_readings(log).where(F.col("speed_band").between(1, 8) & F.col("link_id").isNotNull()
-                                          & F.col("slat").isNotNull() & F.col("slon").isNotNull())
-                .groupBy(F.struct("link_id", "slat", "slon").alias("spot"), F.unix_micros("ts").alias("t"))
-                .agg(F.sum("speed_band").alias("bands"), F.count("*").alias("number")))
-    spots = readings.select("spot").distinct().select("spot", F.col("spot.slat").alias("b_lat"), F.col("spot.slon").alias("b_lon"))
+    readings = (speed_readings(log).where(F.col("speed_band").between(1, 8) & F.col("link_id").isNotNull())
+                .select("link_id", "speed_band", F.col("slat").alias("b_lat"), F.col("slon").alias("b_lon"),
+                        F.unix_micros("ts").alias("b_t")))
     placed = incidents.where((F.col("latitude") != 0) & (F.col("longitude") != 0)).select(
-        *INCIDENT_KEY, F.unix_micros("ingested_at").alias("at"), F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"))
-    # An hour's sum is the running sum at its end less that at its start.
-    edges = F.array(*[F.struct((F.col("at") + F.lit(shift)).alias("t"), F.lit(b).alias("before"), F.lit(a).alias("after"))
-                      for shift, b, a in ((-HOUR_US, -1, 0), (0, 1, -1), (HOUR_US, 0, 1))])
-    asked = box_pairs(placed, spots, degrees).select(*INCIDENT_KEY, "spot", F.inline(edges))
-    sums = asked.join(sums_before(readings, asked, "spot", ["bands", "number"]), ["spot", "t"])
-    pairs = sums.groupBy(*INCIDENT_KEY, F.col("spot.link_id").alias("link_id")).agg(
-        *[F.sum(F.col(side) * F.col(m)).alias(f"{m}_{side}") for side in ("before", "after") for m in ("bands", "number")])
-    means = pairs.where("number_before > 0 and number_after > 0").select(
-        *INCIDENT_KEY, *[(F.col(f"bands_{side}") / F.col(f"number_{side}")).alias(side) for side in ("before", "after")])
-    each = means.groupBy(*INCIDENT_KEY).agg(F.count("*").alias("pairs"), F.sum("before").alias("before"), F.sum("after").alias("after"))
-    return each.groupBy("type").agg(
+        "type", F.unix_micros("ingested_at").alias("p_t"), F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+    each = with_near(placed, readings, degrees, -HOUR_US, HOUR_US - 1, _slowing, "pairs long, before double, after double")
+    return each.where("pairs > 0").groupBy("type").agg(
         F.count("*").alias("incidents"), F.sum("pairs").alias("pairs"),
         (F.sum("before") / F.sum("pairs")).alias("band_before"), (F.sum("after") / F.sum("pairs")).alias("band_after"))
 
