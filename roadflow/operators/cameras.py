@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators.common import first_per_group
 from roadflow.operators.incidents import INCIDENT_KEY
-from roadflow.operators.proximity import proximity_pairs
+from roadflow.operators.proximity import codes, with_near
 
 
 def latest_per_camera(frames: DataFrame) -> DataFrame:
@@ -85,22 +87,32 @@ def camera_place_coverage(frames: DataFrame, places: DataFrame) -> DataFrame:
     return both.select("camera_id", status.alias("status"), F.coalesce("frames", F.lit(0)).cast("long").alias("frames"))
 
 
+def _best_frame(frames: pa.Table):
+    camera, t, lat, lon = codes(frames["camera_id"]), *(frames[c].to_numpy() for c in ("b_t", "b_lat", "b_lon"))
+
+    def best(incident_lat, incident_lon, at, near):
+        north, east = lat[near] - incident_lat, lon[near] - incident_lon
+        distance = np.sqrt(north * north + east * east)
+        nearest = near[distance == distance.min()]
+        ties = nearest[t[nearest] == t[nearest[0]]]
+        camera_id, image_url = min((frames["camera_id"][n].as_py(), frames["image_url"][n].as_py()) for n in ties.tolist())
+        return camera_id, image_url, t[nearest[0]], distance.min(), len(np.unique(camera[near]))
+    return best
+
+
 def incident_frames(incidents: DataFrame, frames: DataFrame, degrees: float = 0.02, seconds: int = 3600) -> DataFrame:
     """For each incident, the frame of the nearest camera that was taken first after the incident reached the feed.
 
     Frames within `degrees` in both coordinates and `seconds` count; `cameras` is the number of cameras that have one.
-    Incidents without a frame stay, with nulls.  Frames are reduced per incident and camera before cameras are compared.
+    Incidents without a frame stay, with nulls.
     """
     shots = frames.where("camera_id IS NOT NULL AND image_url IS NOT NULL").select(
-        "camera_id", "image_url", "captured_at", F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
+        "camera_id", "image_url", F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
         F.unix_micros("captured_at").alias("b_t"))
     incident = [*INCIDENT_KEY, "ingested_at"]
     probe = incidents.select(*incident, F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
                              F.unix_micros("ingested_at").alias("p_t"))
-    north, east = F.col("b_lat") - F.col("p_lat"), F.col("b_lon") - F.col("p_lon")
-    frame = F.struct(F.sqrt(north * north + east * east).alias("distance"), "captured_at", "camera_id", "image_url")
-    per_camera = (proximity_pairs(probe, shots, degrees, 0, seconds * 1_000_000)
-                  .groupBy(*incident, "camera_id").agg(F.min(frame).alias("frame")).drop("camera_id"))
-    none = incidents.select(*incident, F.lit(None).cast(per_camera.schema["frame"].dataType).alias("frame"))
-    best = per_camera.unionByName(none).groupBy(*incident).agg(F.min("frame").alias("frame"), F.count("frame").alias("cameras"))
-    return best.select(*incident, *[f"frame.{c}" for c in ("camera_id", "image_url", "captured_at", "distance")], "cameras")
+    best = with_near(probe, shots, degrees, 0, seconds * 1_000_000, _best_frame,
+                     "camera_id string, image_url string, taken long, distance double, cameras long")
+    return best.select(*incident, "camera_id", "image_url", F.timestamp_micros("taken").alias("captured_at"), "distance",
+                       F.coalesce("cameras", F.lit(0)).alias("cameras"))
