@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from roadflow.functions.timefns import as_instant, as_interval, local_to_instant
 from roadflow.operators.common import first_per_group
 from roadflow.operators.components import connected_components
 from roadflow.operators.incidents import INCIDENT_KEY
-from roadflow.operators.proximity import box_pairs, proximity_pairs
+from roadflow.operators.proximity import box_pairs, codes, proximity_pairs, with_near
 from roadflow.operators.speed import latest_order, speed_readings
 
 _US = 1_000_000
@@ -48,6 +50,11 @@ def sign_incident_counts(signs: DataFrame, incidents: DataFrame, degrees: float
             .orderBy(F.col("incident_count").desc(), F.col("vms_message").asc_nulls_last()))
 
 
+def _jams(readings: pa.Table):
+    link = codes(readings["link_id"])
+    return lambda lat, lon, at, near: (len(near), np.count_nonzero(np.unique(link[near]) >= 0))
+
+
 def incidents_near_jams(incidents: DataFrame, log: DataFrame, degrees: float = 0.01, seconds: int = 3600,
                         below: int = 3) -> DataFrame:
     """For each incident, jammed readings within `degrees` of it during the hour after its first sighting."""
@@ -58,11 +65,9 @@ def incidents_near_jams(incidents: DataFrame, log: DataFrame, degrees: float = 0
                     F.unix_micros("ts").alias("b_t")))
     probe = inc.select(*INCIDENT_KEY, F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
                        F.unix_micros("ingested_at").alias("p_t"))
-    pairs = proximity_pairs(probe, jams, degrees, 0, seconds * _US)
-    per_link = pairs.groupBy(*INCIDENT_KEY, "link_id").agg(F.count("*").alias("c"))
-    zero = inc.select(*INCIDENT_KEY, F.lit(None).cast("string").alias("link_id"), F.lit(0).cast("long").alias("c"))
-    return (per_link.unionByName(zero).groupBy(*INCIDENT_KEY)
-            .agg(F.sum("c").alias("jammed_readings"), F.count("link_id").alias("jammed_links")))
+    near = with_near(probe, jams, degrees, 0, seconds * _US, _jams, "readings long, links long")
+    return near.select(*INCIDENT_KEY, F.coalesce("readings", F.lit(0)).alias("jammed_readings"),
+                       F.coalesce("links", F.lit(0)).alias("jammed_links"))
 
 
 def map_markers(incidents: DataFrame | None, frames: DataFrame | None, signs: DataFrame | None, as_of,

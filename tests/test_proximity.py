@@ -85,7 +85,8 @@ def test_summaries_equal_naive_pairs(spark):
     (spatial.incident_sign_response, "_tb#"),
     (spatial.sign_message_exposure, "road_name#"),
     (spatial.incident_type_impact, "_cy#"),
-    (roadside.incident_camera_frames, "_tb#")])
+    (roadside.incident_camera_frames, "_tb#"),
+    (spatial.incidents_near_jams, "_tb#")])
 def test_dense_surroundings_are_not_stored_as_pairs(spark, query, key):
     plan = query(spark, data_dir("sf0.001")).select(F.struct("*"))._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Join [" in line and key in line]
