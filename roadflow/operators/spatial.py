@@ -138,10 +138,10 @@ def incident_location_clusters(incident_log: DataFrame, degrees: float = 0.0005)
     sizes = comp.groupBy("component").agg(F.count("*").alias("cluster_size"))
     counts = (incident_log.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
               .select(*INCIDENT_KEY).distinct().groupBy("latitude", "longitude").agg(F.count("*").alias("incidents")))
-    out = comp.join(sizes, "component").select(
+    out = comp.join(sizes.hint("merge"), "component").select(
         F.col("node.lat").alias("latitude"), F.col("node.lon").alias("longitude"),
         F.col("component.lat").alias("cluster_lat"), F.col("component.lon").alias("cluster_lon"), "cluster_size")
-    return out.join(counts, ["latitude", "longitude"], "left").select(
+    return out.join(counts.hint("merge"), ["latitude", "longitude"], "left").select(
         "latitude", "longitude", "cluster_lat", "cluster_lon", "cluster_size",
         F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents"))
 
@@ -166,7 +166,7 @@ def road_network_components(log: DataFrame, decimals: int = 4) -> DataFrame:
     nodes = links.select(F.col("link_id").alias("node"))
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count("*").alias("component_size"))
-    return comp.join(sizes, "component").select(F.col("node").alias("link_id"),
+    return comp.join(sizes.hint("merge"), "component").select(F.col("node").alias("link_id"),
                                                 F.col("component").alias("component_id"), "component_size")
 
 

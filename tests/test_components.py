@@ -39,3 +39,10 @@ def test_isolated_nodes_and_self_loops(spark):
     e = spark.createDataFrame([("b", "b")], "u string, v string")
     got = {r.node: r.component for r in connected_components(n, e).collect()}
     assert got == {"a": "a", "b": "b", "c": "c"}
+
+
+def test_nodes_are_not_sent_through_the_driver(spark):
+    edges = spark.range(1, 200).selectExpr("id AS u", "id - 1 AS v")
+    found = connected_components(spark.range(200).withColumnRenamed("id", "node"), edges)
+    assert {r.component for r in found.collect()} == {0}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
