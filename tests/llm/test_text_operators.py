@@ -4,6 +4,7 @@ The tables include nulls, empty and blank texts, repeated rows and ids, and colu
 """
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -85,6 +86,17 @@ def test_encoding_equals_the_tokenizer_library(docs, empty):
     assert bpe.encode(empty, path).count() == 0
 
 
+def test_words_in_use_are_encoded_once_when_memory_is_full(monkeypatch):
+    encoder = bpe.TrieEncoder(json.loads(bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))))
+    for bound in ("MAX_NODES", "MAX_WORDS", "MAX_PAIRS"):
+        monkeypatch.setattr(bpe, bound, 2)
+    text = "unforeseeably zyxwvuty words, made up or not"
+    first, added, add = list(encoder.encode_all([text])), [], encoder.add_word
+    monkeypatch.setattr(encoder, "add_word", lambda word: added.append(word) or add(word))
+    assert list(encoder.encode_all([text + " zyxwvutz"])) == [first[0] + add("zyxwvutz")]
+    assert added == ["zyxwvutz"]
+
+
 def test_similar_texts(docs, empty):
     rows = docs.collect()
     sets = []
