@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadflow import DEFAULT_TZ
 from roadflow.functions.timefns import local_date, parse_stamp
+from roadflow.operators.common import line_marks
 from roadflow.operators.decode import classify_records
 
 
@@ -59,14 +60,15 @@ def feed_quality_daily(envelope: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 def archive_duplicate_audit(tables: dict[str, DataFrame], tz: str = DEFAULT_TZ) -> DataFrame:
     """Per raw archive and local date: lines, distinct lines and repeated lines.
 
-    Distinct lines are counted in two aggregation steps (per whole line, then
-    per day), both combined map-side.  Unreadable stamps share one row with a
+    Distinct lines are counted in two aggregation steps (per whole line, told
+    apart by its marks, then per day), both combined map-side.  Unreadable stamps share one row with a
     null date.
     """
     out = None
     for name, df in tables.items():
         day = local_date(parse_stamp(F.col("logged_at")), tz)
-        per_line = df.groupBy(*df.columns).agg(F.count("*").alias("_n")).withColumn("local_date", day)
+        per_line = (df.select(day.alias("local_date"), *line_marks(df.columns))
+                    .groupBy("local_date", "_mark0", "_mark1").agg(F.count("*").alias("_n")))
         audit = per_line.groupBy("local_date").agg(F.sum("_n").alias("lines"), F.count("*").alias("distinct_lines"))
         audit = audit.select(F.lit(name).alias("table_name"), "local_date", "lines", "distinct_lines",
                              (F.col("lines") - F.col("distinct_lines")).alias("repeated_lines"))

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadflow.operators.decode import classify_records
-from roadflow.operators.quality import prior_max
+from roadflow.operators.quality import archive_duplicate_audit, prior_max
 
 
 def test_prior_max_matches_a_global_window(spark):
@@ -37,3 +37,15 @@ def test_quarantine_reasons(spark):
     got = {r.seq: r.reason for r in classify_records(df).collect()}
     assert got == {1: "null_value", 2: "unparseable", 3: "no_known_field", 4: None, 5: "unparseable",
                    6: "unknown_topic", 7: None, 8: "no_known_field"}
+
+
+def test_duplicate_audit_tells_lines_apart_without_grouping_their_texts(spark):
+    # lines made up for the test
+    stamp = "2025-01-01T00:00:00"
+    lines = [(stamp, "a", None), (stamp, None, "a"), (stamp, "a", None), (stamp, "", "a"), (None, None, None), (None, None, None)]
+    audit = archive_duplicate_audit({"log": spark.createDataFrame(lines, "logged_at string, type string, message string")})
+    got = {(str(r.local_date), r.lines, r.distinct_lines, r.repeated_lines) for r in audit.collect()}
+    assert got == {("2025-01-01", 4, 3, 1), ("None", 2, 1, 1)}
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("message" in line for line in grouped)
