@@ -68,7 +68,7 @@ def sign_message_exposure(sign_log: DataFrame, log: DataFrame, degrees: float =
              .join(reach, F.col("equipment_id").eqNullSafe(F.col("sign")), "left")
              .select("block", *_MESSAGE, F.coalesce("roads", F.array().cast("array<string>")).alias("roads"),
                      F.greatest(first - begin, F.lit(0)).alias("start"), F.least(last - begin, F.lit(_BLOCK_US)).alias("end")))
-    readings = speed_readings(log).where(F.col("road_name").isNotNull()).select("road_name", F.unix_micros("ts").alias("t"))
+    readings = speed_readings(log, columns=("road_name", "ts")).where(F.col("road_name").isNotNull()).select("road_name", F.unix_micros("ts").alias("t"))
     counted = (parts.groupBy("block").cogroup(readings.groupBy(F.floor(F.col("t") / F.lit(_BLOCK_US)).alias("block")))
                .applyInArrow(_readings_meanwhile, StructType([*shown.schema.fields, *StructType.fromDDL("roads long, readings long")])))
     return counted.groupBy(*_MESSAGE).agg(F.max("roads").alias("roads"), F.sum("readings").alias("readings"))
@@ -94,7 +94,8 @@ def incident_type_impact(incidents: DataFrame, log: DataFrame, degrees: float =
     Every pair of an incident and a link with readings in both hours weighs the same.  Links are taken at the places
     where their readings start, so a link whose geometry changes counts where it was.
     """
-    readings = (speed_readings(log).where(F.col("speed_band").between(1, 8) & F.col("link_id").isNotNull())
+    readings = (speed_readings(log, columns=("link_id", "speed_band", "slat", "slon", "ts"))
+                .where(F.col("speed_band").between(1, 8) & F.col("link_id").isNotNull())
                 .select("link_id", "speed_band", F.col("slat").alias("b_lat"), F.col("slon").alias("b_lon"),
                         F.unix_micros("ts").alias("b_t")))
     placed = incidents.where((F.col("latitude") != 0) & (F.col("longitude") != 0)).select(

@@ -59,8 +59,8 @@ def incidents_near_jams(incidents: DataFrame, log: DataFrame, degrees: float = 0
                         below: int = 3) -> DataFrame:
     """For each incident, jammed readings within `degrees` of it during the hour after its first sighting."""
     inc = incidents.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    jams = (speed_readings(log).where((F.col("speed_band") < below) & F.col("slat").isNotNull()
-                                      & F.col("slon").isNotNull())
+    jams = (speed_readings(log, columns=("link_id", "speed_band", "slat", "slon", "ts"))
+            .where((F.col("speed_band") < below) & F.col("slat").isNotNull() & F.col("slon").isNotNull())
             .select("link_id", F.col("slat").alias("b_lat"), F.col("slon").alias("b_lon"),
                     F.unix_micros("ts").alias("b_t")))
     probe = inc.select(*INCIDENT_KEY, F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),

@@ -18,19 +18,20 @@ from roadflow.functions.labels import band_color, congestion_label, traffic_leve
 from roadflow.functions.numeric import degrees_from_text, midpoint_speed, round_half_up, speed_from_text
 from roadflow.functions.timefns import (as_instant, local_date, local_day_bounds, local_day_of, local_hour,
                                         parse_stamp, stamp_text_range, to_local, trunc_seconds, ts_lit)
-from roadflow.operators.common import asc_last, first_per_group, ranked
+from roadflow.operators.common import asc_last, first_per_group, line_marks, ranked
 
 RAW_COLUMNS = ["logged_at", "link_id", "road_name", "road_category", "speed_band", "minimum_speed",
                "maximum_speed", "start_lon", "start_lat", "end_lon", "end_lat"]
 
 
 def speed_readings(log: DataFrame, distinct: bool = True, since=None, until=None,
-                   until_inclusive: bool = False) -> DataFrame:
+                   until_inclusive: bool = False, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Typed readings: rows with a readable stamp, replayed lines removed when `distinct`.
 
     Adds `ts` (instant), `min_speed`/`max_speed` (whole km/h) and the four
     coordinates as doubles (`slon`, `slat`, `elon`, `elat`).  `since`/`until`
-    bound `ts` (until exclusive unless `until_inclusive`).
+    bound `ts` (until exclusive unless `until_inclusive`).  With `columns`, only
+    these are returned, and removing replayed lines holds no others.
     """
     rows = log.select(*RAW_COLUMNS)
     if since is not None or until is not None:
@@ -44,9 +45,9 @@ def speed_readings(log: DataFrame, distinct: bool = True, since=None, until=None
     if until is not None:
         cond = cond & ((ts <= ts_lit(hi)) if until_inclusive else (ts < ts_lit(hi)))
     rows = rows.where(cond)
-    if distinct:
+    if distinct and columns is None:
         rows = rows.distinct()
-    return rows.select(
+    typed = rows.select(
         *RAW_COLUMNS,
         parse_stamp(F.col("logged_at")).alias("ts"),
         speed_from_text(F.col("minimum_speed")).alias("min_speed"),
@@ -56,12 +57,17 @@ def speed_readings(log: DataFrame, distinct: bool = True, since=None, until=None
         degrees_from_text(F.col("end_lon")).alias("elon"),
         degrees_from_text(F.col("end_lat")).alias("elat"),
     )
+    if columns is None:
+        return typed
+    if distinct:
+        typed = typed.select(*columns, *line_marks(RAW_COLUMNS)).distinct()
+    return typed.select(*columns)
 
 
-def readings_on_local_day(log: DataFrame, as_of, tz: str = DEFAULT_TZ) -> DataFrame:
+def readings_on_local_day(log: DataFrame, as_of, tz: str = DEFAULT_TZ, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Distinct readings logged on the local calendar date of `as_of`."""
     start, end = local_day_bounds(local_day_of(as_of, tz), tz)
-    return speed_readings(log, since=start, until=end)
+    return speed_readings(log, since=start, until=end, columns=columns)
 
 
 # ---------------------------------------------------------------- profiles
@@ -163,14 +169,14 @@ def order_by_severity(profile: DataFrame) -> DataFrame:
 
 def jam_summary(log: DataFrame, as_of, below: int = 3, tz: str = DEFAULT_TZ) -> DataFrame:
     """Count of today's readings with band < `below` and their mean midpoint speed."""
-    jams = readings_on_local_day(log, as_of, tz).where(F.col("speed_band") < below)
+    jams = readings_on_local_day(log, as_of, tz, ("speed_band", "min_speed", "max_speed")).where(F.col("speed_band") < below)
     return jams.agg(F.count("*").alias("jam_count"),
                     F.avg(midpoint_speed(F.col("min_speed"), F.col("max_speed"))).alias("avg_speed"))
 
 
 def speed_trend(log: DataFrame, as_of, tz: str = DEFAULT_TZ) -> DataFrame:
     """Today's mean maximum speed per ingest second, in time order."""
-    today = readings_on_local_day(log, as_of, tz)
+    today = readings_on_local_day(log, as_of, tz, ("ts", "max_speed"))
     return (today.groupBy(trunc_seconds(F.col("ts")).alias("ingested_at"))
             .agg(F.avg(F.col("max_speed").cast("double")).alias("average_speed"))
             .orderBy("ingested_at"))
@@ -178,7 +184,7 @@ def speed_trend(log: DataFrame, as_of, tz: str = DEFAULT_TZ) -> DataFrame:
 
 def road_speed_ranking(log: DataFrame, as_of, tz: str = DEFAULT_TZ) -> DataFrame:
     """Today's roads by mean midpoint speed, fastest first, with their rank."""
-    today = readings_on_local_day(log, as_of, tz)
+    today = readings_on_local_day(log, as_of, tz, ("road_name", "min_speed", "max_speed"))
     per_road = today.groupBy("road_name").agg(
         F.avg(midpoint_speed(F.col("min_speed"), F.col("max_speed"))).alias("average_speed"))
     order = [F.col("average_speed").desc_nulls_last(), F.col("road_name").asc_nulls_last()]
@@ -192,7 +198,7 @@ def road_names(log: DataFrame) -> DataFrame:
 
 def road_category_daily_speed(log: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per local date and road category: readings, mean midpoint speed and jam share."""
-    rows = speed_readings(log)
+    rows = speed_readings(log, columns=("ts", "road_category", "speed_band", "min_speed", "max_speed"))
     return (rows.groupBy(local_date(F.col("ts"), tz).alias("local_date"), "road_category")
             .agg(F.count("*").alias("readings"),
                  F.avg(midpoint_speed(F.col("min_speed"), F.col("max_speed"))).alias("avg_speed"),
@@ -320,7 +326,7 @@ def jam_onsets_per_link(log: DataFrame, below: int = 3, tz: str = DEFAULT_TZ) ->
     # One shuffle by (link, day) serves the dedup of replayed lines, the window and the day summary:
     # hash partitioning on a subset of the grouping keys already clusters equal rows.
     raw = speed_readings(log, distinct=False).where(F.col("speed_band").isNotNull())
-    rows = (raw.select(*RAW_COLUMNS, "ts", local_date(F.col("ts"), tz).alias("day"))
+    rows = (raw.select("link_id", "ts", "speed_band", local_date(F.col("ts"), tz).alias("day"), *line_marks(RAW_COLUMNS))
             .repartition("link_id", "day").distinct()
             .select("link_id", "ts", "speed_band", "day"))
     w = Window.partitionBy("link_id", "day").orderBy("ts", "speed_band")

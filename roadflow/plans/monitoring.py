@@ -101,7 +101,8 @@ def congestion_week_change(spark: SparkSession, data_dir: str, as_of=WEEK_AS_OF,
     end = as_instant(as_of)
     middle = end - timedelta(days=7)
     log = read_table(spark, data_dir, "speedband_log").where(F.col("speed_band").between(1, 8))
-    readings = speed_readings(log, since=end - timedelta(days=14), until=end)
+    readings = speed_readings(log, since=end - timedelta(days=14), until=end,
+                              columns=("road_name", "ts", "speed_band"))
     current = F.col("ts") >= ts_lit(middle)
     band = F.col("speed_band")
     means = readings.groupBy("road_name", local_hour(F.col("ts"), tz).alias("hour_of_day")).agg(
