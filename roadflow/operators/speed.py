@@ -398,7 +398,7 @@ def link_speed_anomalies(log: DataFrame, min_deviation: float = 2.0, min_support
     partial aggregate joined back on its key, so a busy link never gathers its
     readings in one place.
     """
-    rows = (speed_readings(log).where(F.col("speed_band").between(1, 8))
+    rows = (speed_readings(log, columns=("link_id", "road_name", "ts", "speed_band")).where(F.col("speed_band").between(1, 8))
             .select("link_id", "road_name", F.col("ts").alias("logged_at"), "speed_band",
                     local_hour(F.col("ts"), tz).alias("hour_of_day"),
                     F.dayofweek(to_local(F.col("ts"), tz)).isin(1, 7).alias("is_weekend")))

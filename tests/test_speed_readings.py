@@ -18,3 +18,10 @@ def test_replayed_lines_count_once_and_only_wanted_columns_are_grouped(spark):
     daily = speed.road_category_daily_speed(spark.createDataFrame(rows, SPEEDBAND_LOG))
     assert [(r.readings, r.avg_speed, r.jam_share) for r in daily.collect()] == [(4, 24.5, 0.0)]
     assert "start_lon" not in grouped_columns(daily)
+
+
+def test_anomalies_count_replayed_lines_once(spark):
+    rows = [reading(s, band=8) for s in range(9)] + [reading(9, band=1)] * 5
+    found = speed.link_speed_anomalies(spark.createDataFrame(rows, SPEEDBAND_LOG))
+    assert [(r.speed_band, round(r.expected_band, 6)) for r in found.collect()] == [(1, 7.3)]
+    assert "start_lon" not in grouped_columns(found)
