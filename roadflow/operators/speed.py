@@ -22,6 +22,8 @@ from roadflow.operators.common import asc_last, first_per_group, line_marks, ran
 
 RAW_COLUMNS = ["logged_at", "link_id", "road_name", "road_category", "speed_band", "minimum_speed",
                "maximum_speed", "start_lon", "start_lat", "end_lon", "end_lat"]
+#: Classes of roads or links whose newest stamps are remembered; a few MB at most.
+SLOTS = 1 << 17
 
 
 def speed_readings(log: DataFrame, distinct: bool = True, since=None, until=None,
@@ -217,10 +219,23 @@ def latest_order() -> list[Column]:
                       "end_lon", "end_lat", "link_id")]
 
 
+def latest_reading(readings: DataFrame, key: str) -> DataFrame:
+    """The newest of `readings` for every value of `key`.
+
+    The newest stamps are found first, from numbers alone.  Each of `SLOTS` classes of keys remembers the oldest of
+    them; earlier readings of the class go before any whole reading is sorted.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    newest = readings.groupBy(key).agg(F.max("ts").alias("newest"))
+    since = newest.groupBy(slot.alias("_slot")).agg(F.min("newest").alias("_since"))
+    late = readings.join(F.broadcast(since), (slot == F.col("_slot")) & (F.col("ts") >= F.col("_since")))
+    return first_per_group(late.drop("_slot", "_since"), [key], latest_order())
+
+
 def latest_per_road(log: DataFrame) -> DataFrame:
     """The newest whole reading of each road, raw texts with the stamp as an instant."""
     # Replayed lines are identical rows, so they cannot change a group's first row: no dedup shuffle needed.
-    top = first_per_group(speed_readings(log, distinct=False), ["road_name"], latest_order())
+    top = latest_reading(speed_readings(log, distinct=False), "road_name")
     return top.select("road_name", F.col("ts").alias("logged_at"), "link_id", "road_category", "speed_band",
                       "minimum_speed", "maximum_speed", "start_lon", "start_lat", "end_lon", "end_lat")
 
@@ -242,7 +257,7 @@ def _road_rows(readings: DataFrame, log: DataFrame, road: str | None) -> DataFra
 def latest_per_link(log: DataFrame, road: str | None = None) -> DataFrame:
     """For one road (default: the busiest), the newest reading of each link, typed."""
     rows = _road_rows(speed_readings(log, distinct=False), log, road)
-    top = first_per_group(rows, ["link_id"], latest_order())
+    top = latest_reading(rows, "link_id")
     return top.select("link_id", "road_name", F.col("ts").alias("logged_at"), "speed_band", "min_speed",
                       "max_speed", F.col("slon").alias("start_lon"), F.col("slat").alias("start_lat"),
                       F.col("elon").alias("end_lon"), F.col("elat").alias("end_lat"))

@@ -1,6 +1,11 @@
 """Replayed and newest speed readings on hand-built rows."""
 
+import random
+
+import pytest
+
 from roadflow.operators import speed
+from roadflow.operators.common import first_per_group
 from roadflow.schemas import SPEEDBAND_LOG
 
 
@@ -25,3 +30,15 @@ def test_anomalies_count_replayed_lines_once(spark):
     found = speed.link_speed_anomalies(spark.createDataFrame(rows, SPEEDBAND_LOG))
     assert [(r.speed_band, round(r.expected_band, 6)) for r in found.collect()] == [(1, 7.3)]
     assert "start_lon" not in grouped_columns(found)
+
+
+@pytest.mark.parametrize("slots", [1, 3, 1 << 17])
+@pytest.mark.parametrize("key", ["road_name", "link_id"])
+def test_newest_reading_of_every_key(spark, monkeypatch, slots, key):
+    monkeypatch.setattr(speed, "SLOTS", slots)
+    rng = random.Random(slots)
+    rows = [reading(rng.randrange(8), rng.choice(["1", "2", "3", None]), rng.choice(["A ROAD", "B ROAD", None]),
+                    rng.choice([1, 2, None])) for _ in range(60)]
+    readings = speed.speed_readings(spark.createDataFrame(rows, SPEEDBAND_LOG), distinct=False)
+    want = first_per_group(readings, [key], speed.latest_order()).collect()
+    assert sorted(map(repr, speed.latest_reading(readings, key).collect())) == sorted(map(repr, want))
