@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from roadflow import DEFAULT_TZ
 from roadflow.functions.timefns import as_instant, as_interval, local_to_instant, ts_lit
-from roadflow.operators.common import first_per_group
 from roadflow.operators.components import connected_components
 from roadflow.operators.incidents import INCIDENT_KEY
 from roadflow.operators.proximity import box_pairs, codes, proximity_pairs, with_near
-from roadflow.operators.speed import latest_order, speed_readings
+from roadflow.operators.speed import latest_per_link_all_roads, speed_readings
 
 _US = 1_000_000
 
@@ -153,7 +152,7 @@ def road_network_components(log: DataFrame, decimals: int = 4) -> DataFrame:
     point are linked to that point's smallest link (a star, never all pairs),
     which preserves connectivity with edges linear in the number of links.
     """
-    latest = first_per_group(speed_readings(log, distinct=False), ["link_id"], latest_order())
+    latest = latest_per_link_all_roads(log)
     ok = F.col("link_id").isNotNull()
     for c in ("slat", "slon", "elat", "elon"):
         ok = ok & F.col(c).isNotNull() & (F.col(c) != 0)
@@ -180,7 +179,7 @@ def sign_road_reach(sign_log: DataFrame, log: DataFrame, degrees: float = 0.01)
     signs = (sign_log.where(F.col("equipment_id").isNotNull() & F.col("latitude").isNotNull()
                             & F.col("longitude").isNotNull())
              .select("equipment_id", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon")).distinct())
-    latest = first_per_group(speed_readings(log, distinct=False), ["link_id"], latest_order())
+    latest = latest_per_link_all_roads(log)
     links = (latest.where(F.col("link_id").isNotNull() & F.col("slat").isNotNull() & F.col("slon").isNotNull()
                           & (F.col("slat") != 0) & (F.col("slon") != 0))
              .select("link_id", "road_name", F.col("slat").alias("b_lat"), F.col("slon").alias("b_lon")))

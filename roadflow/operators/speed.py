@@ -278,7 +278,7 @@ def road_centre(segments: DataFrame) -> DataFrame:
 
 def latest_per_link_all_roads(log: DataFrame) -> DataFrame:
     """The newest reading of every link over all roads (typed)."""
-    return first_per_group(speed_readings(log, distinct=False), ["link_id"], latest_order())
+    return latest_reading(speed_readings(log, distinct=False), "link_id")
 
 
 def band_colors(log: DataFrame) -> DataFrame:

@@ -42,3 +42,10 @@ def test_newest_reading_of_every_key(spark, monkeypatch, slots, key):
     readings = speed.speed_readings(spark.createDataFrame(rows, SPEEDBAND_LOG), distinct=False)
     want = first_per_group(readings, [key], speed.latest_order()).collect()
     assert sorted(map(repr, speed.latest_reading(readings, key).collect())) == sorted(map(repr, want))
+
+
+def test_heat_points_sort_only_late_readings(spark):
+    log = spark.createDataFrame([reading(s, band=s % 8) for s in range(30)], SPEEDBAND_LOG)
+    points = speed.heat_points(log, n=2)
+    assert {(r.point_index, r.weight) for r in points.collect()} == {(0, 5), (1, 5)}
+    assert "max(ts" in grouped_columns(points)
