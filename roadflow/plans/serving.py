@@ -13,7 +13,7 @@ from roadflow import DEFAULT_TZ
 from roadflow.functions.timefns import as_instant, as_interval, to_local, ts_lit
 from roadflow.operators import decode, incidents, signs, speed
 from roadflow.plans import feeds
-from roadflow.schemas import ENVELOPE, JSON_STAMPS
+from roadflow.schemas import ENVELOPE
 from roadflow.session import ensure_utc, fresh_work_dir
 from roadflow.sources.feeds import read_feed
 from roadflow.sources.tables import table_path
@@ -45,7 +45,8 @@ def fill_feed_tables(feed: DataFrame, root: str) -> None:
 
 def merge_feed_tables(spark: SparkSession, root: str) -> DataFrame:
     """Merge the small files of the archive and the serving tables; one row per table says what it holds afterwards."""
-    tables = {"archive": StoredTable(spark, f"{root}/archive", ARCHIVE_COLUMNS, ("topic", "ingest_date"), "json", JSON_STAMPS)}
+    tables = {"archive": StoredTable(spark, f"{root}/archive", ARCHIVE_COLUMNS, ("topic", "ingest_date"), "json",
+                                     archive.JSON_ARCHIVE)}
     tables |= {name: serving_table(spark, root, name) for name in ingest.INGEST_TARGETS}
     report = []
     for name, table in tables.items():

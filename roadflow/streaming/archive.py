@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.operators.decode import is_json_object
 from roadflow.schemas import JSON_STAMPS, TOPIC_INCIDENTS, TOPIC_SIGNS, TOPIC_SPEED_BANDS
 
+# Payloads repeat their field names in every record; compressed, they take a fraction of the disk.
+JSON_ARCHIVE = JSON_STAMPS | {"compression": "gzip"}
 ARCHIVED_TOPICS = (TOPIC_INCIDENTS, TOPIC_SPEED_BANDS, TOPIC_SIGNS)
 # A payload 'timestamp' counts only when it starts with an ISO date and time.
 _ISO_PREFIX = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
@@ -33,5 +35,5 @@ def archive_feed(envelope: DataFrame, path: str, checkpoint: str, fmt: str = "js
     """Append the archive rows of a feed stream, partitioned by topic and ingest date (exactly once)."""
     return (archive_records(envelope).writeStream.format(fmt).outputMode("append")
             .partitionBy("topic", "ingest_date")
-            .options(**JSON_STAMPS).option("path", path).option("checkpointLocation", checkpoint)
+            .options(**(JSON_ARCHIVE if fmt == "json" else JSON_STAMPS)).option("path", path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -25,6 +25,15 @@ def test_archive_then_read_back_as_incidents(spark, scratch):
     assert set(back.columns) == {"logged_at", "type", "latitude", "longitude", "message"}
 
 
+def test_json_archive_takes_less_room_than_its_payloads(spark, scratch):
+    env = read_feed(spark, "parquet", os.path.join(data_dir("sf0.001"), "feed_envelope.parquet"))
+    ingest.await_all([archive.archive_feed(env, os.path.join(scratch, "a"), os.path.join(scratch, "c"))])
+    stored = sum(os.path.getsize(os.path.join(top, f)) for top, _, files in os.walk(os.path.join(scratch, "a"))
+                 for f in files if f.startswith("part-"))
+    payloads = spark.read.json(os.path.join(scratch, "a")).agg(F.sum(F.length("payload"))).first()[0]
+    assert 0 < stored < payloads
+
+
 def test_flat_archive_lines(spark, scratch):
     # archive lines made up for the test, in the flat layout with a stamp field
     lines = [{"timestamp": "2024-11-02T15:05:58.252036", "Type": "Accident", "Latitude": 1.3, "Longitude": 103.8,
