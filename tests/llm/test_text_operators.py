@@ -119,6 +119,24 @@ def test_similar_texts(docs, empty):
     assert similar_texts.similar_groups(empty).count() == 0
 
 
+def test_a_large_group_of_near_copies_takes_few_steps(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*words[:i % 50], f"x{i}", *words[i % 50 + 1:]]) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (300, "another text that is like none of them")], "doc_id long, text string")
+    context = spark.sparkContext
+    context.setJobGroup("near copies", "stages are counted")
+    try:
+        groups = {r.doc_id: r.component_id for r in similar_texts.similar_groups(docs).collect()}
+        status = context.statusTracker()
+        stages = {i for job in status.getJobIdsForGroup("near copies") for i in status.getJobInfo(job).stageIds}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    sets = [similar_texts.shingles(t.encode(), similar_texts.WordHashes()) for t in texts]
+    assert all(similar_texts.reach_overlap(sets[i], sets[i + 50]) for i in range(250))
+    assert set(groups.values()) == {0, 300} and groups[300] == 300
+    assert len(stages) < 300
+
+
 def test_groups_are_joined_by_links_of_either_kind(spark):
     groups = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6), (7, 7)], "node long, component long")
     links = spark.createDataFrame([(1, 2), (2, 4)], "u long, v long")
