@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm import (bpe, exact_copies, languages, licences, mixture, nearest, personal_data, preferences,
                           repeated_passages, similar_texts)
+from roadflow.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, node string, row int"
 
@@ -137,6 +138,23 @@ def test_a_large_group_of_near_copies_takes_few_steps(spark):
     assert len(stages) < 300
 
 
+def test_rows_without_near_copies_are_not_stored(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, f"made up text number {i} for the test", rng.bytes(20_000)) for i in range(200)]
+    rows.append((200, rows[0][1], rows[0][2]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, image binary")
+
+    def stored():
+        root = re.sub("^file:/*", "/", checkpoint_root(spark))
+        return {f"{d}/{f}": os.path.getsize(f"{d}/{f}") for d, _, files in os.walk(root) for f in files}
+
+    before = stored()
+    kept = similar_texts.drop_similar(docs)
+    added = sum(size for path, size in stored().items() if path not in before)
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(200))
+    assert added < 1_000_000
+
+
 def test_groups_are_joined_by_links_of_either_kind(spark):
     groups = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6), (7, 7)], "node long, component long")
     links = spark.createDataFrame([(1, 2), (2, 4)], "u long, v long")
