@@ -8,9 +8,12 @@ import json
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,6 +193,23 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.remove_repeated(empty).count() == 0
 
 
+def test_surroundings_are_not_held_in_memory():
+    letters = np.random.default_rng(7).integers(97, 123, (800, 8_000), np.uint8)  # made-up texts, 6.4 MB
+    batch = pa.record_batch({"text_key": pa.array(range(800), pa.int64()),
+                             "data": pa.array([t.tobytes() for t in letters], pa.binary())})
+    functions = SimpleNamespace(mapInArrow=lambda run, schema: run)
+    rows = size = largest = 0
+    tracemalloc.start()
+    try:
+        for out in repeated_passages._strings(functions)(iter([batch])):
+            rows, size, largest = rows + out.num_rows, size + out.nbytes, max(largest, out.nbytes)
+        held = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows > 30_000 and size > 3 * letters.nbytes
+    assert largest < letters.nbytes / 4 and held < 3 * letters.nbytes
+
+
 def test_many_cuts_are_not_broadcast(spark, monkeypatch, capsys):
     passages = [invented(50 + i, 90) for i in range(3)]
     rows = [(i, f" {i} ".join(passages), "en", "a", "x", i) for i in range(2)]  # two texts, three cuts or more in each
